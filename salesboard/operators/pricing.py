@@ -41,12 +41,14 @@ def rate_lookup(rates: DataFrame) -> DataFrame:
     )
 
 
-def attach_rates(lines: DataFrame, rates: DataFrame) -> DataFrame:
+def attach_rates(lines: DataFrame, rates: DataFrame, product_key: str | None = None) -> DataFrame:
     """Left-join every rates row with equal folded insurer and product.
 
-    Lines without a rate keep NULL rates; repeated rates rows multiply lines."""
+    Lines without a rate keep NULL rates; repeated rates rows multiply lines.
+    ``product_key`` names a column already holding ``fold(product)``."""
     r = rate_lookup(rates)
-    cond = (fold(lines["provider"]) == r["rate_provider_key"]) & (fold(lines["product"]) == r["rate_product_key"])
+    pkey = lines[product_key] if product_key else fold(lines["product"])
+    cond = (fold(lines["provider"]) == r["rate_provider_key"]) & (pkey == r["rate_product_key"])
     return lines.join(r, cond, "left").drop("rate_provider_key", "rate_product_key")
 
 
@@ -66,9 +68,9 @@ def price_lines(attributed: DataFrame, rates: DataFrame, preset: str | TaxPreset
     preset's rules, rates attach by folded insurer and product, and
     ``est_bonus``/``converted_sales`` follow.  With ``as_of`` given,
     ``today_amount`` is the amount of lines paid that day."""
-    lines = attributed.withColumn("amount", whole_amount("amount"))
-    lines = lines.withColumn("net_revenue", net_revenue(F.col("amount"), fold("product"), preset))
-    lines = attach_rates(lines, rates)
+    lines = attributed.withColumns({"amount": whole_amount("amount"), "_product_key": fold("product")})
+    lines = lines.withColumn("net_revenue", net_revenue(F.col("amount"), F.col("_product_key"), preset))
+    lines = attach_rates(lines, rates, product_key="_product_key").drop("_product_key")
     lines = with_measures(lines)
     if as_of is not None:
         lines = lines.withColumn(
