@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesboard.config import ReportConfig
-from salesboard.plans import reports
+from salesboard.operators import explore
+from salesboard.operators.hierarchy import active_agents, headcount_by_manager, prior_period_amounts
+from salesboard.plans import diagnostics, history, reports, views
 from salesboard.sources.tables import Inputs, conform_payments, conform_rates, conform_staff, load_inputs, read_table
 
 
@@ -86,9 +88,292 @@ def conform_rates_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform_rates(read_table(spark, source_dir, "rates"))
 
 
+
+
+def headcount_by_manager_job(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                             **params) -> DataFrame:
+    """Counted agents and new hires per manager, from the roster alone."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return headcount_by_manager(inputs.staff, cfg)
+
+
+def active_agents_by_manager(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                             **params) -> DataFrame:
+    """Distinct selling agents this month per folded manager name."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return active_agents(reports.month_agent_totals(inputs, cfg, "agent"), cfg.manager_marker)
+
+
+def prior_period_amounts_job(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                             level: str = "manager", **params) -> DataFrame:
+    """Last month's and same-period amounts per manager (or director)."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return prior_period_amounts(inputs.payments, inputs.staff, cfg.as_of, level, cfg.prev_month)
+
+
+def today_flash(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, **params) -> DataFrame:
+    """Today's sales per director and manager."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return views.today_flash(inputs, cfg)
+
+
+def manager_sales_attainment(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                             **params) -> DataFrame:
+    """Unweighted sales attainment per manager."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return views.manager_sales_attainment(inputs, cfg)
+
+
+def manager_capped_score(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                         **params) -> DataFrame:
+    """Capped KPI total per manager."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return views.manager_capped_score(inputs, cfg)
+
+
+def manager_leaderboard(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                        **params) -> DataFrame:
+    """Managers ranked within each director by total KPI score."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return views.manager_leaderboard(reports.manager_report(inputs, cfg))
+
+
+def inactive_agents(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, **params) -> DataFrame:
+    """Roster agents without a sale this month."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return views.inactive_agents(inputs, cfg)
+
+
+def top_agents_by_director(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, k: int = 10,
+                           **params) -> DataFrame:
+    """The month's k best agents per director by converted sales."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return views.top_agents_by_director(reports.month_agent_totals(inputs, cfg, "agent"), k)
+
+
+def agent_rank_in_team(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, **params) -> DataFrame:
+    """Each selling agent's rank and share within the manager's team."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return views.agent_rank_in_team(reports.month_agent_totals(inputs, cfg, "agent"))
+
+
+def director_daily_running_total(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                                 **params) -> DataFrame:
+    """Daily and month-to-date amount per director."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return views.director_daily_running_total(inputs, cfg)
+
+
+def month_end_pace(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, **params) -> DataFrame:
+    """Month-to-date amount per director against the same period last month."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return views.month_end_pace(inputs, cfg)
+
+
+def agent_month_over_month(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                           **params) -> DataFrame:
+    """Each agent's amount this month, last month and in the same period."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return views.agent_month_over_month(inputs, cfg)
+
+
+def agent_commission_statement(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                               month: dt.date | None = None, preset: str = "agent", **params) -> DataFrame:
+    """Estimated commission per agent for one month (default: as_of's)."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return views.agent_commission_statement(inputs, cfg, month, preset)
+
+
+def unrated_sales(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, **params) -> DataFrame:
+    """Insurer and product combinations sold this month without a rate."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return views.unrated_sales(inputs, cfg)
+
+
+def attributed_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every payment attributed to its seller's roster rows."""
+    return history.attributed_payments(load_inputs(spark, source_dir))
+
+
+def priced_sales_history(spark: SparkSession, source_dir: str, preset: str = "agent",
+                         output: str | None = None) -> DataFrame:
+    """Every attributed sale priced once, written as a table partitioned by
+    month; returns the written table."""
+    from salesboard.sources.sinks import run_folder, write_partitioned
+    priced = history.priced_sales_history(load_inputs(spark, source_dir), preset)
+    path = output or run_folder(spark, "priced_sales_history")
+    write_partitioned(priced.withColumn("month", F.trunc("paid_date", "month")), path, ["month"])
+    return spark.read.parquet(path).select(*history.PRICED_COLUMNS)
+
+
+def monthly_agent_totals(spark: SparkSession, source_dir: str, channel: str = "Core Agency",
+                         preset: str = "agent", output: str | None = None) -> DataFrame:
+    """Agent totals of every month, written with one partition per month."""
+    from salesboard.sources.sinks import run_folder, write_partitioned
+    totals = history.monthly_agent_totals(load_inputs(spark, source_dir), channel, preset)
+    path = output or run_folder(spark, "monthly_agent_totals")
+    write_partitioned(totals, path, ["month"])
+    return spark.read.parquet(path).select(*totals.columns)
+
+
+def channel_month_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales per staff channel and sale channel."""
+    return history.channel_month_summary(load_inputs(spark, source_dir))
+
+
+def product_provider_month_mix(spark: SparkSession, source_dir: str, channel: str = "Core Agency",
+                               preset: str = "agent") -> DataFrame:
+    """Monthly sales mix per insurer and product."""
+    return history.product_provider_month_mix(load_inputs(spark, source_dir), channel, preset)
+
+
+def tax_preset_reconciliation(spark: SparkSession, source_dir: str, channel: str = "Core Agency") -> DataFrame:
+    """Monthly net revenue under the three report tax presets."""
+    return history.tax_preset_reconciliation(load_inputs(spark, source_dir), channel)
+
+
+def late_payment_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments loaded after their month closed, per paid month."""
+    return history.late_payment_audit(load_inputs(spark, source_dir).payments)
+
+
+def hire_cohort_activity(spark: SparkSession, source_dir: str, **params) -> DataFrame:
+    """Counted hires per hiring month that sold in each later month."""
+    inputs = load_inputs(spark, source_dir)
+    return history.hire_cohort_activity(inputs, ReportConfig(as_of=dt.date.today(), **params))
+
+
+def _monthly_setup(spark, source_dir, params):
+    inputs = load_inputs(spark, source_dir)
+    cfg = ReportConfig(as_of=dt.date.today(), **params)
+    return inputs, cfg, history.month_range(inputs.payments)
+
+
+def monthly_manager_scorecards(spark: SparkSession, source_dir: str, **params) -> DataFrame:
+    """The manager report for every month of the feed."""
+    inputs, cfg, months = _monthly_setup(spark, source_dir, params)
+    return history.monthly_manager_scorecards(inputs, cfg, months)
+
+
+def monthly_director_scorecards(spark: SparkSession, source_dir: str, **params) -> DataFrame:
+    """The director report for every month of the feed."""
+    inputs, cfg, months = _monthly_setup(spark, source_dir, params)
+    return history.monthly_director_scorecards(inputs, cfg, months)
+
+
+def monthly_active_share(spark: SparkSession, source_dir: str, **params) -> DataFrame:
+    """Active sellers against headcount per manager and month."""
+    inputs, cfg, months = _monthly_setup(spark, source_dir, params)
+    return history.monthly_active_share(history.monthly_manager_scorecards(inputs, cfg, months), cfg)
+
+
+def payments_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failing payment rows per validation rule."""
+    inputs = load_inputs(spark, source_dir)
+    return diagnostics.payments_quality_checks(inputs.payments, inputs.staff)
+
+
+def staff_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failing roster rows per validation rule."""
+    return diagnostics.staff_quality_checks(load_inputs(spark, source_dir).staff)
+
+
+def rates_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Insurer and product pairs with more than one rates row."""
+    return diagnostics.rates_conflicts(load_inputs(spark, source_dir).rates)
+
+
+def roster_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes and phones on more than one roster row."""
+    return diagnostics.roster_key_conflicts(load_inputs(spark, source_dir).staff)
+
+
+def unattributed_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments that match no roster phone, per month."""
+    inputs = load_inputs(spark, source_dir)
+    return diagnostics.unattributed_payments(inputs.payments, inputs.staff)
+
+
+def seller_phone_near_misses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unknown seller phones that match one person once normalised."""
+    inputs = load_inputs(spark, source_dir)
+    return diagnostics.seller_phone_near_misses(inputs.payments, inputs.staff)
+
+
+def product_tax_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tax divisor of each product under every report preset."""
+    return diagnostics.product_tax_rules(load_inputs(spark, source_dir).payments)
+
+
+def name_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Names written in more than one way on the roster."""
+    return diagnostics.name_spelling_variants(load_inputs(spark, source_dir).staff)
+
+
+def unmatched_manager_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Manager values that name no manager exactly."""
+    return diagnostics.unmatched_manager_names(load_inputs(spark, source_dir).staff)
+
+
+def managers_without_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Managers missing from the manager report, with the reason."""
+    return diagnostics.managers_without_reports(load_inputs(spark, source_dir).staff)
+
+
+def director_split_teams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agents whose director differs from their manager's director."""
+    return diagnostics.director_split_teams(load_inputs(spark, source_dir).staff)
+
+
+# Example filter of the detail report: health products between 1 and 5 million.
+EXAMPLE_FILTER = (("product", "contains", "sức khỏe"), ("amount", "between", 1000000, 5000000))
+# Example ordering of the agent report: best converted sales first, then by code.
+EXAMPLE_ORDER = (("converted_sales", "desc"), ("code", "asc"))
+
+
+def report_filter(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                  conditions=EXAMPLE_FILTER, **params) -> DataFrame:
+    """The detail report filtered by reader conditions."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return explore.filter_report(reports.detail_report(inputs, cfg), *conditions)
+
+
+def report_sort(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, by=EXAMPLE_ORDER,
+                output: str | None = None, **params) -> DataFrame:
+    """The agent report in the requested order, written as ordered files."""
+    from salesboard.sources.sinks import run_folder, write_report
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    ordered = explore.sort_report(reports.agent_report(inputs, cfg), list(by))
+    write_report(ordered, output or run_folder(spark, "report_sort"), "parquet")
+    return ordered
+
+
+def report_grand_total(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                       **params) -> DataFrame:
+    """Footer totals of the detail report."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return explore.grand_total(reports.detail_report(inputs, cfg))
+
+
+def report_subtotals(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                     **params) -> DataFrame:
+    """Agent report totals per director and manager, per director and overall."""
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    out = explore.subtotals(reports.agent_report(inputs, cfg), ["director", "manager"])
+    return out.select(
+        "director", "manager", "level", "rows",
+        F.col("amount").cast("decimal(38,0)").alias("amount"),
+        F.col("net_revenue").cast("decimal(38,0)").alias("net_revenue"),
+        F.col("converted_sales").cast("decimal(38,6)").alias("converted_sales"),
+        F.col("est_bonus").cast("decimal(38,6)").alias("est_bonus"),
+    )
+
+
 # Jobs whose function name differs from their reference SQL file.
 JOB_FOR_SQL = {
     "conform_staff": "conform_staff_table",
     "conform_payments": "conform_payments_table",
     "conform_rates": "conform_rates_table",
+    "headcount_by_manager": "headcount_by_manager_job",
+    "prior_period_amounts": "prior_period_amounts_job",
 }
