@@ -59,6 +59,14 @@ def fold_trimmed(col: Column | str) -> Column:
     return fold(F.trim(col))
 
 
+def trimmed_fold(col: Column | str) -> Column:
+    """``fold`` with leading and trailing spaces removed afterwards; the key
+    for comparing how names are spelled across the roster."""
+    if isinstance(col, str):
+        col = F.col(col)
+    return F.trim(fold(col))
+
+
 def fold_text(text: str | None) -> str | None:
     """Python twin of ``fold`` for literals such as parameters and rules."""
     if text is None:

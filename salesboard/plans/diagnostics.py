@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesboard.config import TAX_PRESETS, ReportConfig
 from salesboard.functions.money import tax_divisor
-from salesboard.functions.text import fold, fold_trimmed
+from salesboard.functions.text import fold, trimmed_fold
 from salesboard.operators.attribution import is_manager_title
 
 
@@ -172,11 +172,11 @@ def name_spelling_variants(staff: DataFrame) -> DataFrame:
     """Manager and staff names written in more than one way (case, accents,
     spaces or Unicode form) that fold to the same trimmed key."""
     values = staff.select(F.explode(F.array("name", "manager")).alias("value")).where(F.col("value").isNotNull())
-    spellings = values.groupBy(fold_trimmed("value").alias("name_key")).agg(
+    spellings = values.groupBy(trimmed_fold("value").alias("name_key")).agg(
         F.count_distinct("value").alias("spellings"), F.min("value").alias("_first")
     ).where(F.col("spellings") >= 2)
     keys_per_row = staff.select(
-        F.explode(F.array_distinct(F.array(fold_trimmed("name"), fold_trimmed("manager")))).alias("_key")
+        F.explode(F.array_distinct(F.array(trimmed_fold("name"), trimmed_fold("manager")))).alias("_key")
     ).where(F.col("_key").isNotNull())
     rows = keys_per_row.groupBy("_key").agg(F.count(F.lit(1)).alias("rows"))
     managers = staff.where(F.col("manager").isNotNull()).groupBy(F.col("manager").alias("_m")).agg(
@@ -195,10 +195,10 @@ def unmatched_manager_names(staff: DataFrame, marker: str = "BDM") -> DataFrame:
     carrying them and whether a manager matches after folding."""
     names = staff.where(is_manager_title(marker)).select("name").where(F.col("name").isNotNull())
     exact = names.select(F.col("name").alias("_exact")).distinct()
-    loose = names.select(fold_trimmed("name").alias("_loose")).distinct()
+    loose = names.select(trimmed_fold("name").alias("_loose")).distinct()
     values = staff.where(F.col("manager").isNotNull()).groupBy("manager").agg(F.count(F.lit(1)).alias("agents"))
     unmatched = values.join(exact, values["manager"] == exact["_exact"], "left_anti")
-    out = unmatched.join(loose, fold_trimmed(unmatched["manager"]) == loose["_loose"], "left")
+    out = unmatched.join(loose, trimmed_fold(unmatched["manager"]) == loose["_loose"], "left")
     return out.select("manager", "agents", F.col("_loose").isNotNull().alias("loose_match"))
 
 
