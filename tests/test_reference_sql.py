@@ -1,4 +1,5 @@
-"""Every job that has reference SQL returns the same rows as DuckDB at sf0.01."""
+"""Every job that has reference SQL returns the same rows as DuckDB, on the
+sf0.01 tables and on a small copy full of NULLs, repeats and repeated keys."""
 
 import os
 
@@ -9,8 +10,9 @@ from salesboard.plans.reference_sql import reference_sql, reference_sql_names
 from tests.oracle import assert_same_rows
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, data_root, name):
-    sf_dir = os.path.join(data_root, "sf0.01")
+def test_job_matches_reference_sql(spark, data_root, name, tables):
+    sf_dir = os.path.join(data_root, tables)
     job = getattr(jobs, jobs.JOB_FOR_SQL.get(name, name))
     assert_same_rows(job(spark, sf_dir), sf_dir, reference_sql(name))
