@@ -377,3 +377,59 @@ JOB_FOR_SQL = {
     "headcount_by_manager": "headcount_by_manager_job",
     "prior_period_amounts": "prior_period_amounts_job",
 }
+
+
+def payments_latest_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current row per payment id, with the number of versions seen."""
+    from salesboard.operators.versions import latest_versions
+    return latest_versions(load_inputs(spark, source_dir).payments)
+
+
+def _stream_job(spark: SparkSession, source_dir: str, name: str, run, read, with_staff: bool = True,
+                work: str | None = None) -> DataFrame:
+    from salesboard.sources.sinks import run_folder
+    from salesboard.streaming.payments import StreamPaths, payments_stream
+    paths = StreamPaths(work or run_folder(spark, name))
+    stream = payments_stream(spark, source_dir)
+    if with_staff:
+        run(spark, stream, load_inputs(spark, source_dir).staff, paths)
+    else:
+        run(spark, stream, paths)
+    return read(spark, paths)
+
+
+def stream_agent_month_totals(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+    """Per-agent month totals kept current from the payments stream."""
+    from salesboard.streaming import payments as sp
+    return _stream_job(spark, source_dir, "stream_agent_month_totals", sp.run_agent_month_totals,
+                       sp.read_agent_month_totals, work=work)
+
+
+def stream_daily_channel_totals(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+    """Daily sales board per staff channel from the payments stream."""
+    from salesboard.streaming import payments as sp
+    return _stream_job(spark, source_dir, "stream_daily_channel_totals", sp.run_daily_channel_totals,
+                       sp.read_daily_channel_totals, work=work)
+
+
+def stream_payments_upsert(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+    """Current version of every payment, merged continuously from the feed."""
+    from salesboard.streaming import payments as sp
+    return _stream_job(spark, source_dir, "stream_payments_upsert", sp.run_payments_upsert,
+                       sp.read_payments_upsert, with_staff=False, work=work)
+
+
+def stream_unattributed_alerts(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+    """Alerts for arriving payments whose seller phone matches nobody."""
+    from salesboard.streaming import payments as sp
+    return _stream_job(spark, source_dir, "stream_unattributed_alerts", sp.run_unattributed_alerts,
+                       sp.read_unattributed_alerts, work=work)
+
+
+def daily_report_run(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
+                     output: str | None = None, **params) -> DataFrame:
+    """Build and write the four reports for one day; returns what was written."""
+    from salesboard.plans.daily_run import run_daily_reports
+    from salesboard.sources.sinks import run_folder
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return run_daily_reports(spark, inputs, cfg, output or run_folder(spark, "daily_report_run"))
