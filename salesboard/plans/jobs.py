@@ -433,3 +433,42 @@ def daily_report_run(spark: SparkSession, source_dir: str, as_of: dt.date | None
     from salesboard.sources.sinks import run_folder
     inputs, cfg = _setup(spark, source_dir, as_of, params)
     return run_daily_reports(spark, inputs, cfg, output or run_folder(spark, "daily_report_run"))
+
+
+def approx_active_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct selling agents per manager and month."""
+    from salesboard.plans import approx
+    return approx.approx_active_sellers(load_inputs(spark, source_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of amounts per product and month."""
+    from salesboard.plans import approx
+    return approx.approx_amount_quantiles(load_inputs(spark, source_dir).payments)
+
+
+def approx_daily_distinct_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct seller phones per paid day."""
+    from salesboard.plans import approx
+    return approx.approx_daily_distinct_sellers(load_inputs(spark, source_dir).payments)
+
+
+def payments_audit_sample(spark: SparkSession, source_dir: str, per_stratum: int = 20, seed: int = 2025) -> DataFrame:
+    """Reproducible stratified audit sample per insurer and month."""
+    from salesboard.plans import approx
+    return approx.payments_audit_sample(load_inputs(spark, source_dir).payments, per_stratum, seed)
+
+
+def reporting_chain_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top of each person's manager chain, through any number of levels."""
+    from salesboard.operators.chains import resolve_chains
+    from salesboard.session import work_dir
+    work_dir(spark)
+    return resolve_chains(load_inputs(spark, source_dir).staff)
+
+
+def sales_forecast_next_month(spark: SparkSession, source_dir: str, **params) -> DataFrame:
+    """Trend forecast of each director's converted sales for the next month."""
+    from salesboard.plans.forecast import sales_forecast_next_month as forecast
+    inputs, cfg, months = _monthly_setup(spark, source_dir, params)
+    return forecast(inputs, cfg, months)

@@ -44,6 +44,8 @@ def work_dir(spark: SparkSession) -> str:
     allowed in local mode; on a cluster the setting is required."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder to run this job on a cluster")
