@@ -149,6 +149,24 @@ def prior_period_amounts(payments: DataFrame, staff: DataFrame, as_of: dt.date,
     )
 
 
+def prior_period_amounts_from(sales, staff: DataFrame, level: str = "manager") -> DataFrame:
+    """``prior_period_amounts`` from the last-month sums of ``MonthSales``."""
+    if level not in ("manager", "director"):
+        raise ValueError("level must be 'manager' or 'director'")
+    per_phone = sales.sums.where(F.col("prev_lines") > 0).groupBy("seller_phone").agg(
+        F.sum("prev_month_amount").alias("prev_month_amount"),
+        F.sum("same_period_amount").alias("same_period_amount"),
+    )
+    s = staff.select("phone", level).where(F.col("phone").isNotNull())
+    joined = per_phone.join(s, per_phone["seller_phone"] == s["phone"], "inner")
+    joined = joined.withColumn("key", fold(level)).where(F.col("key").isNotNull())
+    return joined.groupBy("key").agg(
+        F.min(level).alias("name"),
+        F.sum("prev_month_amount").cast("decimal(30,2)").alias("prev_month_amount"),
+        F.sum("same_period_amount").cast("decimal(30,2)").alias("same_period_amount"),
+    )
+
+
 def team_totals(managers: DataFrame, totals: DataFrame, keys: tuple[str, ...] = (),
                 measures=MEASURES) -> DataFrame:
     """Sum agent totals per manager row matched by exact name.

@@ -17,14 +17,17 @@ Two plans compute the same figures:
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesboard.config import TaxPreset
+from salesboard.config import TAX_PRESETS, TaxPreset, month_window, tax_preset
+from salesboard.functions.dates import in_days, ts_literal
 from salesboard.functions.money import net_revenue, whole_amount
 from salesboard.functions.text import fold
 from salesboard.operators.attribution import staff_sellers
+from salesboard.operators.periods import prior_bounds
 
 RATE_COLUMNS = ("bonus_rate", "conversion_rate")
 
@@ -115,3 +118,80 @@ def seller_sums(payments: DataFrame, staff: DataFrame, rates: DataFrame, preset:
     priced = attach_rates(joined, rates)
     return with_measures(priced)
 
+
+
+@dataclass(frozen=True)
+class MonthSales:
+    """The report month's payments reduced once for every report level.
+
+    ``sums`` holds one row per seller phone, insurer and product with this
+    month's whole amount, today's amount, number of payments and net revenue
+    under each tax preset (``net_<preset>``), plus last month's raw amount,
+    same-period amount and number of payments.  It is built from a single
+    scan of two months of the feed; every report of the month reads it."""
+
+    sums: DataFrame
+    as_of: dt.date
+    presets: tuple[str, ...]
+
+    def net_column(self, preset: str | TaxPreset) -> str:
+        name = tax_preset(preset).name
+        if name not in self.presets:
+            raise ValueError(f"month sales were built without tax preset {name!r}")
+        return f"net_{name}"
+
+
+def month_sales(payments: DataFrame, as_of: dt.date, presets: tuple[TaxPreset, ...] | None = None,
+                mode: str = "calendar") -> MonthSales:
+    """Reduce last month and ``as_of``'s month of the feed to per-phone,
+    insurer and product sums (see ``MonthSales``)."""
+    presets = presets or tuple(TAX_PRESETS.values())
+    first, last = month_window(as_of)
+    bounds = prior_bounds(as_of, mode)
+    lo = bounds[0] if bounds else first
+    p = payments.where(in_days(F.col("paid_at"), lo, last) & F.col("seller_phone").isNotNull())
+    p = p.select(
+        "seller_phone", "provider", "product", "paid_at", "amount",
+        whole_amount("amount").alias("whole"), fold("product").alias("_product_key"),
+    )
+    this = F.col("paid_at") >= ts_literal(first)
+    today = in_days(F.col("paid_at"), as_of, as_of)
+    aggs = [
+        F.sum(F.when(this, F.col("whole"))).alias("amount"),
+        F.sum(F.when(today, F.col("whole"))).alias("today_amount"),
+        F.count(F.when(this, 1)).alias("lines"),
+    ]
+    for preset in presets:
+        net = net_revenue(F.col("whole"), F.col("_product_key"), preset)
+        aggs.append(F.sum(F.when(this, net)).alias(f"net_{preset.name}"))
+    if bounds is not None:
+        prev = ~this
+        same = prev & (F.col("paid_at") < ts_literal(bounds[2] + dt.timedelta(days=1)))
+        aggs += [
+            F.sum(F.when(prev, F.col("amount"))).alias("prev_month_amount"),
+            F.sum(F.when(same, F.col("amount"))).alias("same_period_amount"),
+            F.count(F.when(prev, 1)).alias("prev_lines"),
+        ]
+    else:
+        aggs += [
+            F.sum(F.lit(None).cast("decimal(20,2)")).alias("prev_month_amount"),
+            F.sum(F.lit(None).cast("decimal(20,2)")).alias("same_period_amount"),
+            F.lit(0).cast("bigint").alias("prev_lines"),
+        ]
+    sums = p.groupBy("seller_phone", "provider", "product").agg(*aggs)
+    return MonthSales(sums, as_of, tuple(pr.name for pr in presets))
+
+
+def seller_sums_from(sales: MonthSales, staff: DataFrame, rates: DataFrame, preset: str | TaxPreset,
+                     staff_filter=None) -> DataFrame:
+    """Priced month sums per roster row, insurer and product, from
+    ``MonthSales``; equals ``seller_sums`` over the same month."""
+    sums = sales.sums.where(F.col("lines") > 0).select(
+        "seller_phone", "provider", "product", "amount", "today_amount", "lines",
+        F.col(sales.net_column(preset)).alias("net_revenue"),
+    )
+    s = staff_sellers(staff)
+    if staff_filter is not None:
+        s = s.where(staff_filter)
+    joined = sums.join(s, sums["seller_phone"] == s["phone"], "inner").drop("phone")
+    return with_measures(attach_rates(joined, rates))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesboard.config import ReportConfig
+from salesboard.operators.pricing import MonthSales
 from salesboard.plans import reports
 from salesboard.sources.schemas import DIRECTOR_LABELS, LABELS
 from salesboard.sources.sinks import write_report
@@ -27,13 +28,17 @@ REPORTS = {
 
 
 def run_daily_reports(spark: SparkSession, inputs: Inputs, cfg: ReportConfig, output: str,
-                      fmt: str = "parquet") -> DataFrame:
+                      fmt: str = "parquet", sales: MonthSales | None = None) -> DataFrame:
     """Write the four reports for ``cfg.as_of``; return per report the row
-    count and amount total of what was written."""
+    count and amount total of what was written.
+
+    ``sales`` (the month's per-phone sums) is shared by the agent, manager
+    and director reports; pass it materialized to scan the feed once."""
+    sales = sales or reports.report_month_sales(inputs, cfg)
     summaries = []
     for name, (build, labels) in REPORTS.items():
         path = f"{output}/{name}"
-        report = build(inputs, cfg).withColumn("as_of", F.lit(cfg.as_of.isoformat()).cast("date"))
+        report = build(inputs, cfg, sales).withColumn("as_of", F.lit(cfg.as_of.isoformat()).cast("date"))
         write_report(report, path, fmt, labels, partition_by=["as_of"], mode="overwrite")
         written = spark.read.format(fmt).load(path).where(F.col("as_of") == F.lit(cfg.as_of.isoformat()).cast("date"))
         summaries.append(written.agg(

@@ -38,6 +38,15 @@ def _setup(spark: SparkSession, source_dir: str, as_of, params) -> tuple[Inputs,
     return inputs, report_config(inputs, as_of, **params)
 
 
+def materialized_month_sales(spark: SparkSession, inputs: Inputs, cfg: ReportConfig):
+    """The month's per-phone sums, written once as a table in the shared work
+    folder so every report level reads them instead of rescanning the feed."""
+    from dataclasses import replace as _replace
+    from salesboard.sources.sinks import materialize
+    sales = reports.report_month_sales(inputs, cfg)
+    return _replace(sales, sums=materialize(spark, sales.sums, "month_sales"))
+
+
 def detail_report(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, **params) -> DataFrame:
     """This month's priced sales of one staff channel."""
     inputs, cfg = _setup(spark, source_dir, as_of, params)
@@ -47,19 +56,19 @@ def detail_report(spark: SparkSession, source_dir: str, as_of: dt.date | None =
 def agent_report(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, **params) -> DataFrame:
     """The agent roster with each agent's month totals."""
     inputs, cfg = _setup(spark, source_dir, as_of, params)
-    return reports.agent_report(inputs, cfg)
+    return reports.agent_report(inputs, cfg, materialized_month_sales(spark, inputs, cfg))
 
 
 def manager_report(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, **params) -> DataFrame:
     """Level-1 manager scorecard."""
     inputs, cfg = _setup(spark, source_dir, as_of, params)
-    return reports.manager_report(inputs, cfg)
+    return reports.manager_report(inputs, cfg, materialized_month_sales(spark, inputs, cfg))
 
 
 def director_report(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, **params) -> DataFrame:
     """Level-2 manager scorecard."""
     inputs, cfg = _setup(spark, source_dir, as_of, params)
-    return reports.director_report(inputs, cfg)
+    return reports.director_report(inputs, cfg, materialized_month_sales(spark, inputs, cfg))
 
 
 def agent_month_totals(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
@@ -432,7 +441,8 @@ def daily_report_run(spark: SparkSession, source_dir: str, as_of: dt.date | None
     from salesboard.plans.daily_run import run_daily_reports
     from salesboard.sources.sinks import run_folder
     inputs, cfg = _setup(spark, source_dir, as_of, params)
-    return run_daily_reports(spark, inputs, cfg, output or run_folder(spark, "daily_report_run"))
+    sales = materialized_month_sales(spark, inputs, cfg)
+    return run_daily_reports(spark, inputs, cfg, output or run_folder(spark, "daily_report_run"), sales=sales)
 
 
 def approx_active_sellers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,10 +21,10 @@ from salesboard.functions.text import fold
 from salesboard.operators.attribution import agent_roster, attribute_sales, channel_is, has_director
 from salesboard.operators.hierarchy import (
     MEASURES, active_agents, agent_totals, director_counts, director_sales, headcount_by_manager,
-    manager_rows, prior_period_amounts, roster_fill, team_totals,
+    manager_rows, prior_period_amounts_from, roster_fill, team_totals,
 )
 from salesboard.operators.periods import ReportMonth
-from salesboard.operators.pricing import price_lines, seller_sums
+from salesboard.operators.pricing import MonthSales, month_sales, price_lines, seller_sums_from
 from salesboard.sources.tables import Inputs
 
 DETAIL_COLUMNS = (
@@ -57,27 +57,35 @@ def month_lines(inputs: Inputs, cfg: ReportConfig, preset: str = "agent") -> Dat
     return price_lines(attributed, inputs.rates, cfg.preset(preset), cfg.as_of)
 
 
-def detail_report(inputs: Inputs, cfg: ReportConfig) -> DataFrame:
+def detail_report(inputs: Inputs, cfg: ReportConfig, sales: MonthSales | None = None) -> DataFrame:
     """This month's sales of one staff channel, each attributed to its seller
     and priced with net revenue, estimated bonus and converted KPI sales."""
     return month_lines(inputs, cfg, "agent").select(*DETAIL_COLUMNS)
 
 
+def report_month_sales(inputs: Inputs, cfg: ReportConfig) -> MonthSales:
+    """The month's payments reduced once for every report level."""
+    presets = None
+    if cfg.tax_rules is not None:
+        from salesboard.config import TAX_PRESETS
+        presets = tuple({**TAX_PRESETS, cfg.tax_rules.name: cfg.tax_rules}.values())
+    return month_sales(inputs.payments, cfg.as_of, presets, cfg.prev_month)
+
+
 def month_agent_totals(inputs: Inputs, cfg: ReportConfig, preset: str = "agent",
-                       lines_col: str | None = None) -> DataFrame:
+                       lines_col: str | None = None, sales: MonthSales | None = None) -> DataFrame:
     """One row per selling roster row of the channel with the month's sums
     of amount, converted sales, net revenue, today's amount and bonus."""
-    sums = seller_sums(
-        inputs.payments, inputs.staff, inputs.rates, cfg.preset(preset), ReportMonth(cfg.as_of),
-        staff_filter=channel_is(cfg.channel),
-    )
+    sales = sales or report_month_sales(inputs, cfg)
+    sums = seller_sums_from(sales, inputs.staff, inputs.rates, cfg.preset(preset),
+                            staff_filter=channel_is(cfg.channel))
     return agent_totals(sums, lines_col=lines_col)
 
 
-def agent_report(inputs: Inputs, cfg: ReportConfig) -> DataFrame:
+def agent_report(inputs: Inputs, cfg: ReportConfig, sales: MonthSales | None = None) -> DataFrame:
     """The agent roster of the listed directors with each agent's month
     totals; agents without sales keep NULL measures."""
-    totals = month_agent_totals(inputs, cfg, "agent")
+    totals = month_agent_totals(inputs, cfg, "agent", sales=sales)
     return roster_fill(agent_roster(inputs.staff, cfg), totals).select(*AGENT_COLUMNS)
 
 
@@ -124,36 +132,39 @@ def manager_scores(df: DataFrame, targets: Targets, cfg: ReportConfig) -> DataFr
     )
 
 
-def manager_scorecard(inputs: Inputs, cfg: ReportConfig, preset: str = "manager") -> DataFrame:
+def manager_scorecard(inputs: Inputs, cfg: ReportConfig, preset: str = "manager",
+                      sales: MonthSales | None = None) -> DataFrame:
     """Manager rows with team sums, counts, prior amounts and scores,
     before the director filter of the manager report."""
-    totals = month_agent_totals(inputs, cfg, preset)
+    sales = sales or report_month_sales(inputs, cfg)
+    totals = month_agent_totals(inputs, cfg, preset, sales=sales)
     team = team_totals(manager_rows(inputs.staff, cfg.manager_marker), totals)
     rows = with_team_counts(team, inputs.staff, totals, cfg)
     rows = with_targets(rows, cfg.manager_targets)
-    prior = prior_period_amounts(inputs.payments, inputs.staff, cfg.as_of, "manager", cfg.prev_month)
+    prior = prior_period_amounts_from(sales, inputs.staff, "manager")
     rows = join_prior_periods(rows, prior, "name")
     return manager_scores(rows, cfg.manager_targets, cfg)
 
 
-def manager_report(inputs: Inputs, cfg: ReportConfig) -> DataFrame:
+def manager_report(inputs: Inputs, cfg: ReportConfig, sales: MonthSales | None = None) -> DataFrame:
     """Level-1 manager scorecard: team sales, headcount, new hires, active
     agents, last month's amounts and the additive KPI score."""
-    rows = manager_scorecard(inputs, cfg, "manager")
+    rows = manager_scorecard(inputs, cfg, "manager", sales)
     return has_director(rows, cfg.no_director).select(*MANAGER_COLUMNS)
 
 
-def director_report(inputs: Inputs, cfg: ReportConfig) -> DataFrame:
+def director_report(inputs: Inputs, cfg: ReportConfig, sales: MonthSales | None = None) -> DataFrame:
     """Level-2 manager scorecard: sales of the director's agents, team counts
     from the director's managers, prior amounts and the capped KPI score.
 
     Money follows each seller's director field; counts follow each manager's.
     Only directors present on both sides appear."""
-    totals = month_agent_totals(inputs, cfg, "director")
-    sales = director_sales(totals, cfg.directors, cfg.no_director)
+    sales = sales or report_month_sales(inputs, cfg)
+    totals = month_agent_totals(inputs, cfg, "director", sales=sales)
+    money = director_sales(totals, cfg.directors, cfg.no_director)
     counts = director_counts(manager_counts(inputs, cfg, totals))
-    rows = sales.join(counts, "director_key", "inner")
-    prior = prior_period_amounts(inputs.payments, inputs.staff, cfg.as_of, "director", cfg.prev_month)
+    rows = money.join(counts, "director_key", "inner")
+    prior = prior_period_amounts_from(sales, inputs.staff, "director")
     p = prior.select(F.col("key").alias("director_key"), "prev_month_amount", "same_period_amount")
     rows = rows.join(p, "director_key", "left")
     rows = with_targets(rows, cfg.director_targets)
@@ -173,7 +184,7 @@ def director_report(inputs: Inputs, cfg: ReportConfig) -> DataFrame:
 
 __all__ = [
     "DETAIL_COLUMNS", "AGENT_COLUMNS", "MANAGER_COLUMNS", "DIRECTOR_COLUMNS", "MEASURES",
-    "month_lines", "detail_report", "month_agent_totals", "agent_report", "with_team_counts",
+    "month_lines", "detail_report", "report_month_sales", "month_agent_totals", "agent_report", "with_team_counts",
     "manager_counts", "with_targets", "join_prior_periods", "manager_scores", "manager_scorecard",
     "manager_report", "director_report",
 ]

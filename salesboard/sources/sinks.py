@@ -55,3 +55,13 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], spread:
     (df.repartition(*[F.col(c) for c in partition_by], salt)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table in a fresh folder under the shared work
+    folder and return the table: later plans read the files instead of
+    recomputing ``df``, and their lineage starts at the table, so a lost
+    executor never recomputes what came before."""
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
