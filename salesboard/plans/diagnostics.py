@@ -50,7 +50,10 @@ def payments_quality_checks(payments: DataFrame, staff: DataFrame) -> DataFrame:
     )
     unknown = per_phone.join(staff_phones(staff), per_phone["seller_phone"] == F.col("phone"), "left_anti")
     unknown = _check_rows(unknown.agg(F.sum("n").alias("unknown_seller_phone")), ["unknown_seller_phone"])
-    copies = payments.groupBy(*payments.columns).agg(F.count(F.lit(1)).alias("n"))
+    # Rows equal in (payment_id, loaded_at) are copies of one delivery, so
+    # distinct rows are distinct (payment_id, loaded_at) pairs: only those two
+    # columns are shuffled, not whole rows.
+    copies = payments.groupBy("payment_id", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
     repeated = _check_rows(copies.agg(F.sum(F.col("n") - 1).alias("repeated_row")), ["repeated_row"])
     return base.unionByName(unknown).unionByName(repeated)
 

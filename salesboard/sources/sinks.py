@@ -43,17 +43,21 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", labels: dict[st
     writer.save(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], spread: int = 16) -> None:
-    """Write a table with one folder per value of ``partition_by``.
-
-    Rows are hash-partitioned on the partition columns plus a deterministic
-    hash of the whole row taken modulo ``spread``, so each partition value is
-    written by at most ``spread`` tasks (few files) and a large value (the
-    busiest month) is still split across tasks.  The hash is deterministic, so
-    a retried task writes exactly the rows of the failed one."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    (df.repartition(*[F.col(c) for c in partition_by], salt)
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], spread: int | None = None) -> None:
+    """Write a table with one folder per value of ``partition_by``, replacing
+    only the partitions present in ``df``.
+
+    By default rows are written by the tasks that hold them, with no
+    shuffle: the feed is stored in load order, so each task holds few months
+    and writes few files.  With ``spread`` the rows are first hash-partitioned
+    on the partition columns plus a deterministic row hash modulo ``spread``
+    (at most ``spread`` writers per partition value, still splitting the
+    busiest month); the hash is deterministic, so a retried task writes
+    exactly the rows of the failed one."""
+    if spread:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+        df = df.repartition(*[F.col(c) for c in partition_by], salt)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
