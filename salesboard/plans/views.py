@@ -22,6 +22,7 @@ from salesboard.operators.attribution import agent_roster, channel_is, staff_sel
 from salesboard.operators.hierarchy import MEASURES, manager_rows, roster_fill, team_totals
 from salesboard.operators.periods import ReportMonth, prior_bounds
 from salesboard.operators.pricing import seller_sums
+from salesboard.operators.ranking import rank_within
 from salesboard.plans.reports import month_agent_totals, with_team_counts
 from salesboard.sources.tables import Inputs
 
@@ -59,10 +60,11 @@ def manager_capped_score(inputs: Inputs, cfg: ReportConfig, preset: str = "direc
 
 def manager_leaderboard(manager_report: DataFrame) -> DataFrame:
     """Rank managers within each folded director by total KPI score; ties
-    share a rank."""
-    w = Window.partitionBy(fold("director")).orderBy(F.col("total_score").desc())
-    return manager_report.select(
-        "director", "code", "name", "total_score", F.rank().over(w).cast("int").alias("rank"),
+    share a rank.  One director may head a large share of all teams, so the
+    ranking never gathers a director's managers into one task."""
+    rows = manager_report.select("director", "code", "name", "total_score")
+    return rank_within(rows, fold("director"), "total_score").select(
+        "director", "code", "name", "total_score", "rank"
     )
 
 
@@ -95,17 +97,16 @@ def top_agents_by_director(totals: DataFrame, k: int = 10) -> DataFrame:
 
 
 def agent_rank_in_team(totals: DataFrame) -> DataFrame:
-    """Each selling agent's share of the team amount and rank in the team."""
-    rows = totals.where(F.col("manager").isNotNull())
-    team = Window.partitionBy("manager")
-    order = Window.partitionBy("manager").orderBy(F.col("amount").desc_nulls_last())
-    team_sum = F.sum("amount").over(team)
-    share = F.try_divide(F.col("amount").cast("double"), F.nullif(team_sum.cast("double"), F.lit(0.0)))
-    return rows.select(
-        "manager", "code", "name", "amount",
-        share.alias("team_share"),
-        F.rank().over(order).cast("int").alias("rank"),
-    )
+    """Each selling agent's share of the team amount and rank in the team.
+
+    Team sums are a grouped aggregate joined back and ranks come from
+    ``rank_within``, so no team is ever gathered into a single task."""
+    rows = totals.where(F.col("manager").isNotNull()).select("manager", "code", "name", "amount")
+    sums = rows.groupBy(F.col("manager").alias("_team")).agg(F.sum("amount").alias("_team_amount"))
+    rows = rows.join(sums, rows["manager"] == sums["_team"], "inner")
+    share = F.try_divide(F.col("amount").cast("double"), F.nullif(F.col("_team_amount").cast("double"), F.lit(0.0)))
+    ranked = rank_within(rows.withColumn("team_share", share), F.col("manager"), "amount")
+    return ranked.select("manager", "code", "name", "amount", "team_share", "rank")
 
 
 def today_flash(inputs: Inputs, cfg: ReportConfig) -> DataFrame:
