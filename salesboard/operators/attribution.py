@@ -4,10 +4,11 @@ A payment belongs to every roster row whose phone equals the payment's
 seller phone as exact text.  Nothing is deduplicated: repeated payments and
 shared phones multiply rows, as the reports have always counted them.
 
-The roster is the smaller, slower-growing side; adaptive execution broadcasts
-it while it is small and otherwise uses a sort-merge join whose skewed
-partitions (one agency account carries a large share of all payments) it
-splits at runtime.
+Row-level attribution splits off the few seller phones that carry a large
+share of all payments (one agency account carries a tenth) and joins their
+payments in place against a broadcast of their roster rows; the remaining
+payments take an ordinary shuffle join (see ``skew_split_join``).  Jobs that
+only need sums reduce payments per phone first and never meet the skew.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from salesboard.config import ReportConfig
 from salesboard.functions.text import fold, fold_all, fold_text
+from salesboard.operators.joins import skew_split_join
 
 SELLER_COLUMNS = ("code", "name", "title", "channel", "manager", "director", "started_at")
 SELLER_KEYS = ("code", "name", "title", "channel", "started_at", "manager", "director")
@@ -38,7 +40,7 @@ def attribute_sales(payments: DataFrame, staff: DataFrame, extra: tuple[str, ...
         "sales_channel", "insurance_type",
     )
     s = staff_sellers(staff, extra)
-    joined = p.join(s, p["seller_phone"] == s["phone"], "inner")
+    joined = skew_split_join(p, s, "seller_phone", "phone")
     return joined.select(
         "payment_id", *SELLER_COLUMNS, *extra, "paid_at",
         F.col("paid_at").cast("date").alias("paid_date"),
