@@ -378,15 +378,6 @@ def report_subtotals(spark: SparkSession, source_dir: str, as_of: dt.date | None
     )
 
 
-# Jobs whose function name differs from their reference SQL file.
-JOB_FOR_SQL = {
-    "conform_staff": "conform_staff_table",
-    "conform_payments": "conform_payments_table",
-    "conform_rates": "conform_rates_table",
-    "headcount_by_manager": "headcount_by_manager_job",
-    "prior_period_amounts": "prior_period_amounts_job",
-}
-
 
 def payments_latest_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """One current row per payment id, with the number of versions seen."""
