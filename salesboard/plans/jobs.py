@@ -21,9 +21,25 @@ from salesboard.plans import diagnostics, history, reports, views
 from salesboard.sources.tables import Inputs, conform_payments, conform_rates, conform_staff, load_inputs, read_table
 
 
-def latest_paid_date(payments: DataFrame) -> dt.date | None:
-    """The latest payment day in the feed."""
-    return payments.select(F.max(F.col("paid_at").cast("date")).alias("d")).first()["d"]
+def latest_paid_date(payments: DataFrame, today: dt.date | None = None) -> dt.date | None:
+    """The latest payment day in the feed.
+
+    Probes windows reaching back 32, 256, 2048 ... days from today: each
+    probe is a range filter on the payment time that the Parquet scan uses
+    to skip row groups, and any row inside the window bounds the maximum, so
+    the answer is exact while a daily run reads only its recent data.  The
+    whole column is aggregated only when no window finds a row."""
+    today = today or dt.date.today()
+    paid_day = F.max(F.col("paid_at").cast("date")).alias("d")
+    days = 32
+    while days < 40_000:
+        recent = payments.where(F.col("paid_at") >= F.lit((today - dt.timedelta(days=days)).isoformat())
+                                .cast("timestamp_ntz"))
+        found = recent.select(paid_day).first()["d"]
+        if found is not None:
+            return found
+        days *= 8
+    return payments.select(paid_day).first()["d"]
 
 
 def report_config(inputs: Inputs, as_of: dt.date | None = None, **params) -> ReportConfig:

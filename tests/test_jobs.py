@@ -56,3 +56,10 @@ def test_version_log_batches_and_replays(spark, sf):
     assert multiset(merged.collect()) == multiset(once.collect())
     versions = latest_versions(payments)
     assert versions.where(F.col("versions") > 1).count() > 0
+
+
+def test_latest_paid_date_probes_match_full_scan(spark, sf):
+    payments = load_inputs(spark, sf).payments
+    full = payments.agg(F.max(F.col("paid_at").cast("date"))).first()[0]
+    for today in (dt.date(2025, 6, 30), dt.date(2025, 7, 2), dt.date(2031, 1, 1), dt.date(2024, 3, 1)):
+        assert jobs.latest_paid_date(payments, today) == full
