@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from salesboard.config import ReportConfig
 from salesboard.functions.dates import in_days, ts_literal
 from salesboard.functions.text import fold, fold_all, fold_trimmed
-from salesboard.operators.attribution import SELLER_KEYS, is_manager_title, staff_sellers
+from salesboard.operators.attribution import SELLER_KEYS, is_manager_title
 from salesboard.operators.periods import prior_bounds
 
 MEASURES = ("amount", "converted_sales", "net_revenue", "today_amount", "est_bonus")
@@ -218,9 +218,3 @@ def director_counts(manager_figures: DataFrame, keys: tuple[str, ...] = ()) -> D
         F.sum("active_agents").alias("active_agents"),
     )
 
-
-__all__ = [
-    "SELLER_KEYS", "MANAGER_KEYS", "MEASURES", "agent_totals", "roster_fill", "counted_agent", "manager_rows",
-    "team_counts", "headcount_by_manager", "active_agents", "prior_period_amounts", "team_totals",
-    "director_sales", "director_counts", "staff_sellers",
-]

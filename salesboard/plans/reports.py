@@ -20,7 +20,7 @@ from salesboard.functions import scores as S
 from salesboard.functions.text import fold
 from salesboard.operators.attribution import agent_roster, attribute_sales, channel_is, has_director
 from salesboard.operators.hierarchy import (
-    MEASURES, active_agents, agent_totals, director_counts, director_sales, headcount_by_manager,
+    active_agents, agent_totals, director_counts, director_sales, headcount_by_manager,
     manager_rows, prior_period_amounts_from, roster_fill, team_totals,
 )
 from salesboard.operators.periods import ReportMonth
@@ -181,10 +181,3 @@ def director_report(inputs: Inputs, cfg: ReportConfig, sales: MonthSales | None
         "hire_target", "active_target", "sales_target", "total_score",
     )
 
-
-__all__ = [
-    "DETAIL_COLUMNS", "AGENT_COLUMNS", "MANAGER_COLUMNS", "DIRECTOR_COLUMNS", "MEASURES",
-    "month_lines", "detail_report", "report_month_sales", "month_agent_totals", "agent_report", "with_team_counts",
-    "manager_counts", "with_targets", "join_prior_periods", "manager_scores", "manager_scorecard",
-    "manager_report", "director_report",
-]

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from salesboard.config import ReportConfig, month_window
 from salesboard.functions import scores as S
-from salesboard.functions.dates import date_literal, in_days, ts_literal
+from salesboard.functions.dates import date_literal, in_days
 from salesboard.functions.money import whole_amount
 from salesboard.functions.text import fold
 from salesboard.operators.attribution import agent_roster, channel_is, staff_sellers
-from salesboard.operators.hierarchy import MEASURES, manager_rows, roster_fill, team_totals
+from salesboard.operators.hierarchy import manager_rows, roster_fill, team_totals
 from salesboard.operators.periods import ReportMonth, prior_bounds
 from salesboard.operators.pricing import seller_sums
 from salesboard.operators.ranking import rank_within
@@ -240,10 +240,3 @@ def unrated_sales(inputs: Inputs, cfg: ReportConfig) -> DataFrame:
         F.sum("lines").alias("lines"), F.sum("amount").cast("decimal(28,0)").alias("amount")
     )
 
-
-__all__ = [
-    "manager_figures", "manager_sales_attainment", "manager_capped_score", "manager_leaderboard",
-    "inactive_agents", "top_agents_by_director", "agent_rank_in_team", "today_flash",
-    "director_daily_running_total", "month_end_pace", "agent_month_over_month",
-    "agent_commission_statement", "unrated_sales", "MEASURES", "ts_literal",
-]

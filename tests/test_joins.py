@@ -1,7 +1,6 @@
 """The skew-splitting join returns exactly the rows of a plain join."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesboard.operators.joins import hot_keys, skew_split_join
 from tests.oracle import multiset
