@@ -268,3 +268,41 @@ def monthly_active_share(scorecards: DataFrame, cfg: ReportConfig) -> DataFrame:
         .alias("activity_score"),
     )
 
+
+
+def agent_tenure_productivity(inputs: Inputs, channel: str = "Core Agency", preset: str = "agent") -> DataFrame:
+    """Sales by tenure: for each number of whole months between an agent's
+    start month and the paid month, the selling agents (trimmed codes), their
+    converted sales and the converted sales per selling agent.  Shows how long
+    new agents take to reach a productive level.  Sellers without a start
+    date are left out; sales dated before the start month show as negative
+    tenure."""
+    totals = monthly_seller_totals(inputs, channel, preset, since=dt.date(1, 1, 1))
+    rows = totals.where(F.col("started_at").isNotNull()).withColumn(
+        "tenure_months",
+        F.months_between(F.col("month"), F.trunc(F.col("started_at").cast("date"), "month")).cast("int"),
+    )
+    out = rows.groupBy("tenure_months").agg(
+        F.count_distinct(F.trim("code")).alias("agents"),
+        F.sum("converted_sales").cast("decimal(38,6)").alias("converted_sales"),
+        F.sum("amount").cast("decimal(38,0)").alias("amount"),
+    )
+    per_agent = F.try_divide(F.col("converted_sales").cast("double"), F.col("agents").cast("double"))
+    return out.withColumn("converted_per_agent", per_agent)
+
+
+def rates_coverage_history(inputs: Inputs, channel: str = "Core Agency", preset: str = "agent") -> DataFrame:
+    """Per paid month and folded insurer: net revenue of the channel's sales,
+    the part with no commission rate, and that part's share, to track gaps
+    in the rate lookup over time."""
+    sums = seller_sums(inputs.payments, inputs.staff, inputs.rates, preset, EveryMonth(dt.date(1, 1, 1)),
+                       staff_filter=channel_is(channel))
+    out = sums.groupBy("month", fold("provider").alias("provider_key")).agg(
+        F.sum("lines").alias("lines"),
+        F.sum("net_revenue").cast("decimal(28,0)").alias("net_revenue"),
+        F.coalesce(F.sum(F.when(F.col("conversion_rate").isNull(), F.col("net_revenue"))),
+                   F.lit(0)).cast("decimal(28,0)").alias("unrated_net_revenue"),
+    )
+    share = F.try_divide(F.col("unrated_net_revenue").cast("double"),
+                         F.nullif(F.col("net_revenue").cast("double"), F.lit(0.0)))
+    return out.withColumn("unrated_share", share)

@@ -489,3 +489,15 @@ def sales_forecast_next_month(spark: SparkSession, source_dir: str, **params) ->
     from salesboard.plans.forecast import sales_forecast_next_month as forecast
     inputs, cfg, months = _monthly_setup(spark, source_dir, params)
     return forecast(inputs, cfg, months)
+
+
+def agent_tenure_productivity(spark: SparkSession, source_dir: str, channel: str = "Core Agency",
+                              preset: str = "agent") -> DataFrame:
+    """Converted sales by months since the agents' start."""
+    return history.agent_tenure_productivity(load_inputs(spark, source_dir), channel, preset)
+
+
+def rates_coverage_history(spark: SparkSession, source_dir: str, channel: str = "Core Agency",
+                           preset: str = "agent") -> DataFrame:
+    """Monthly share of net revenue per insurer that had no commission rate."""
+    return history.rates_coverage_history(load_inputs(spark, source_dir), channel, preset)

@@ -19,6 +19,7 @@ JOBS = {
     "agent_month_totals": jobs.agent_month_totals,
     "agent_rank_in_team": jobs.agent_rank_in_team,
     "agent_report": jobs.agent_report,
+    "agent_tenure_productivity": jobs.agent_tenure_productivity,
     "agent_roster": blocks.agent_roster_job,
     "as_date": blocks.as_date_job,
     "attach_rates": blocks.attach_rates_job,
@@ -71,6 +72,7 @@ JOBS = {
     "product_provider_month_mix": jobs.product_provider_month_mix,
     "product_tax_rules": jobs.product_tax_rules,
     "rates_conflicts": jobs.rates_conflicts,
+    "rates_coverage_history": jobs.rates_coverage_history,
     "read_table": blocks.read_table_job,
     "recruit_score": blocks.recruit_score_job,
     "report_date": blocks.report_date_job,
