@@ -21,24 +21,19 @@ from salesboard.plans import diagnostics, history, reports, views
 from salesboard.sources.tables import Inputs, conform_payments, conform_rates, conform_staff, load_inputs, read_table
 
 
-def latest_paid_date(payments: DataFrame, today: dt.date | None = None) -> dt.date | None:
+def latest_paid_date(payments: DataFrame, today: dt.date | None = None, window_days: int = 45) -> dt.date | None:
     """The latest payment day in the feed.
 
-    Probes windows reaching back 32, 256, 2048 ... days from today: each
-    probe is a range filter on the payment time that the Parquet scan uses
-    to skip row groups, and any row inside the window bounds the maximum, so
-    the answer is exact while a daily run reads only its recent data.  The
-    whole column is aggregated only when no window finds a row."""
+    A daily run first looks only at the last ``window_days`` days: that range
+    filter on the payment time lets the Parquet scan skip older row groups,
+    and any row inside it bounds the maximum, so the answer is exact.  Only
+    when the window is empty is the whole column aggregated."""
     today = today or dt.date.today()
     paid_day = F.max(F.col("paid_at").cast("date")).alias("d")
-    days = 32
-    while days < 40_000:
-        recent = payments.where(F.col("paid_at") >= F.lit((today - dt.timedelta(days=days)).isoformat())
-                                .cast("timestamp_ntz"))
-        found = recent.select(paid_day).first()["d"]
-        if found is not None:
-            return found
-        days *= 8
+    cutoff = F.lit((today - dt.timedelta(days=window_days)).isoformat()).cast("timestamp_ntz")
+    found = payments.where(F.col("paid_at") >= cutoff).select(paid_day).first()["d"]
+    if found is not None:
+        return found
     return payments.select(paid_day).first()["d"]
 
 
@@ -159,8 +154,11 @@ def manager_capped_score(spark: SparkSession, source_dir: str, as_of: dt.date |
 def manager_leaderboard(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
                         **params) -> DataFrame:
     """Managers ranked within each director by total KPI score."""
+    from salesboard.sources.sinks import materialize
     inputs, cfg = _setup(spark, source_dir, as_of, params)
-    return views.manager_leaderboard(reports.manager_report(inputs, cfg))
+    managers = materialize(spark, reports.manager_report(inputs, cfg, materialized_month_sales(spark, inputs, cfg)),
+                           "manager_report")
+    return views.manager_leaderboard(managers)
 
 
 def inactive_agents(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, **params) -> DataFrame:
@@ -178,8 +176,10 @@ def top_agents_by_director(spark: SparkSession, source_dir: str, as_of: dt.date
 
 def agent_rank_in_team(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, **params) -> DataFrame:
     """Each selling agent's rank and share within the manager's team."""
+    from salesboard.sources.sinks import materialize
     inputs, cfg = _setup(spark, source_dir, as_of, params)
-    return views.agent_rank_in_team(reports.month_agent_totals(inputs, cfg, "agent"))
+    totals = materialize(spark, reports.month_agent_totals(inputs, cfg, "agent"), "agent_month_totals")
+    return views.agent_rank_in_team(totals)
 
 
 def director_daily_running_total(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,
