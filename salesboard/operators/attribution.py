@@ -4,10 +4,11 @@ A payment belongs to every roster row whose phone equals the payment's
 seller phone as exact text.  Nothing is deduplicated: repeated payments and
 shared phones multiply rows, as the reports have always counted them.
 
-Row-level attribution splits off the few seller phones that carry a large
-share of all payments (one agency account carries a tenth) and joins their
-payments in place against a broadcast of their roster rows; the remaining
-payments take an ordinary shuffle join (see ``skew_split_join``).  Jobs that
+One seller phone (a large agency account) carries a tenth of all payments.
+Row-level attribution relies on adaptive execution to split that phone's
+oversized join partition across tasks; where the session has that switched
+off, it splits the heavy phones off itself and joins their payments in place
+against a broadcast of their roster rows (see ``skew_split_join``).  Jobs that
 only need sums reduce payments per phone first and never meet the skew.
 """
 
@@ -29,18 +30,33 @@ def staff_sellers(staff: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return staff.select("phone", *SELLER_COLUMNS, *extra).where(F.col("phone").isNotNull())
 
 
-def attribute_sales(payments: DataFrame, staff: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def runtime_splits_skew(spark) -> bool:
+    """Whether adaptive execution will split skewed join partitions."""
+    conf = spark.conf
+    return (conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+            and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true")
+
+
+def attribute_sales(payments: DataFrame, staff: DataFrame, extra: tuple[str, ...] = (),
+                    split_hot: bool | None = None) -> DataFrame:
     """Every (payment, roster row) pair with equal phone; unknown sellers drop.
 
     Keeps ``paid_at`` so that later period filters still reach the scan.
     ``sales_channel`` is upper-cased, ``paid_date`` is the payment's day and
-    ``amount`` stays raw."""
+    ``amount`` stays raw.  ``split_hot`` joins the heaviest phones by
+    broadcast; by default it is used only when the session's adaptive
+    execution does not split skewed partitions itself."""
     p = payments.select(
         "payment_id", "paid_at", "seller_phone", "product", "provider", "amount",
         "sales_channel", "insurance_type",
     )
     s = staff_sellers(staff, extra)
-    joined = skew_split_join(p, s, "seller_phone", "phone")
+    if split_hot is None:
+        split_hot = not runtime_splits_skew(payments.sparkSession)
+    if split_hot:
+        joined = skew_split_join(p, s, "seller_phone", "phone")
+    else:
+        joined = p.join(s, p["seller_phone"] == s["phone"], "inner")
     return joined.select(
         "payment_id", *SELLER_COLUMNS, *extra, "paid_at",
         F.col("paid_at").cast("date").alias("paid_date"),

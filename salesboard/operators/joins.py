@@ -25,12 +25,15 @@ from pyspark.sql import functions as F
 
 def hot_keys(big: DataFrame, key: str, hot_share: float) -> DataFrame:
     """Keys of ``big`` carrying at least ``hot_share`` of its rows (at most
-    ``1 / hot_share`` of them), as column ``_hot_key``."""
-    total = big.agg(F.count(F.lit(1))).scalar()
-    counts = big.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(
-        F.count(F.lit(1)).alias("_hot_rows")
+    ``1 / hot_share`` of them), as column ``_hot_key``.
+
+    The total is the sum of the per-key counts, so both come from the same
+    aggregate and the feed is read once for them."""
+    counts = big.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_hot_rows"))
+    total = counts.agg(F.sum("_hot_rows")).scalar()
+    return counts.where(F.col("_hot_key").isNotNull() & (F.col("_hot_rows") >= total * F.lit(hot_share))).select(
+        "_hot_key"
     )
-    return counts.where(F.col("_hot_rows") >= total * F.lit(hot_share)).select("_hot_key")
 
 
 def skew_split_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,

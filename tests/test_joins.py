@@ -38,3 +38,19 @@ def test_hot_rows_are_not_shuffled(sides):
     big, small = sides
     plan = skew_split_join(big, small, "key", "k", hot_share=0.05)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_attribution_splits_hot_phones_without_adaptive_skew_handling(spark, data_root):
+    import os
+    from salesboard.operators.attribution import attribute_sales
+    from salesboard.sources.tables import load_inputs
+    inputs = load_inputs(spark, os.path.join(data_root, "sf0.01"))
+    split = attribute_sales(inputs.payments, inputs.staff, split_hot=True)
+    plain = attribute_sales(inputs.payments, inputs.staff, split_hot=False)
+    assert multiset(split.collect()) == multiset(plain.collect())
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        plan = attribute_sales(inputs.payments, inputs.staff)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Union" in plan
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
