@@ -195,3 +195,56 @@ def seller_sums_from(sales: MonthSales, staff: DataFrame, rates: DataFrame, pres
         s = s.where(staff_filter)
     joined = sums.join(s, sums["seller_phone"] == s["phone"], "inner").drop("phone")
     return with_measures(attach_rates(joined, rates))
+
+
+@dataclass(frozen=True)
+class FeedSales:
+    """The whole feed reduced once per seller phone, insurer, product and
+    paid month: whole amount, amount paid on the month's last day, number of
+    payments, raw amount, and net revenue under each tax preset.  Monthly
+    jobs read it instead of rescanning the payments history."""
+
+    sums: DataFrame
+    presets: tuple[str, ...]
+
+    def net_column(self, preset: str | TaxPreset) -> str:
+        name = tax_preset(preset).name
+        if name not in self.presets:
+            raise ValueError(f"feed sales were built without tax preset {name!r}")
+        return f"net_{name}"
+
+
+def feed_sales(payments: DataFrame, since: dt.date, presets: tuple[TaxPreset, ...] | None = None) -> FeedSales:
+    """Reduce every payment paid on or after ``since`` (see ``FeedSales``)."""
+    presets = presets or tuple(TAX_PRESETS.values())
+    p = payments.where((F.col("paid_at") >= ts_literal(since)) & F.col("seller_phone").isNotNull())
+    p = p.select(
+        "seller_phone", "provider", "product", "amount",
+        F.col("paid_at").cast("date").alias("paid_date"),
+        whole_amount("amount").alias("whole"), fold("product").alias("_product_key"),
+    ).withColumn("month", F.trunc("paid_date", "month"))
+    aggs = [
+        F.sum("whole").alias("amount"),
+        F.sum(F.when(F.col("paid_date") == F.last_day("paid_date"), F.col("whole"))).alias("today_amount"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("amount").alias("raw_amount"),
+    ]
+    for preset in presets:
+        aggs.append(F.sum(net_revenue(F.col("whole"), F.col("_product_key"), preset)).alias(f"net_{preset.name}"))
+    sums = p.groupBy("seller_phone", "provider", "product", "month").agg(*aggs)
+    return FeedSales(sums, tuple(pr.name for pr in presets))
+
+
+def monthly_seller_sums_from(sales: FeedSales, staff: DataFrame, rates: DataFrame, preset: str | TaxPreset,
+                             staff_filter=None) -> DataFrame:
+    """Priced monthly sums per roster row, insurer and product from
+    ``FeedSales``; equals ``seller_sums`` with ``EveryMonth``."""
+    sums = sales.sums.select(
+        "seller_phone", "provider", "product", "month", "amount", "today_amount", "lines",
+        F.col(sales.net_column(preset)).alias("net_revenue"),
+    )
+    s = staff_sellers(staff)
+    if staff_filter is not None:
+        s = s.where(staff_filter)
+    joined = sums.join(s, sums["seller_phone"] == s["phone"], "inner").drop("phone")
+    return with_measures(attach_rates(joined, rates))

@@ -17,17 +17,19 @@ from pyspark.sql import functions as F
 from salesboard.config import ReportConfig, add_months
 from salesboard.functions.dates import date_literal
 from salesboard.operators.hierarchy import director_sales
+from salesboard.operators.pricing import FeedSales
 from salesboard.plans.history import monthly_seller_totals
 from salesboard.sources.tables import Inputs
 
 
-def director_month_sales(inputs: Inputs, cfg: ReportConfig) -> DataFrame:
+def director_month_sales(inputs: Inputs, cfg: ReportConfig, sales: FeedSales | None = None) -> DataFrame:
     """Converted sales per folded director and month (director preset)."""
-    totals = monthly_seller_totals(inputs, cfg.channel, cfg.preset("director"))
+    totals = monthly_seller_totals(inputs, cfg.channel, cfg.preset("director"), sales=sales)
     return director_sales(totals, cfg.directors, cfg.no_director, keys=("month",))
 
 
-def sales_forecast_next_month(inputs: Inputs, cfg: ReportConfig, months: list[dt.date], window: int = 12) -> DataFrame:
+def sales_forecast_next_month(inputs: Inputs, cfg: ReportConfig, months: list[dt.date], window: int = 12,
+                              sales: FeedSales | None = None) -> DataFrame:
     """Per director: the trend forecast of converted sales for the month after
     the last month of ``months``, from up to ``window`` months before it."""
     if not months:
@@ -35,10 +37,10 @@ def sales_forecast_next_month(inputs: Inputs, cfg: ReportConfig, months: list[dt
     last = months[-1]
     history = months[-window:]
     first = history[0]
-    sales = director_month_sales(inputs, cfg).where(F.col("month") >= date_literal(first))
-    directors = sales.groupBy("director_key").agg(F.min("director").alias("director"))
+    monthly = director_month_sales(inputs, cfg, sales).where(F.col("month") >= date_literal(first))
+    directors = monthly.groupBy("director_key").agg(F.min("director").alias("director"))
     grid = directors.withColumn("month", F.explode(F.array(*[date_literal(m) for m in history])))
-    filled = grid.join(sales.select("director_key", "month", "converted_sales"), ["director_key", "month"], "left")
+    filled = grid.join(monthly.select("director_key", "month", "converted_sales"), ["director_key", "month"], "left")
     x = F.months_between("month", date_literal(first)).cast("double")
     y = F.coalesce(F.col("converted_sales").cast("double"), F.lit(0.0))
     stats = filled.groupBy("director_key", "director").agg(

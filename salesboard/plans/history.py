@@ -25,7 +25,7 @@ from salesboard.operators.hierarchy import (
     active_agents, agent_totals, counted_agent, director_counts, director_sales, manager_rows, team_totals,
 )
 from salesboard.operators.periods import EveryMonth
-from salesboard.operators.pricing import price_lines, seller_sums
+from salesboard.operators.pricing import FeedSales, feed_sales, monthly_seller_sums_from, price_lines, seller_sums
 from salesboard.sources.tables import Inputs
 
 SINCE = dt.date(2000, 1, 1)
@@ -64,11 +64,31 @@ def month_range(payments: DataFrame, since: dt.date = SINCE) -> list[dt.date]:
     return month_starts(row["lo"], row["hi"])
 
 
+def history_sales(inputs: Inputs, since: dt.date = SINCE) -> FeedSales:
+    """The feed reduced once per phone, insurer, product and month."""
+    return feed_sales(inputs.payments, since)
+
+
+def months_of(sales: FeedSales) -> list[dt.date]:
+    """First days of every month from the earliest to the latest month of
+    the reduced feed (one small aggregate)."""
+    row = sales.sums.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return []
+    return month_starts(row["lo"], row["hi"])
+
+
 def monthly_seller_totals(inputs: Inputs, channel: str, preset: str, since: dt.date = SINCE,
-                          lines: bool = False) -> DataFrame:
-    """Agent totals for every month: one row per (month, seller roster row)."""
-    sums = seller_sums(inputs.payments, inputs.staff, inputs.rates, preset, EveryMonth(since),
-                       staff_filter=channel_is(channel))
+                          lines: bool = False, sales: FeedSales | None = None) -> DataFrame:
+    """Agent totals for every month: one row per (month, seller roster row).
+
+    With ``sales`` (the reduced feed, built with the same ``since``) the
+    payments history is not read again."""
+    if sales is not None:
+        sums = monthly_seller_sums_from(sales, inputs.staff, inputs.rates, preset, staff_filter=channel_is(channel))
+    else:
+        sums = seller_sums(inputs.payments, inputs.staff, inputs.rates, preset, EveryMonth(since),
+                           staff_filter=channel_is(channel))
     return agent_totals(sums, keys=("month",), lines_col="lines" if lines else None)
 
 
@@ -202,13 +222,19 @@ def _monthly_manager_rows(inputs: Inputs, cfg: ReportConfig, totals: DataFrame,
     return rows.withColumn("active_agents", F.coalesce("active_agents", F.lit(0).cast("bigint")))
 
 
-def monthly_prior_amounts(inputs: Inputs, level: str, since: dt.date = SINCE) -> DataFrame:
+def monthly_prior_amounts(inputs: Inputs, level: str, since: dt.date = SINCE,
+                          sales: FeedSales | None = None) -> DataFrame:
     """Raw amount of every month per folded manager or director name, keyed
     by the month that reports it as "last month"."""
-    p = inputs.payments.where((F.col("paid_at") >= ts_literal(since)) & F.col("seller_phone").isNotNull())
-    per_phone = p.groupBy("seller_phone", F.trunc(F.col("paid_at").cast("date"), "month").alias("paid_month")).agg(
-        F.sum("amount").alias("amount")
-    )
+    if sales is not None:
+        per_phone = sales.sums.groupBy("seller_phone", F.col("month").alias("paid_month")).agg(
+            F.sum("raw_amount").alias("amount")
+        )
+    else:
+        p = inputs.payments.where((F.col("paid_at") >= ts_literal(since)) & F.col("seller_phone").isNotNull())
+        per_phone = p.groupBy("seller_phone", F.trunc(F.col("paid_at").cast("date"), "month").alias("paid_month")).agg(
+            F.sum("amount").alias("amount")
+        )
     s = inputs.staff.select("phone", level).where(F.col("phone").isNotNull())
     joined = per_phone.join(s, per_phone["seller_phone"] == s["phone"], "inner")
     joined = joined.withColumn("key", fold(level)).where(F.col("key").isNotNull())
@@ -217,14 +243,15 @@ def monthly_prior_amounts(inputs: Inputs, level: str, since: dt.date = SINCE) ->
     )
 
 
-def monthly_manager_scorecards(inputs: Inputs, cfg: ReportConfig, months: list[dt.date]) -> DataFrame:
+def monthly_manager_scorecards(inputs: Inputs, cfg: ReportConfig, months: list[dt.date],
+                               sales: FeedSales | None = None) -> DataFrame:
     """The manager report as of the last day of every month in ``months``,
     with that month as hire window and the current roster."""
     if not months:
         months = [dt.date(2000, 1, 1)]
-    totals = monthly_seller_totals(inputs, cfg.channel, cfg.preset("manager"))
+    totals = monthly_seller_totals(inputs, cfg.channel, cfg.preset("manager"), sales=sales)
     rows = _monthly_manager_rows(inputs, cfg, totals, months, with_team=True)
-    prior = monthly_prior_amounts(inputs, "manager")
+    prior = monthly_prior_amounts(inputs, "manager", sales=sales)
     rows = rows.join(prior, (rows["month"] == prior["report_month"]) & (fold(rows["name"]) == prior["key"]), "left")
     rows = rows.where(F.col("director").isNotNull() & (F.col("director") != F.lit(cfg.no_director)))
     t, w = cfg.manager_targets, cfg.weights
@@ -239,11 +266,12 @@ def monthly_manager_scorecards(inputs: Inputs, cfg: ReportConfig, months: list[d
     )
 
 
-def monthly_director_scorecards(inputs: Inputs, cfg: ReportConfig, months: list[dt.date]) -> DataFrame:
+def monthly_director_scorecards(inputs: Inputs, cfg: ReportConfig, months: list[dt.date],
+                                sales: FeedSales | None = None) -> DataFrame:
     """The director report as of the last day of every month in ``months``."""
     if not months:
         months = [dt.date(2000, 1, 1)]
-    totals = monthly_seller_totals(inputs, cfg.channel, cfg.preset("director"))
+    totals = monthly_seller_totals(inputs, cfg.channel, cfg.preset("director"), sales=sales)
     sales = director_sales(totals, cfg.directors, cfg.no_director, keys=("month",))
     managers = _monthly_manager_rows(inputs, cfg, totals, months, with_team=False)
     counts = director_counts(managers, keys=("month",))

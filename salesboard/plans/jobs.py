@@ -269,27 +269,33 @@ def hire_cohort_activity(spark: SparkSession, source_dir: str, **params) -> Data
 
 
 def _monthly_setup(spark, source_dir, params):
+    """Inputs, configuration, the reduced feed written once to the shared work
+    folder, and the months it covers."""
+    from dataclasses import replace as _replace
+    from salesboard.sources.sinks import materialize
     inputs = load_inputs(spark, source_dir)
     cfg = ReportConfig(as_of=dt.date.today(), **params)
-    return inputs, cfg, history.month_range(inputs.payments)
+    sales = history.history_sales(inputs)
+    sales = _replace(sales, sums=materialize(spark, sales.sums, "feed_sales"))
+    return inputs, cfg, history.months_of(sales), sales
 
 
 def monthly_manager_scorecards(spark: SparkSession, source_dir: str, **params) -> DataFrame:
     """The manager report for every month of the feed."""
-    inputs, cfg, months = _monthly_setup(spark, source_dir, params)
-    return history.monthly_manager_scorecards(inputs, cfg, months)
+    inputs, cfg, months, sales = _monthly_setup(spark, source_dir, params)
+    return history.monthly_manager_scorecards(inputs, cfg, months, sales)
 
 
 def monthly_director_scorecards(spark: SparkSession, source_dir: str, **params) -> DataFrame:
     """The director report for every month of the feed."""
-    inputs, cfg, months = _monthly_setup(spark, source_dir, params)
-    return history.monthly_director_scorecards(inputs, cfg, months)
+    inputs, cfg, months, sales = _monthly_setup(spark, source_dir, params)
+    return history.monthly_director_scorecards(inputs, cfg, months, sales)
 
 
 def monthly_active_share(spark: SparkSession, source_dir: str, **params) -> DataFrame:
     """Active sellers against headcount per manager and month."""
-    inputs, cfg, months = _monthly_setup(spark, source_dir, params)
-    return history.monthly_active_share(history.monthly_manager_scorecards(inputs, cfg, months), cfg)
+    inputs, cfg, months, sales = _monthly_setup(spark, source_dir, params)
+    return history.monthly_active_share(history.monthly_manager_scorecards(inputs, cfg, months, sales), cfg)
 
 
 def payments_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -487,8 +493,8 @@ def reporting_chain_resolution(spark: SparkSession, source_dir: str) -> DataFram
 def sales_forecast_next_month(spark: SparkSession, source_dir: str, **params) -> DataFrame:
     """Trend forecast of each director's converted sales for the next month."""
     from salesboard.plans.forecast import sales_forecast_next_month as forecast
-    inputs, cfg, months = _monthly_setup(spark, source_dir, params)
-    return forecast(inputs, cfg, months)
+    inputs, cfg, months, sales = _monthly_setup(spark, source_dir, params)
+    return forecast(inputs, cfg, months, sales=sales)
 
 
 def agent_tenure_productivity(spark: SparkSession, source_dir: str, channel: str = "Core Agency",

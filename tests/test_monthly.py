@@ -66,3 +66,19 @@ def test_active_share_follows_scorecards(inputs, months):
             assert r.share == pytest.approx(r.active_agents / r.headcount)
         if r.active_agents >= 20 or (r.share is not None and r.share >= 0.2):
             assert r.activity_score == pytest.approx(0.2)
+
+
+@pytest.mark.parametrize("name", ["monthly_manager_scorecards", "monthly_director_scorecards", "monthly_active_share",
+                                  "sales_forecast_next_month"])
+def test_jobs_on_reduced_feed_equal_direct_plans(spark, data_root, inputs, months, name):
+    from salesboard.plans import forecast, jobs
+    cfg = ReportConfig(as_of=dt.date.today())
+    direct = {
+        "monthly_manager_scorecards": lambda: history.monthly_manager_scorecards(inputs, cfg, months),
+        "monthly_director_scorecards": lambda: history.monthly_director_scorecards(inputs, cfg, months),
+        "monthly_active_share": lambda: history.monthly_active_share(
+            history.monthly_manager_scorecards(inputs, cfg, months), cfg),
+        "sales_forecast_next_month": lambda: forecast.sales_forecast_next_month(inputs, cfg, months),
+    }[name]()
+    job = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01"))
+    assert multiset(job.collect()) == multiset(direct.collect())
