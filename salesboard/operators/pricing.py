@@ -120,51 +120,94 @@ def seller_sums(payments: DataFrame, staff: DataFrame, rates: DataFrame, preset:
 
 
 
+def rate_sums(rates: DataFrame) -> DataFrame:
+    """Per folded insurer and product: the number of rates rows and the sum
+    of each rate.  Joining a payment to this summary gives exactly what
+    joining it to every matching rates row and summing gives: the rows
+    multiply its amount and lines, and ``sum(rate_i * net) = sum(rate_i) *
+    net`` holds exactly in decimal arithmetic."""
+    return rates.groupBy(fold("provider").alias("rate_provider_key"), fold("product").alias("rate_product_key")).agg(
+        F.count(F.lit(1)).alias("rate_rows"),
+        F.sum("bonus_rate").alias("bonus_rate_sum"),
+        F.sum("conversion_rate").alias("conversion_rate_sum"),
+    )
+
+
+def priced_payments(payments: DataFrame, rates: DataFrame, presets: tuple[TaxPreset, ...]) -> DataFrame:
+    """Each payment priced under every preset, rates attached through
+    ``rate_sums`` (a payment without a rate counts once, with NULL credit).
+
+    Adds ``whole`` (whole amount), ``rate_rows`` and per preset ``net_*``,
+    ``bonus_*`` and ``conv_*``: the net revenue, commission and KPI credit of
+    the payment summed over its rates rows."""
+    p = payments.withColumns({
+        "whole": whole_amount("amount"),
+        "_product_key": fold("product"),
+        "_provider_key": fold("provider"),
+    })
+    r = rate_sums(rates)
+    cond = (p["_provider_key"] == r["rate_provider_key"]) & (p["_product_key"] == r["rate_product_key"])
+    joined = p.join(r, cond, "left").drop("rate_provider_key", "rate_product_key")
+    joined = joined.withColumn("rate_rows", F.coalesce("rate_rows", F.lit(1)).cast("decimal(10,0)"))
+    cols = {}
+    for preset in presets:
+        net = net_revenue(F.col("whole"), F.col("_product_key"), preset)
+        cols[f"net_{preset.name}"] = net * F.col("rate_rows")
+        cols[f"bonus_{preset.name}"] = F.col("bonus_rate_sum") * net
+        cols[f"conv_{preset.name}"] = F.col("conversion_rate_sum") * net
+    return joined.withColumns(cols)
+
+
 @dataclass(frozen=True)
 class MonthSales:
-    """The report month's payments reduced once for every report level.
+    """The report month's payments reduced once, per seller phone, for every
+    report level.
 
-    ``sums`` holds one row per seller phone, insurer and product with this
-    month's whole amount, today's amount, number of payments and net revenue
-    under each tax preset (``net_<preset>``), plus last month's raw amount,
-    same-period amount and number of payments.  It is built from a single
-    scan of two months of the feed; every report of the month reads it."""
+    ``sums`` holds this month's whole amount, today's amount and priced lines
+    (repeated rates rows multiply them, as in the reports) and, per tax
+    preset, net revenue, commission and KPI credit; plus last month's raw
+    amount, same-period amount and number of payments.  It comes from a
+    single scan of two months of the feed and has one row per seller phone,
+    so every report of the month reads a table the size of the sales force."""
 
     sums: DataFrame
     as_of: dt.date
     presets: tuple[str, ...]
 
-    def net_column(self, preset: str | TaxPreset) -> str:
+    def column(self, measure: str, preset: str | TaxPreset) -> str:
         name = tax_preset(preset).name
         if name not in self.presets:
-            raise ValueError(f"month sales were built without tax preset {name!r}")
-        return f"net_{name}"
+            raise ValueError(f"sales were reduced without tax preset {name!r}")
+        return f"{measure}_{name}"
 
 
-def month_sales(payments: DataFrame, as_of: dt.date, presets: tuple[TaxPreset, ...] | None = None,
-                mode: str = "calendar") -> MonthSales:
-    """Reduce last month and ``as_of``'s month of the feed to per-phone,
-    insurer and product sums (see ``MonthSales``)."""
+def _priced_sums(this, presets: tuple[TaxPreset, ...], today) -> list:
+    k = F.col("rate_rows")
+    aggs = [
+        F.sum(F.when(this, F.col("whole") * k)).alias("amount"),
+        F.sum(F.when(this & today, F.col("whole") * k)).alias("today_amount"),
+        F.sum(F.when(this, k)).alias("lines"),
+    ]
+    for preset in presets:
+        for measure in ("net", "bonus", "conv"):
+            aggs.append(F.sum(F.when(this, F.col(f"{measure}_{preset.name}"))).alias(f"{measure}_{preset.name}"))
+    return aggs
+
+
+def month_sales(payments: DataFrame, rates: DataFrame, as_of: dt.date,
+                presets: tuple[TaxPreset, ...] | None = None, mode: str = "calendar") -> MonthSales:
+    """Reduce last month and ``as_of``'s month of the feed per seller phone
+    (see ``MonthSales``)."""
     presets = presets or tuple(TAX_PRESETS.values())
     first, last = month_window(as_of)
     bounds = prior_bounds(as_of, mode)
     lo = bounds[0] if bounds else first
     p = payments.where(in_days(F.col("paid_at"), lo, last) & F.col("seller_phone").isNotNull())
-    p = p.select(
-        "seller_phone", "provider", "product", "paid_at", "amount",
-        whole_amount("amount").alias("whole"), fold("product").alias("_product_key"),
-    )
+    p = priced_payments(p.select("seller_phone", "provider", "product", "paid_at", "amount"), rates, presets)
     this = F.col("paid_at") >= ts_literal(first)
-    today = in_days(F.col("paid_at"), as_of, as_of)
-    aggs = [
-        F.sum(F.when(this, F.col("whole"))).alias("amount"),
-        F.sum(F.when(today, F.col("whole"))).alias("today_amount"),
-        F.count(F.when(this, 1)).alias("lines"),
-    ]
-    for preset in presets:
-        net = net_revenue(F.col("whole"), F.col("_product_key"), preset)
-        aggs.append(F.sum(F.when(this, net)).alias(f"net_{preset.name}"))
+    aggs = _priced_sums(this, presets, in_days(F.col("paid_at"), as_of, as_of))
     if bounds is not None:
+        # Last month's figures count each payment once, whatever its rates.
         prev = ~this
         same = prev & (F.col("paid_at") < ts_literal(bounds[2] + dt.timedelta(days=1)))
         aggs += [
@@ -178,73 +221,68 @@ def month_sales(payments: DataFrame, as_of: dt.date, presets: tuple[TaxPreset, .
             F.sum(F.lit(None).cast("decimal(20,2)")).alias("same_period_amount"),
             F.lit(0).cast("bigint").alias("prev_lines"),
         ]
-    sums = p.groupBy("seller_phone", "provider", "product").agg(*aggs)
+    sums = p.groupBy("seller_phone").agg(*aggs)
     return MonthSales(sums, as_of, tuple(pr.name for pr in presets))
 
 
-def seller_sums_from(sales: MonthSales, staff: DataFrame, rates: DataFrame, preset: str | TaxPreset,
-                     staff_filter=None) -> DataFrame:
-    """Priced month sums per roster row, insurer and product, from
-    ``MonthSales``; equals ``seller_sums`` over the same month."""
-    sums = sales.sums.where(F.col("lines") > 0).select(
-        "seller_phone", "provider", "product", "amount", "today_amount", "lines",
-        F.col(sales.net_column(preset)).alias("net_revenue"),
-    )
+def _seller_rows(sums: DataFrame, staff: DataFrame, staff_filter) -> DataFrame:
     s = staff_sellers(staff)
     if staff_filter is not None:
         s = s.where(staff_filter)
-    joined = sums.join(s, sums["seller_phone"] == s["phone"], "inner").drop("phone")
-    return with_measures(attach_rates(joined, rates))
+    return sums.join(s, sums["seller_phone"] == s["phone"], "inner").drop("phone")
+
+
+def seller_sums_from(sales: MonthSales, staff: DataFrame, preset: str | TaxPreset, staff_filter=None) -> DataFrame:
+    """The month's priced sums per roster row with the seller's phone,
+    under one tax preset."""
+    sums = sales.sums.where(F.col("lines") > 0).select(
+        "seller_phone", "amount", "today_amount", "lines",
+        F.col(sales.column("net", preset)).alias("net_revenue"),
+        F.col(sales.column("bonus", preset)).alias("est_bonus"),
+        F.col(sales.column("conv", preset)).alias("converted_sales"),
+    )
+    return _seller_rows(sums, staff, staff_filter)
 
 
 @dataclass(frozen=True)
 class FeedSales:
-    """The whole feed reduced once per seller phone, insurer, product and
-    paid month: whole amount, amount paid on the month's last day, number of
-    payments, raw amount, and net revenue under each tax preset.  Monthly
-    jobs read it instead of rescanning the payments history."""
+    """The whole feed reduced once per seller phone and paid month: whole
+    amount, amount paid on the month's last day and priced lines (multiplied
+    by repeated rates rows), per preset net revenue, commission and KPI
+    credit, and the raw amount counting each payment once.  Monthly jobs read
+    it instead of rescanning the payments history."""
 
     sums: DataFrame
     presets: tuple[str, ...]
 
-    def net_column(self, preset: str | TaxPreset) -> str:
+    def column(self, measure: str, preset: str | TaxPreset) -> str:
         name = tax_preset(preset).name
         if name not in self.presets:
-            raise ValueError(f"feed sales were built without tax preset {name!r}")
-        return f"net_{name}"
+            raise ValueError(f"sales were reduced without tax preset {name!r}")
+        return f"{measure}_{name}"
 
 
-def feed_sales(payments: DataFrame, since: dt.date, presets: tuple[TaxPreset, ...] | None = None) -> FeedSales:
+def feed_sales(payments: DataFrame, rates: DataFrame, since: dt.date,
+               presets: tuple[TaxPreset, ...] | None = None) -> FeedSales:
     """Reduce every payment paid on or after ``since`` (see ``FeedSales``)."""
     presets = presets or tuple(TAX_PRESETS.values())
     p = payments.where((F.col("paid_at") >= ts_literal(since)) & F.col("seller_phone").isNotNull())
-    p = p.select(
-        "seller_phone", "provider", "product", "amount",
-        F.col("paid_at").cast("date").alias("paid_date"),
-        whole_amount("amount").alias("whole"), fold("product").alias("_product_key"),
-    ).withColumn("month", F.trunc("paid_date", "month"))
-    aggs = [
-        F.sum("whole").alias("amount"),
-        F.sum(F.when(F.col("paid_date") == F.last_day("paid_date"), F.col("whole"))).alias("today_amount"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("amount").alias("raw_amount"),
-    ]
-    for preset in presets:
-        aggs.append(F.sum(net_revenue(F.col("whole"), F.col("_product_key"), preset)).alias(f"net_{preset.name}"))
-    sums = p.groupBy("seller_phone", "provider", "product", "month").agg(*aggs)
+    p = p.select("seller_phone", "provider", "product", "amount", F.col("paid_at").cast("date").alias("paid_date"))
+    p = priced_payments(p, rates, presets).withColumn("month", F.trunc("paid_date", "month"))
+    aggs = _priced_sums(F.lit(True), presets, F.col("paid_date") == F.last_day("paid_date"))
+    aggs.append(F.sum("amount").alias("raw_amount"))
+    sums = p.groupBy("seller_phone", "month").agg(*aggs)
     return FeedSales(sums, tuple(pr.name for pr in presets))
 
 
-def monthly_seller_sums_from(sales: FeedSales, staff: DataFrame, rates: DataFrame, preset: str | TaxPreset,
+def monthly_seller_sums_from(sales: FeedSales, staff: DataFrame, preset: str | TaxPreset,
                              staff_filter=None) -> DataFrame:
-    """Priced monthly sums per roster row, insurer and product from
-    ``FeedSales``; equals ``seller_sums`` with ``EveryMonth``."""
+    """Priced monthly sums per roster row with the seller's phone, under one
+    tax preset."""
     sums = sales.sums.select(
-        "seller_phone", "provider", "product", "month", "amount", "today_amount", "lines",
-        F.col(sales.net_column(preset)).alias("net_revenue"),
+        "seller_phone", "month", "amount", "today_amount", "lines",
+        F.col(sales.column("net", preset)).alias("net_revenue"),
+        F.col(sales.column("bonus", preset)).alias("est_bonus"),
+        F.col(sales.column("conv", preset)).alias("converted_sales"),
     )
-    s = staff_sellers(staff)
-    if staff_filter is not None:
-        s = s.where(staff_filter)
-    joined = sums.join(s, sums["seller_phone"] == s["phone"], "inner").drop("phone")
-    return with_measures(attach_rates(joined, rates))
+    return _seller_rows(sums, staff, staff_filter)

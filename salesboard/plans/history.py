@@ -66,7 +66,7 @@ def month_range(payments: DataFrame, since: dt.date = SINCE) -> list[dt.date]:
 
 def history_sales(inputs: Inputs, since: dt.date = SINCE) -> FeedSales:
     """The feed reduced once per phone, insurer, product and month."""
-    return feed_sales(inputs.payments, since)
+    return feed_sales(inputs.payments, inputs.rates, since)
 
 
 def months_of(sales: FeedSales) -> list[dt.date]:
@@ -85,7 +85,7 @@ def monthly_seller_totals(inputs: Inputs, channel: str, preset: str, since: dt.d
     With ``sales`` (the reduced feed, built with the same ``since``) the
     payments history is not read again."""
     if sales is not None:
-        sums = monthly_seller_sums_from(sales, inputs.staff, inputs.rates, preset, staff_filter=channel_is(channel))
+        sums = monthly_seller_sums_from(sales, inputs.staff, preset, staff_filter=channel_is(channel))
     else:
         sums = seller_sums(inputs.payments, inputs.staff, inputs.rates, preset, EveryMonth(since),
                            staff_filter=channel_is(channel))

@@ -69,7 +69,7 @@ def report_month_sales(inputs: Inputs, cfg: ReportConfig) -> MonthSales:
     if cfg.tax_rules is not None:
         from salesboard.config import TAX_PRESETS
         presets = tuple({**TAX_PRESETS, cfg.tax_rules.name: cfg.tax_rules}.values())
-    return month_sales(inputs.payments, cfg.as_of, presets, cfg.prev_month)
+    return month_sales(inputs.payments, inputs.rates, cfg.as_of, presets, cfg.prev_month)
 
 
 def month_agent_totals(inputs: Inputs, cfg: ReportConfig, preset: str = "agent",
@@ -77,8 +77,7 @@ def month_agent_totals(inputs: Inputs, cfg: ReportConfig, preset: str = "agent",
     """One row per selling roster row of the channel with the month's sums
     of amount, converted sales, net revenue, today's amount and bonus."""
     sales = sales or report_month_sales(inputs, cfg)
-    sums = seller_sums_from(sales, inputs.staff, inputs.rates, cfg.preset(preset),
-                            staff_filter=channel_is(cfg.channel))
+    sums = seller_sums_from(sales, inputs.staff, cfg.preset(preset), staff_filter=channel_is(cfg.channel))
     return agent_totals(sums, lines_col=lines_col)
 
 
