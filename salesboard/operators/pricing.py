@@ -133,13 +133,10 @@ def rate_sums(rates: DataFrame) -> DataFrame:
     )
 
 
-def priced_payments(payments: DataFrame, rates: DataFrame, presets: tuple[TaxPreset, ...]) -> DataFrame:
-    """Each payment priced under every preset, rates attached through
-    ``rate_sums`` (a payment without a rate counts once, with NULL credit).
-
-    Adds ``whole`` (whole amount), ``rate_rows`` and per preset ``net_*``,
-    ``bonus_*`` and ``conv_*``: the net revenue, commission and KPI credit of
-    the payment summed over its rates rows."""
+def rated_payments(payments: DataFrame, rates: DataFrame, presets: tuple[TaxPreset, ...]) -> DataFrame:
+    """Each payment with its whole amount (``whole``), its rates through
+    ``rate_sums`` (``rate_rows`` is 1 and the rate sums NULL when no rates
+    row matches) and its net revenue under every preset (``net_*``)."""
     p = payments.withColumns({
         "whole": whole_amount("amount"),
         "_product_key": fold("product"),
@@ -149,26 +146,57 @@ def priced_payments(payments: DataFrame, rates: DataFrame, presets: tuple[TaxPre
     cond = (p["_provider_key"] == r["rate_provider_key"]) & (p["_product_key"] == r["rate_product_key"])
     joined = p.join(r, cond, "left").drop("rate_provider_key", "rate_product_key")
     joined = joined.withColumn("rate_rows", F.coalesce("rate_rows", F.lit(1)).cast("decimal(10,0)"))
-    cols = {}
-    for preset in presets:
-        net = net_revenue(F.col("whole"), F.col("_product_key"), preset)
-        cols[f"net_{preset.name}"] = net * F.col("rate_rows")
-        cols[f"bonus_{preset.name}"] = F.col("bonus_rate_sum") * net
-        cols[f"conv_{preset.name}"] = F.col("conversion_rate_sum") * net
-    return joined.withColumns(cols)
+    return joined.withColumns({
+        f"net_{preset.name}": net_revenue(F.col("whole"), F.col("_product_key"), preset) for preset in presets
+    })
+
+
+RATE_GROUP = ("rate_rows", "bonus_rate_sum", "conversion_rate_sum")
+
+
+def _line_sums(this, today, presets: tuple[TaxPreset, ...]) -> list:
+    """Sums over payments sharing a seller (and month) and the same rates."""
+    aggs = [
+        F.sum(F.when(this, F.col("whole"))).alias("_whole"),
+        F.sum(F.when(this & today, F.col("whole"))).alias("_today"),
+        F.count(F.when(this, 1)).alias("_payments"),
+    ]
+    aggs += [F.sum(F.when(this, F.col(f"net_{pr.name}"))).alias(f"_net_{pr.name}") for pr in presets]
+    return aggs
+
+
+def _priced_columns(presets: tuple[TaxPreset, ...]) -> list:
+    """Measures of a group of payments with the same rates: the rates rows
+    multiply amount, lines and net revenue, and the rate sums price the net
+    revenue (``sum(rate_i * net) = sum(rate_i) * net`` exactly)."""
+    k = F.col("rate_rows")
+    cols = [
+        (F.col("_whole") * k).alias("amount"),
+        (F.col("_today") * k).alias("today_amount"),
+        (F.col("_payments") * k).cast("bigint").alias("lines"),
+    ]
+    for pr in presets:
+        net = F.col(f"_net_{pr.name}")
+        cols += [
+            (net * k).alias(f"net_{pr.name}"),
+            (F.col("bonus_rate_sum") * net).alias(f"bonus_{pr.name}"),
+            (F.col("conversion_rate_sum") * net).alias(f"conv_{pr.name}"),
+        ]
+    return cols
 
 
 @dataclass(frozen=True)
 class MonthSales:
-    """The report month's payments reduced once, per seller phone, for every
-    report level.
+    """The report month's payments reduced once, per seller phone and rates,
+    for every report level.
 
     ``sums`` holds this month's whole amount, today's amount and priced lines
     (repeated rates rows multiply them, as in the reports) and, per tax
     preset, net revenue, commission and KPI credit; plus last month's raw
     amount, same-period amount and number of payments.  It comes from a
-    single scan of two months of the feed and has one row per seller phone,
-    so every report of the month reads a table the size of the sales force."""
+    single scan of two months of the feed and has one row per seller phone
+    and distinct rates, so every report of the month reads a table the size
+    of the sales force."""
 
     sums: DataFrame
     as_of: dt.date
@@ -203,9 +231,9 @@ def month_sales(payments: DataFrame, rates: DataFrame, as_of: dt.date,
     bounds = prior_bounds(as_of, mode)
     lo = bounds[0] if bounds else first
     p = payments.where(in_days(F.col("paid_at"), lo, last) & F.col("seller_phone").isNotNull())
-    p = priced_payments(p.select("seller_phone", "provider", "product", "paid_at", "amount"), rates, presets)
+    p = rated_payments(p.select("seller_phone", "provider", "product", "paid_at", "amount"), rates, presets)
     this = F.col("paid_at") >= ts_literal(first)
-    aggs = _priced_sums(this, presets, in_days(F.col("paid_at"), as_of, as_of))
+    aggs = _line_sums(this, in_days(F.col("paid_at"), as_of, as_of), presets)
     if bounds is not None:
         # Last month's figures count each payment once, whatever its rates.
         prev = ~this
@@ -221,7 +249,9 @@ def month_sales(payments: DataFrame, rates: DataFrame, as_of: dt.date,
             F.sum(F.lit(None).cast("decimal(20,2)")).alias("same_period_amount"),
             F.lit(0).cast("bigint").alias("prev_lines"),
         ]
-    sums = p.groupBy("seller_phone").agg(*aggs)
+    grouped = p.groupBy("seller_phone", *RATE_GROUP).agg(*aggs)
+    sums = grouped.select("seller_phone", *_priced_columns(presets),
+                          "prev_month_amount", "same_period_amount", "prev_lines")
     return MonthSales(sums, as_of, tuple(pr.name for pr in presets))
 
 
@@ -246,7 +276,7 @@ def seller_sums_from(sales: MonthSales, staff: DataFrame, preset: str | TaxPrese
 
 @dataclass(frozen=True)
 class FeedSales:
-    """The whole feed reduced once per seller phone and paid month: whole
+    """The whole feed reduced once per seller phone, paid month and rates: whole
     amount, amount paid on the month's last day and priced lines (multiplied
     by repeated rates rows), per preset net revenue, commission and KPI
     credit, and the raw amount counting each payment once.  Monthly jobs read
@@ -268,10 +298,11 @@ def feed_sales(payments: DataFrame, rates: DataFrame, since: dt.date,
     presets = presets or tuple(TAX_PRESETS.values())
     p = payments.where((F.col("paid_at") >= ts_literal(since)) & F.col("seller_phone").isNotNull())
     p = p.select("seller_phone", "provider", "product", "amount", F.col("paid_at").cast("date").alias("paid_date"))
-    p = priced_payments(p, rates, presets).withColumn("month", F.trunc("paid_date", "month"))
-    aggs = _priced_sums(F.lit(True), presets, F.col("paid_date") == F.last_day("paid_date"))
+    p = rated_payments(p, rates, presets).withColumn("month", F.trunc("paid_date", "month"))
+    aggs = _line_sums(F.lit(True), F.col("paid_date") == F.last_day("paid_date"), presets)
     aggs.append(F.sum("amount").alias("raw_amount"))
-    sums = p.groupBy("seller_phone", "month").agg(*aggs)
+    grouped = p.groupBy("seller_phone", "month", *RATE_GROUP).agg(*aggs)
+    sums = grouped.select("seller_phone", "month", *_priced_columns(presets), "raw_amount")
     return FeedSales(sums, tuple(pr.name for pr in presets))
 
 
