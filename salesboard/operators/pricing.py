@@ -1,17 +1,23 @@
 """Pricing sales: whole amounts, net revenue, commission and KPI credit.
 
-Two plans compute the same figures:
-
-* ``price_lines`` prices every attributed sale row by row.  Reports that
-  show single sales use it.
-* ``seller_sums`` first sums each seller phone's payments per insurer and
-  product (and period keys), then attributes and prices those sums.  Sums
-  distribute over the roster and rates joins exactly, because net revenue is
-  rounded per payment before summing and rates multiply it without rounding.
-  The hot seller phone collapses to a handful of rows in the map-side partial
-  aggregate, so neither the roster join nor the rates join ever sees the
-  payment-level skew, and the shuffle carries one row per phone and product
-  instead of one per payment.
+Three plans compute the same figures at different grains:
+
+* ``price_lines`` prices every attributed sale row by row, for the reports
+  that show single sales.
+* ``seller_sums`` sums each seller phone's payments per insurer, product and
+  period keys before attributing and pricing them, for views that group by
+  insurer or product.
+* ``month_sales`` and ``feed_sales`` price each payment in place (rates
+  attach through ``rate_sums``, a per-key summary of row counts and rate
+  sums) and reduce a month, or the whole feed per month, to one row per
+  seller phone and distinct rates, under every tax preset at once.  The
+  reports and monthly jobs read these reductions.
+
+All three agree exactly: net revenue is rounded per payment before any sum,
+and rates multiply it without rounding, so sums distribute over the roster
+and rates joins.  The seller phone carrying a large share of all payments
+collapses to a few rows in the map-side partial aggregate, so no join after
+the reduction sees the skew.
 """
 
 from __future__ import annotations
@@ -29,9 +35,6 @@ from salesboard.functions.text import fold
 from salesboard.operators.attribution import staff_sellers
 from salesboard.operators.periods import prior_bounds
 
-RATE_COLUMNS = ("bonus_rate", "conversion_rate")
-
-
 def rate_lookup(rates: DataFrame) -> DataFrame:
     """Rates keyed by folded insurer and product.  The lookup holds one row
     per insurer and product pair and stays far below the broadcast threshold,
@@ -119,7 +122,6 @@ def seller_sums(payments: DataFrame, staff: DataFrame, rates: DataFrame, preset:
     return with_measures(priced)
 
 
-
 def rate_sums(rates: DataFrame) -> DataFrame:
     """Per folded insurer and product: the number of rates rows and the sum
     of each rate.  Joining a payment to this summary gives exactly what
