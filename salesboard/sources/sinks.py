@@ -43,9 +43,14 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", labels: dict[st
     writer.save(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], spread: int | None = None) -> None:
-    """Write a table with one folder per value of ``partition_by``, replacing
-    only the partitions present in ``df``.
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], spread: int | None = None,
+                      replace_partitions: bool = False) -> None:
+    """Write a table with one folder per value of ``partition_by``.
+
+    A new table is written to a path that does not exist yet.  With
+    ``replace_partitions`` an existing table at ``path`` keeps its other
+    partitions and only the partitions present in ``df`` are rewritten,
+    which makes a rerun of the same partitions idempotent.
 
     By default rows are written by the tasks that hold them, with no
     shuffle: the feed is stored in load order, so each task holds few months
@@ -57,8 +62,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], spread:
     if spread:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
         df = df.repartition(*[F.col(c) for c in partition_by], salt)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
+    writer = df.write.partitionBy(*partition_by)
+    if replace_partitions:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("errorifexists")
+    writer.parquet(path)
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

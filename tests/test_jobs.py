@@ -31,7 +31,7 @@ def test_daily_run_rerun_replaces_its_day(spark, sf):
 
 
 def test_priced_history_written_by_month(spark, sf):
-    out = tempfile.mkdtemp(prefix="priced-")
+    out = os.path.join(tempfile.mkdtemp(prefix="priced-"), "table")
     df = jobs.priced_sales_history(spark, sf, output=out)
     months = [p for p in os.listdir(out) if p.startswith("month=")]
     assert len(months) == df.select(F.trunc("paid_date", "month")).distinct().count()
@@ -63,3 +63,15 @@ def test_latest_paid_date_probes_match_full_scan(spark, sf):
     full = payments.agg(F.max(F.col("paid_at").cast("date"))).first()[0]
     for today in (dt.date(2025, 6, 30), dt.date(2025, 7, 2), dt.date(2031, 1, 1), dt.date(2024, 3, 1)):
         assert jobs.latest_paid_date(payments, today) == full
+
+
+def test_command_line_runs_a_job(spark, sf, capsys):
+    from salesboard.__main__ import main
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "director")
+    assert main(["director_report", sf, "--as-of", "2025-05-31", "--output", out, "--format", "csv"]) == 0
+    assert spark.read.option("header", "true").csv(out).count() == jobs.director_report(
+        spark, sf, as_of=dt.date(2025, 5, 31)).count()
+    with pytest.raises(Exception):
+        main(["director_report", sf, "--output", out])
+    assert main(["--list"]) == 0
+    assert "daily_report_run" in capsys.readouterr().out
