@@ -84,3 +84,23 @@ def test_score_boundaries(spark, conv, hires, active, headcount, additive, cappe
 
 def test_cap_keeps_null(spark):
     assert one(spark, S.cap(F.col("x")), None, "x double") is None
+
+
+def test_format_amount_job_matches_python_formatting(spark, data_root):
+    import os
+    from decimal import ROUND_HALF_UP
+
+    from salesboard.plans import blocks, jobs
+    sf = os.path.join(data_root, "sf0.01")
+
+    def text(value):
+        if value is None:
+            return None
+        whole = int(value.quantize(Decimal(1), rounding=ROUND_HALF_UP))
+        return f"{whole:,}".replace(",", ".")
+
+    from tests.oracle import multiset
+    detail = jobs.detail_report(spark, sf).collect()
+    want = multiset((r.code, r.paid_date, r.product, text(r.amount), text(r.net_revenue),
+                     text(r.converted_sales), text(r.est_bonus)) for r in detail)
+    assert multiset(blocks.format_amount_job(spark, sf).collect()) == want
