@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,3 +39,13 @@ def units(batches: Iterator[pa.RecordBatch], unit: list[str], columns: list[str]
             rows.append(row)
     if len(rows) > 1:
         yield rows
+
+
+def smallest_reached(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``ids`` the smallest id that links between positions ``a`` and ``b`` reach."""
+    root, before = ids.copy(), None
+    while before is None or (root != before).any():
+        before = root.copy()
+        np.minimum.at(root, a, before[b])
+        np.minimum.at(root, b, before[a])
+    return root

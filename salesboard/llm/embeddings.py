@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesboard.llm.blocks import deal_blocks, units
+from salesboard.llm.blocks import deal_blocks, smallest_reached, units
 from salesboard.llm.components import components
 from salesboard.sources.sinks import materialize
 
@@ -95,11 +95,7 @@ def links_in_blocks(members: DataFrame, least: float) -> DataFrame:
                 shared = np.minimum(shared, np.where(equal, keys[a, :, i], np.iinfo(np.int64).max).min(axis=1))
         a, b = a[shared == key[0]], b[shared == key[0]]
         n = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-        root, before = ids.copy(), None
-        while before is None or (root != before).any():
-            before = root.copy()
-            np.minimum.at(root, a, before[b])
-            np.minimum.at(root, b, before[a])
+        root = smallest_reached(ids, a, b)
         kept = n > 0
         return pa.RecordBatch.from_arrays([pa.array(ids[kept]), pa.array(n[kept].astype(np.int64)), pa.array(root[kept])], ["id", "n", "root"])
 

@@ -10,11 +10,12 @@ function; its sketch is the ``SKETCH`` smallest hashes.  The steps:
 3. Each list has a pivot, its smallest id.  Every other member is compared
    with the pivot, so a large group of copies costs one comparison a member.
 4. Members that did not link with their pivot may still link with each other.
-   They are compared in blocks, sketch against sketch, and only pairs that
-   pass leave the block.
-5. A comparison first estimates the similarity from the union of two
-   sketches, more than four standard deviations below the threshold, and
-   then confirms it on the full sets.
+   They are compared in blocks, on their full sets, and a block returns one
+   link a member at most.
+
+A comparison with a pivot first estimates the similarity from the union of
+two sketches, against a bound more than four standard deviations below the
+threshold, and then confirms it on the full sets.
 
 Components of the confirmed links give the groups.
 """
@@ -29,14 +30,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesboard.llm.blocks import deal_blocks, units
+from salesboard.llm.blocks import deal_blocks, smallest_reached, units
 from salesboard.llm.components import components
 from salesboard.llm.words import mix, shingle_hashes
 from salesboard.sources.sinks import materialize
 
 SKETCH, LISTS, RUN = 128, 32, 3
 #: Members of a list that are compared with each other at a time.
-BLOCK = 64
+BLOCK = 128
+#: Shingles in one step of a block's matrix product.
+COLUMNS = 1 << 14
 SET = ["n_shingles", "set_a", "set_b"]
 
 
@@ -93,43 +96,40 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(side[1], "b").join(side[0], "a").where(alike("text_a", "text_b")).select("a", "b").distinct()
 
 
-def compare_blocks(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of members of one pivot whose sketches are similar and of which one has no link with the pivot.
-
-    ``members`` has pivot, id, linked and sketch.  A pivot's members are dealt
-    into blocks of about ``BLOCK``, and each pair of blocks is one small unit of work."""
-    least = least_estimate(percent)
-    open_pivots = members.where("not linked").select("pivot").distinct()
-    dealt = deal_blocks(members.join(open_pivots, "pivot", "left_semi"), ["pivot"], "id", BLOCK)
-
-    def similar(group: list[tuple]) -> Iterator[tuple[int, int]]:
-        """Similar pairs of one unit: counts of shared values come from one product of 0/1 matrices."""
-        ids, linked, own, sketches = zip(*group)
-        sketches = [s.values.to_numpy() for s in sketches]
-        linked, own, size = np.array(linked), np.array(own), np.array([len(s) for s in sketches])
-        values, at = np.unique(np.concatenate(sketches), return_inverse=True)
-        shared = np.bincount(at) > 1
-        columns = np.cumsum(shared) - 1
-        row = np.repeat(np.arange(len(ids)), size)
-        table = np.zeros((len(ids), int(shared.sum())), np.float32)
-        table[row[shared[at]], columns[at[shared[at]]]] = 1
-        common = table @ table.T
-        fits = common >= least * np.minimum(SKETCH, np.maximum(size[:, None], size[None, :]))
-        fits &= ~(linked[:, None] & linked[None, :])
+def links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between members of one pivot; ``members`` has pivot, id and text.
+
+    The full sets of a unit are intersected at once, as a product of 0/1
+    matrices over the shingles that several of them have.  What leaves a
+    unit is one link a member at most, to the smallest id of its component."""
+
+    def link(unit: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        ids, own, texts = zip(*unit)
+        ids, own, sets = np.array(ids), np.array(own), [shingle_hashes(text) for text in texts]
+        size = np.array([len(s) for s in sets])
+        values = np.concatenate(sets)
+        order = np.argsort(values, kind="stable")
+        new = np.append(True, values[order][1:] != values[order][:-1])
+        column, row = np.cumsum(new) - 1, np.repeat(np.arange(len(ids)), size)[order]
+        several = np.bincount(column)[column] > 1
+        column, row = column[several], row[several]
+        common = np.zeros((len(ids), len(ids)), np.float32)
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+            low, high = np.searchsorted(column, (start, start + COLUMNS))
+            table = np.zeros((len(ids), COLUMNS), np.float32)
+            table[row[low:high], column[low:high] - start] = 1
+            common += table @ table.T
+        close = np.triu(100 * common >= percent * (size[:, None] + size[None, :] - common), 1)
         if own.min() != own.max():
-            fits &= own[:, None] != own[None, :]
-        for i, j in zip(*np.nonzero(np.triu(fits, 1))):
-            union = np.union1d(sketches[i], sketches[j])[:SKETCH]
-            both = np.intersect1d(sketches[i], sketches[j], assume_unique=False)
-            if np.count_nonzero(both <= union[-1]) >= least * len(union):
-                yield min(ids[i], ids[j]), max(ids[i], ids[j])
+            close &= own[:, None] != own[None, :]
+        root = smallest_reached(ids, *np.nonzero(close))
+        return root[root < ids], ids[root < ids]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for unit in units(batches, ["pivot", "low", "high"], ["id", "linked", "own", "sketch"]):
-            found = [*similar(unit)]
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+        for unit in units(batches, ["pivot", "low", "high"], ["id", "own", "text"]):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, link(unit))], ["a", "b"])
 
-    return dealt.mapInArrow(compare, "a bigint, b bigint").distinct()
+    return deal_blocks(members, ["pivot"], "id", BLOCK).mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int) -> DataFrame:
@@ -158,10 +158,9 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int) ->
     near = near.where(estimate("sketch", "pivot_sketch") >= least_estimate(percent))
     links = materialize(spark, confirmed(near.select(F.col("pivot").alias("a"), F.col("id").alias("b")), texts, percent), "pivot_links")
 
-    flagged = members.join(links.select(F.col("a").alias("pivot"), F.col("b").alias("id"), F.lit(True).alias("linked")), ["pivot", "id"], "left")
-    flagged = flagged.withColumn("linked", F.coalesce("linked", F.lit(False))).join(about.drop("n_shingles"), "id")
-    others = materialize(spark, compare_blocks(flagged, percent), "similar_pairs")
-    links = links.unionByName(confirmed(others, texts, percent))
+    apart = members.join(links.select(F.col("a").alias("pivot"), F.col("b").alias("id")), ["pivot", "id"], "left_anti").select("pivot").distinct()
+    others = members.join(apart, "pivot", "left_semi").join(texts.withColumnRenamed("doc_id", "id"), "id")
+    links = links.unionByName(links_in_blocks(others, percent))
 
     groups = components(spark, links).withColumnRenamed("node", "id")
     of_set = sets.drop("sketch").join(groups, "id", "left").select(*SET, F.coalesce("component", "id").alias("component"))
