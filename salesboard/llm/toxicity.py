@@ -22,7 +22,9 @@ from salesboard.llm.words import MULTIPLIER, mix, word_hashes
 BITS = 20
 #: Labelled rows used for training at most (half of them toxic where there are enough).
 SAMPLE_ROWS = 12_000
-ALPHA, BETA, L1, L2, PASSES = 0.1, 1.0, 1.0, 1.0, 4
+ALPHA, BETA, L1, L2, PASSES = 1.0, 1.0, 10.0, 1.0, 6
+#: A feature needs so many training rows.
+LEAST_ROWS = 3
 #: Lower-cases A-Z and turns ASCII punctuation into spaces.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -38,6 +40,8 @@ def buckets(text: str | None) -> np.ndarray:
 def train(rows: list[tuple[np.ndarray, int]]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets with a weight other than 0, and the weights; the last bucket, ``2**BITS``, is the bias."""
     z, n = np.zeros(2**BITS + 1), np.zeros(2**BITS + 1)
+    seen = np.bincount(np.concatenate([at for at, _ in rows]), minlength=len(z)) if rows else z
+    rows = [(at[seen[at] >= LEAST_ROWS], label) for at, label in rows]
 
     def weights(at: np.ndarray) -> np.ndarray:
         l1 = np.where(at == 2**BITS, 0.0, L1)
