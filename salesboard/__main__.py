@@ -17,6 +17,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
+import os
 import sys
 
 from salesboard.plans import blocks, jobs
@@ -39,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job to run")
     parser.add_argument("source_dir", nargs="?", help="folder holding staff, payments and rates")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="reporting day (YYYY-MM-DD)")
+    parser.add_argument("--work", help="folder in which a stream job keeps its progress, to resume from")
     parser.add_argument("--output", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -56,12 +58,15 @@ def main(argv: list[str] | None = None) -> int:
 
     from salesboard.session import build_session, work_dir
     active = SparkSession.getActiveSession()
-    spark = active or build_session("local[*]")
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ  # set by spark-submit, whose settings stay as they are
+    spark = active or (SparkSession.builder.getOrCreate() if submitted else build_session("local[*]"))
     work_dir(spark)
     fn = known[args.job]
     kwargs = {}
     if args.as_of and "as_of" in inspect.signature(fn).parameters:
         kwargs["as_of"] = args.as_of
+    if args.work and "work" in inspect.signature(fn).parameters:
+        kwargs["work"] = args.work
     writes_itself = "output" in inspect.signature(fn).parameters
     if args.output and writes_itself:
         kwargs["output"] = args.output

@@ -296,9 +296,11 @@ class FeedSales:
 
 def feed_sales(payments: DataFrame, rates: DataFrame, since: dt.date,
                presets: tuple[TaxPreset, ...] | None = None) -> FeedSales:
-    """Reduce every payment paid on or after ``since`` (see ``FeedSales``)."""
+    """Reduce every payment paid on or after ``since`` (see ``FeedSales``).
+
+    Payments without a phone stay, so that their months count; the roster join drops them."""
     presets = presets or tuple(TAX_PRESETS.values())
-    p = payments.where((F.col("paid_at") >= ts_literal(since)) & F.col("seller_phone").isNotNull())
+    p = payments.where(F.col("paid_at") >= ts_literal(since))
     p = p.select("seller_phone", "provider", "product", "amount", F.col("paid_at").cast("date").alias("paid_date"))
     p = rated_payments(p, rates, presets).withColumn("month", F.trunc("paid_date", "month"))
     aggs = _line_sums(F.lit(True), F.col("paid_date") == F.last_day("paid_date"), presets)

@@ -49,7 +49,7 @@ def read_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conform_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw payments file conformed to the declared payments schema."""
-    return conform(spark.read.parquet(f"{source_dir}/payments.parquet"), PAYMENTS)
+    return conform(spark.read.option("mergeSchema", "true").parquet(f"{source_dir}/payments.parquet"), PAYMENTS)
 
 
 def write_report_job(spark: SparkSession, source_dir: str, as_of: dt.date | None = None,

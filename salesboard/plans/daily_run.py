@@ -16,7 +16,7 @@ from salesboard.config import ReportConfig
 from salesboard.operators.pricing import MonthSales
 from salesboard.plans import reports
 from salesboard.sources.schemas import DIRECTOR_LABELS, LABELS
-from salesboard.sources.sinks import write_report
+from salesboard.sources.sinks import labelled, write_report
 from salesboard.sources.tables import Inputs
 
 REPORTS = {
@@ -38,9 +38,10 @@ def run_daily_reports(spark: SparkSession, inputs: Inputs, cfg: ReportConfig, ou
     summaries = []
     for name, (build, labels) in REPORTS.items():
         path = f"{output}/{name}"
-        report = build(inputs, cfg, sales).withColumn("as_of", F.lit(cfg.as_of.isoformat()).cast("date"))
-        write_report(report, path, fmt, labels, partition_by=["as_of"], mode="overwrite")
-        written = spark.read.format(fmt).load(path).where(F.col("as_of") == F.lit(cfg.as_of.isoformat()).cast("date"))
+        # the day's own folder is replaced as a whole, also by a report without rows
+        day, report = f"{path}/as_of={cfg.as_of.isoformat()}", build(inputs, cfg, sales)
+        write_report(report, day, fmt, labels, mode="overwrite")
+        written = spark.read.schema(labelled(report, labels).schema).option("header", "true").format(fmt).load(day)
         summaries.append(written.agg(
             F.lit(name).alias("report"),
             F.count(F.lit(1)).alias("row_count"),

@@ -247,8 +247,8 @@ def monthly_manager_scorecards(inputs: Inputs, cfg: ReportConfig, months: list[d
                                sales: FeedSales | None = None) -> DataFrame:
     """The manager report as of the last day of every month in ``months``,
     with that month as hire window and the current roster."""
-    if not months:
-        months = [dt.date(2000, 1, 1)]
+    if not months:  # no payments: no rows, with the report's columns
+        return monthly_manager_scorecards(inputs, cfg, [SINCE], sales).where(F.lit(False))
     totals = monthly_seller_totals(inputs, cfg.channel, cfg.preset("manager"), sales=sales)
     rows = _monthly_manager_rows(inputs, cfg, totals, months, with_team=True)
     prior = monthly_prior_amounts(inputs, "manager", sales=sales)
@@ -328,7 +328,7 @@ def rates_coverage_history(inputs: Inputs, channel: str = "Core Agency", preset:
     out = sums.groupBy("month", fold("provider").alias("provider_key")).agg(
         F.sum("lines").alias("lines"),
         F.sum("net_revenue").cast("decimal(28,0)").alias("net_revenue"),
-        F.coalesce(F.sum(F.when(F.col("conversion_rate").isNull(), F.col("net_revenue"))),
+        F.coalesce(F.sum(F.when(F.col("bonus_rate").isNull(), F.col("net_revenue"))),
                    F.lit(0)).cast("decimal(28,0)").alias("unrated_net_revenue"),
     )
     share = F.try_divide(F.col("unrated_net_revenue").cast("double"),

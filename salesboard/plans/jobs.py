@@ -95,12 +95,12 @@ def agent_month_totals(spark: SparkSession, source_dir: str, as_of: dt.date | No
 
 def conform_staff_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The roster read with its declared schema."""
-    return conform_staff(spark.read.parquet(f"{source_dir}/staff.parquet"))
+    return conform_staff(read_table(spark, source_dir, "staff"))
 
 
 def conform_payments_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The payments feed read with its declared schema, plus the payment day."""
-    return conform_payments(spark.read.parquet(f"{source_dir}/payments.parquet"))
+    return conform_payments(read_table(spark, source_dir, "payments"))
 
 
 def conform_rates_table(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -57,13 +57,16 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
         raw = read_jdbc_table(spark, location, options.pop("dbtable", name), options)
     elif fmt in ("csv", "json"):
         reader = spark.read.options(**options)
-        if not labels:
+        if fmt == "json" and labels:
+            reader = reader.schema(", ".join(f"`{labels.get(c, c)}` string" for c in schema.names))
+        elif not labels:
             reader = reader.schema(_text_schema(schema))
         if fmt == "csv":
             reader = reader.option("header", options.get("header", "true"))
         raw = reader.format(fmt).load(os.path.join(location, f"{name}.{fmt}"))
     else:
-        raw = spark.read.options(**options).format(fmt).load(os.path.join(location, f"{name}.{fmt}"))
+        # columns of every file, not of one: a file that lacks a column gives NULLs for its own rows only
+        raw = spark.read.option("mergeSchema", "true").options(**options).format(fmt).load(os.path.join(location, f"{name}.{fmt}"))
     return conform(raw, schema, labels)
 
 

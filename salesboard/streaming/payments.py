@@ -48,11 +48,12 @@ class StreamPaths:
 def payments_stream(spark: SparkSession, location: str, file_glob: str = "payments*.parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The payments files under ``location`` as a stream, with the declared
-    schema.  New files matching ``file_glob`` are picked up as they land."""
-    reader = spark.readStream.schema(PAYMENTS).option("pathGlobFilter", file_glob)
+    schema.  New files that match ``file_glob``, and new files in folders
+    that match it, are picked up as they land."""
+    reader = spark.readStream.schema(PAYMENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(location)
+    return reader.parquet(f"{location}/{file_glob}")
 
 
 def _run(writer, available_now: bool = True):
