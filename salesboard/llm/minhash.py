@@ -150,7 +150,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int) ->
     pivots = lists.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last").drop("last")
     members = materialize(spark, lists.join(pivots, "key").where("id > pivot").select("pivot", "id").distinct(), "list_members")
 
-    involved = members.select("id").union(members.select("pivot")).distinct().withColumnRenamed("id", "doc_id")
+    # written first: only then does Spark know how few ids they are, and need not shuffle every text to find theirs
+    involved = materialize(spark, members.select("id").union(members.select("pivot")).distinct().withColumnRenamed("id", "doc_id"), "compared_ids")
     texts = materialize(spark, docs.join(involved, "doc_id", "left_semi"), "compared_texts")
     about = sets.select("id", "n_shingles", "sketch")
     pivot = about.toDF("pivot", "pivot_shingles", "pivot_sketch")
