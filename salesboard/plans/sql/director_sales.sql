@@ -42,48 +42,6 @@ sales AS (
     FROM totals
     WHERE director IS NOT NULL AND director <> '0'
     GROUP BY 1
-),
-managers AS (
-    SELECT DISTINCT code, name, title, CAST(started_at AS DATE) AS start_date, director
-    FROM staff WHERE upper(title) LIKE '%BDM%'
-),
-manager_counts AS (
-    SELECT m.code, m.name, m.title, m.start_date, m.director,
-           count(DISTINCT CASE WHEN replace(strip_accents(lower(s.status)), 'đ', 'd') IN ('a', 'p')
-                                AND replace(strip_accents(lower(s.title)), 'đ', 'd') IN ('dsa', 'agency')
-                               THEN s.code END) AS headcount,
-           count(DISTINCT CASE WHEN replace(strip_accents(lower(s.status)), 'đ', 'd') IN ('a', 'p')
-                                AND replace(strip_accents(lower(s.title)), 'đ', 'd') IN ('dsa', 'agency')
-                                AND CAST(s.started_at AS DATE) >= params.m0
-                                AND CAST(s.started_at AS DATE) < params.m0 + INTERVAL 1 MONTH
-                               THEN s.code END) AS new_hires,
-           count(DISTINCT CASE WHEN d.title IS NOT NULL AND upper(d.title) NOT LIKE '%BDM%' THEN d.code END)
-               AS active_agents
-    FROM managers m
-    CROSS JOIN params
-    JOIN staff s ON s.manager = m.name
-    LEFT JOIN totals d
-      ON replace(strip_accents(lower(d.manager)), 'đ', 'd') = replace(strip_accents(lower(m.name)), 'đ', 'd')
-    GROUP BY 1, 2, 3, 4, 5
-),
-counts AS (
-    SELECT replace(strip_accents(lower(director)), 'đ', 'd') AS director_key,
-           sum(new_hires) AS new_hires, sum(headcount) AS headcount, sum(active_agents) AS active_agents
-    FROM manager_counts
-    GROUP BY 1
-),
-prior AS (
-    SELECT replace(strip_accents(lower(s.director)), 'đ', 'd') AS key,
-           sum(p.amount) AS prev_month_amount,
-           sum(CASE WHEN CAST(p.paid_at AS DATE) <= params.as_of - INTERVAL 1 MONTH THEN p.amount END)
-               AS same_period_amount
-    FROM payments p
-    JOIN staff s ON s.phone = p.seller_phone
-    CROSS JOIN params
-    WHERE CAST(p.paid_at AS DATE) >= params.m0 - INTERVAL 1 MONTH
-      AND CAST(p.paid_at AS DATE) < params.m0
-      AND s.director IS NOT NULL
-    GROUP BY 1
 )
 SELECT director_key, director, CAST(amount AS DECIMAL(38,0)) AS amount,
        CAST(converted_sales AS DECIMAL(38,6)) AS converted_sales, CAST(net_revenue AS DECIMAL(38,0)) AS net_revenue,
