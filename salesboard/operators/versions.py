@@ -25,7 +25,7 @@ def latest_versions(rows: DataFrame, key: str = "payment_id", order: str = "load
     cols = [c for c in rows.columns]
     aggs = [F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_latest")]
     if versions:
-        aggs.append(F.count_distinct(order).alias(versions))
+        aggs.append(F.size(F.collect_set(order)).cast("bigint").alias(versions))
     out = rows.groupBy(key).agg(*aggs)
     picked = [F.col(f"_latest.{c}").alias(c) for c in cols]
     return out.select(*picked, *([versions] if versions else []))

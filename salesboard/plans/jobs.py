@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from salesboard.config import ReportConfig
 from salesboard.operators import explore
 from salesboard.operators.hierarchy import active_agents, headcount_by_manager, prior_period_amounts
-from salesboard.plans import diagnostics, history, reports, views
+from salesboard.plans import corrections, diagnostics, history, reports, views
 from salesboard.sources.tables import Inputs, conform_payments, conform_rates, conform_staff, load_inputs, read_table
 
 
@@ -372,9 +372,10 @@ def report_filter(spark: SparkSession, source_dir: str, as_of: dt.date | None =
 def report_sort(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, by=EXAMPLE_ORDER,
                 output: str | None = None, **params) -> DataFrame:
     """The agent report in the requested order, written as ordered files."""
-    from salesboard.sources.sinks import run_folder, write_report
+    from salesboard.sources.sinks import materialize, run_folder, write_report
     inputs, cfg = _setup(spark, source_dir, as_of, params)
-    ordered = explore.sort_report(reports.agent_report(inputs, cfg), list(by))
+    report = materialize(spark, reports.agent_report(inputs, cfg), "agent_report")
+    ordered = explore.sort_report(report, list(by))
     write_report(ordered, output or run_folder(spark, "report_sort"), "parquet")
     return ordered
 
@@ -507,3 +508,20 @@ def rates_coverage_history(spark: SparkSession, source_dir: str, channel: str =
                            preset: str = "agent") -> DataFrame:
     """Monthly share of net revenue per insurer that had no commission rate."""
     return history.rates_coverage_history(load_inputs(spark, source_dir), channel, preset)
+
+
+def team_month_over_month(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, **params) -> DataFrame:
+    """Each team's converted sales against last month."""
+    from salesboard.plans.team_trends import team_month_over_month as trend
+    inputs, cfg = _setup(spark, source_dir, as_of, params)
+    return trend(inputs, cfg)
+
+
+def reversals_by_agent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reversed payments per agent and month."""
+    return corrections.reversals_by_agent(load_inputs(spark, source_dir))
+
+
+def report_overstatement_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, why reported sales exceed real sales."""
+    return corrections.report_overstatement_bridge(load_inputs(spark, source_dir))

@@ -43,7 +43,7 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet", labels: dict[st
     writer.save(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], spread: int | None = None,
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
                       replace_partitions: bool = False) -> None:
     """Write a table with one folder per value of ``partition_by``.
 
@@ -52,17 +52,10 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], spread:
     partitions and only the partitions present in ``df`` are rewritten,
     which makes a rerun of the same partitions idempotent.
 
-    By default rows are written by the tasks that hold them, with no
-    shuffle: the feed is stored in load order, so each task holds few months
-    and writes few files.  With ``spread`` the rows are first hash-partitioned
-    on the partition columns plus a deterministic row hash modulo ``spread``
-    (at most ``spread`` writers per partition value, still splitting the
-    busiest month); the hash is deterministic, so a retried task writes
-    exactly the rows of the failed one."""
-    if spread:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-        df = df.repartition(*[F.col(c) for c in partition_by], salt)
-    writer = df.write.partitionBy(*partition_by)
+    Rows are first brought together by partition value, in pieces of the
+    session's advisory partition size: a quiet month is one file, and a busy
+    one is written by several tasks."""
+    writer = df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by)
     if replace_partitions:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

@@ -78,8 +78,10 @@ JOBS = {
     "report_date": blocks.report_date_job,
     "report_filter": jobs.report_filter,
     "report_grand_total": jobs.report_grand_total,
+    "report_overstatement_bridge": jobs.report_overstatement_bridge,
     "report_sort": jobs.report_sort,
     "report_subtotals": jobs.report_subtotals,
+    "reversals_by_agent": jobs.reversals_by_agent,
     "roster_key_conflicts": jobs.roster_key_conflicts,
     "sales_score": blocks.sales_score_job,
     "same_period": blocks.same_period_job,
