@@ -10,9 +10,8 @@ a batch replayed after a failure is written once:
 * row alerts go to Spark's file sink, whose commit log makes appends
   exactly-once.
 
-Late rows are never dropped: running totals are kept in the state store
-without a watermark, keyed by paid month and seller (bounded by the number of
-sellers times months, not by the number of payments).
+Late rows are never dropped: every batch adds its own totals to the log, and
+a read sums them, so there is no state to keep between batches.
 """
 
 from __future__ import annotations
@@ -67,63 +66,57 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def attributed_stream(stream: DataFrame, staff: DataFrame) -> DataFrame:
-    """Payments of the stream attributed to every roster row with the
-    seller's phone (stream-static inner join)."""
-    s = staff_sellers(staff)
-    return stream.join(s, stream["seller_phone"] == s["phone"], "inner")
+def agent_month_totals(payments: DataFrame, staff: DataFrame) -> DataFrame:
+    """Lines and whole amount of ``payments`` per (paid month, code, manager,
+    director) of the seller's roster row.
 
-
-def agent_month_totals_stream(stream: DataFrame, staff: DataFrame) -> DataFrame:
-    """Running lines and whole amount per (paid month, code, manager,
-    director) of the seller's roster row."""
-    att = attributed_stream(stream.where(F.col("paid_at").isNotNull()), staff)
-    return att.groupBy(
-        F.trunc(F.col("paid_at").cast("date"), "month").alias("month"), "code", "manager", "director"
-    ).agg(F.count(F.lit(1)).alias("lines"), F.sum(whole_amount("amount")).alias("amount"))
+    Payments are summed per phone before they meet the roster, so a phone
+    with many payments is one row a month in the join."""
+    month = F.trunc(F.col("paid_at").cast("date"), "month").alias("month")
+    per_phone = payments.where("paid_at is not null").groupBy(F.col("seller_phone").alias("phone"), month).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(whole_amount("amount")).alias("amount"))
+    sold = per_phone.join(staff_sellers(staff), "phone")
+    return sold.groupBy("month", "code", "manager", "director").agg(F.sum("lines").alias("lines"), F.sum("amount").alias("amount"))
 
 
 def run_agent_month_totals(spark: SparkSession, stream: DataFrame, staff: DataFrame, paths: StreamPaths,
                            available_now: bool = True):
-    """Keep per-agent month totals current in a keyed table."""
+    """Add each batch's totals to a log; a replayed batch replaces its own."""
     log = KeyedLog(spark, paths.output)
-    totals = agent_month_totals_stream(stream, staff)
-    writer = (totals.writeStream.outputMode("update")
-              .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, batch_id: log.append(df, batch_id)))
+    writer = (stream.writeStream.option("checkpointLocation", paths.checkpoint)
+              .foreachBatch(lambda df, batch_id: log.append(agent_month_totals(df, staff), batch_id)))
     return _run(writer, available_now)
 
 
 def read_agent_month_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The current totals: the last update of every key."""
-    out = KeyedLog(spark, paths.output).latest_by_key(["month", "code", "manager", "director"])
-    return out.select("month", "code", "manager", "director", "lines",
-                      F.col("amount").cast("decimal(28,0)").alias("amount"))
+    """The current totals: the sum over all batches."""
+    return KeyedLog(spark, paths.output).rows().groupBy("month", "code", "manager", "director").agg(
+        F.sum("lines").alias("lines"), F.sum("amount").cast("decimal(28,0)").alias("amount"))
 
 
-def daily_seller_channel_stream(stream: DataFrame, staff: DataFrame) -> DataFrame:
-    """Running lines and raw amount per (paid day, folded staff channel,
-    seller code); distinct sellers are counted when the board is read."""
-    att = attributed_stream(stream.where(F.col("paid_at").isNotNull()), staff)
-    return att.groupBy(
-        F.col("paid_at").cast("date").alias("paid_date"), fold("channel").alias("channel_key"), "code"
-    ).agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount"))
+def daily_seller_totals(payments: DataFrame, staff: DataFrame) -> DataFrame:
+    """Lines and raw amount of ``payments`` per (paid day, folded staff channel,
+    seller code), summed per phone first; distinct sellers are counted when the board is read."""
+    day = F.col("paid_at").cast("date").alias("paid_date")
+    per_phone = payments.where("paid_at is not null").groupBy(F.col("seller_phone").alias("phone"), day).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount"))
+    sold = per_phone.join(staff_sellers(staff), "phone")
+    return sold.groupBy("paid_date", fold("channel").alias("channel_key"), "code").agg(
+        F.sum("lines").alias("lines"), F.sum("amount").alias("amount"))
 
 
 def run_daily_channel_totals(spark: SparkSession, stream: DataFrame, staff: DataFrame, paths: StreamPaths,
                              available_now: bool = True):
+    """Add each batch's daily totals to a log; a replayed batch replaces its own."""
     log = KeyedLog(spark, paths.output)
-    totals = daily_seller_channel_stream(stream, staff)
-    writer = (totals.writeStream.outputMode("update")
-              .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, batch_id: log.append(df, batch_id)))
+    writer = (stream.writeStream.option("checkpointLocation", paths.checkpoint)
+              .foreachBatch(lambda df, batch_id: log.append(daily_seller_totals(df, staff), batch_id)))
     return _run(writer, available_now)
 
 
 def read_daily_channel_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The daily board per staff channel from the current per-seller rows."""
-    rows = KeyedLog(spark, paths.output).latest_by_key(["paid_date", "channel_key", "code"])
-    return rows.groupBy("paid_date", "channel_key").agg(
+    """The daily board per staff channel over all batches."""
+    return KeyedLog(spark, paths.output).rows().groupBy("paid_date", "channel_key").agg(
         F.sum("lines").alias("lines"), F.count_distinct("code").alias("sellers"),
         F.sum("amount").cast("decimal(30,2)").alias("amount"),
     )

@@ -41,8 +41,8 @@ def batch_answer(spark, kind, payments, staff):
     if kind == "alerts":
         return sp.unattributed_alerts_stream(payments, staff)
     if kind == "totals":
-        return sp.agent_month_totals_stream(payments, staff).withColumn("amount", F.col("amount").cast("decimal(28,0)"))
-    rows = sp.daily_seller_channel_stream(payments, staff)
+        return sp.agent_month_totals(payments, staff).withColumn("amount", F.col("amount").cast("decimal(28,0)"))
+    rows = sp.daily_seller_totals(payments, staff)
     return rows.groupBy("paid_date", "channel_key").agg(
         F.sum("lines").alias("lines"), F.count_distinct("code").alias("sellers"),
         F.sum("amount").cast("decimal(30,2)").alias("amount"))
