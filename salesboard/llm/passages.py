@@ -20,12 +20,13 @@ have equal anchors.
 
 from __future__ import annotations
 
-from collections import defaultdict
+import hashlib
+import zlib
 from collections.abc import Iterable, Iterator
 
-import hashlib
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +36,13 @@ from salesboard.sources.sinks import materialize
 
 LENGTH, GRAM = 50, 16
 BEFORE = LENGTH - GRAM
-KEY_BYTES = 5 + LENGTH + BEFORE
+KEY_BYTES = 5 + LENGTH + BEFORE + 2
 #: Bytes of text whose anchors or suffixes form one run, and that one range of hashes stands for.
-RUN_BYTES, RANGE_BYTES = 16 << 20, 12 << 20
+RUN_BYTES, RANGE_BYTES = 8 << 20, 12 << 20
+#: Settled spans in one row.
+SPANS = 50_000
 LOW = np.uint64((1 << 40) - 1)
+SPAN = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -127,88 +131,137 @@ def repeated_anchors(docs: DataFrame, ranges: int) -> DataFrame:
     return found.groupBy("doc_id").agg(F.collect_list("grams").alias("grams"))
 
 
-def suffix_spans(spark: SparkSession, texts: DataFrame, ranges: int) -> DataFrame:
-    """doc_id, start and end of bytes to remove from ``texts`` (doc_id, text, grams); spans may overlap."""
-    schema = "part int, shared binary, rest binary, ids binary, places binary, doc_id bigint, start int, end int"
-    names = [c.split()[0] for c in schema.split(", ")]
-    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.int32(), pa.int32()]
-    as_batch = lambda rows: pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
+def squeeze(values: np.ndarray) -> bytes:
+    """``values`` compressed, with the bytes of equal weight side by side; suffixes are the bulk of what is exchanged."""
+    return zstandard.compress(np.ascontiguousarray(values.reshape(-1, 1).view(np.uint8).T), 3)
+
+
+def expand(packed: bytes, kind: type) -> np.ndarray:
+    """The values that ``squeeze`` packed, in one dimension."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def around_anchors(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys (a row of bytes each), doc_ids and places of the wanted anchors in ``rows`` (bytes, doc_id, grams), sorted by key.
+
+    A place is a position in a text, with half the text's CRC-32 in the upper
+    32 bits: it tells apart texts that share a doc_id.
+
+    A key has the anchor's hash, the bytes from the anchor on, those before
+    it from right to left, and the numbers of both that the text really has."""
+    texts, docs, grams = zip(*rows)
+    found = [anchors(data) for data in texts]
+    row = np.repeat(np.arange(len(rows)), [len(at) for at, _ in found])
+    at, gram = (np.concatenate(x) for x in zip(*found))
+    tag = np.arange(len(rows), dtype=np.uint64) << np.uint64(40)
+    wanted = [np.frombuffer(b"".join(g), np.uint64) for g in grams]
+    mine = np.isin(tag[row] | gram & LOW, np.repeat(tag, [*map(len, wanted)]) | np.concatenate(wanted))
+    row, at, gram = row[mine], at[mine], gram[mine]
+
+    size = np.array([*map(len, texts)])
+    start = np.cumsum(size + LENGTH) - size - LENGTH
+    padded = np.frombuffer(bytes(BEFORE) + b"".join(data + bytes(LENGTH) for data in texts), np.uint8)
+    near = np.lib.stride_tricks.sliding_window_view(padded, BEFORE + LENGTH)[start[row] + at]
+    counts = np.stack([np.minimum(at, BEFORE), np.minimum(size[row] - at, LENGTH)], axis=1).astype(np.uint8)
+    keys = np.concatenate([gram.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5], near[:, BEFORE:], near[:, :BEFORE][:, ::-1], counts], axis=1)
+    order = np.argsort(keys.view(f"S{KEY_BYTES}").ravel(), kind="stable")
+    text = np.array([zlib.crc32(data) >> 1 for data in texts]) << 32
+    return keys[order], np.array(docs, np.int64)[row[order]], (text[row] + at)[order]
+
+
+def first_holders(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted keys, where each distinct one starts and the smallest doc_id that has it."""
+    starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+    return starts, np.minimum.reduceat(docs, starts)
+
+
+def suffix_spans(texts: DataFrame, ranges: int) -> DataFrame:
+    """doc_id, start and end (places) of bytes to remove from ``texts`` (doc_id, text, grams); spans may overlap."""
+    names = ["part", "shared", "rest", "ids", "places"]
+
+    def pack(part: int, *columns: np.ndarray | None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *(pa.array([x if x is None else squeeze(x)], pa.binary()) for x in columns)], names)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_runs(batches, ["doc_id", "grams"]):
-            suffixes = defaultdict(list)
-            for data, doc, grams in rows:
-                at, found = anchors(data)
-                wanted = np.isin(found & LOW, np.frombuffer(b"".join(grams), np.uint64))
-                for a, gram in zip(at[wanted].tolist(), found[wanted].tolist()):
-                    after, before = data[a : a + LENGTH], data[max(0, a - BEFORE) : a][::-1]
-                    key = (gram >> 24).to_bytes(5, "big") + after.ljust(LENGTH, b"\0") + before.ljust(BEFORE, b"\0")
-                    suffixes[key, len(before), len(after)].append((doc, a))
-            parts, settled = defaultdict(list), []
-            for (key, before, after), places in suffixes.items():
-                first = min(places)[0]
-                for doc, a in places:
-                    if doc > first and before + after >= LENGTH:
-                        settled.append((None, None, None, None, None, doc, a - before, a + after))
-                    elif doc == first:
-                        parts[int.from_bytes(key[:5], "big") * ranges >> 40].append((key, doc, a, before, after))
-            for i in range(0, len(settled), 50_000):
-                yield as_batch(settled[i : i + 50_000])
-            for part, found in parts.items():
-                found.sort()
-                places = np.array([f[2:] for f in found], np.int32)
-                yield as_batch([(part, *front_code([f[0] for f in found]), np.array([f[1] for f in found], np.int64).tobytes(), places.tobytes(), None, None, None)])
+        for rows in filter(None, text_runs(batches, ["doc_id", "grams"])):
+            keys, docs, at = around_anchors(rows)
+            if not len(keys):
+                continue
+            starts, first = first_holders(keys, docs)
+            first = np.repeat(first, np.diff(np.append(starts, len(keys))))
+            before, after = keys[:, -2].astype(np.int64), keys[:, -1].astype(np.int64)
+            known = (docs > first) & (before + after >= LENGTH)
+            spans = np.stack([at - before, at + after], axis=1)[known]
+            for i in range(0, len(spans), SPANS):  # settled here; the merge only passes them on
+                yield pack(int(docs[known][i] % ranges), None, None, docs[known][i : i + SPANS], spans[i : i + SPANS])
+
+            keys, docs, at = (x[docs == first] for x in (keys, docs, at))
+            top = np.concatenate([np.zeros((len(keys), 3), np.uint8), keys[:, :5]], axis=1).view(">u8").ravel().astype(np.uint64)
+            ends = np.searchsorted(top * np.uint64(ranges) >> np.uint64(40), np.arange(ranges + 1))
+            for part in np.flatnonzero(np.diff(ends)):
+                mine = slice(ends[part], ends[part + 1])
+                yield pack(part, *front_code(keys[mine]), docs[mine], at[mine])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = [row for b in batches for row in zip(*(b[c].to_pylist() for c in ("shared", "rest", "ids", "places")))]
-        rows = [zip(np.frombuffer(ids, np.int64).tolist(), np.frombuffer(places, np.int32).reshape(-1, 3).tolist()) for _, _, ids, places in runs]
-        group, spans = [], []
-        for key, run, shared in merge_runs([(s, r) for s, r, _, _ in runs], KEY_BYTES):
-            if shared < 5 + GRAM and group:
-                spans += settle(group)
-                group = []
-                if len(spans) > 50_000:
-                    yield as_spans(spans)
-                    spans = []
-            group.append((key, *next(rows[run])))
-        yield as_spans(spans + settle(group))
-
-    made = materialize(spark, texts.mapInArrow(sort, schema), "suffix_runs")
-    runs = made.where("part is not null").select("part", "shared", "rest", "ids", "places").repartitionById(ranges, "part")
-    merged = runs.drop("part").mapInArrow(merge, "doc_id bigint, start int, end int")
-    return merged.unionByName(made.where("doc_id is not null").select("doc_id", "start", "end"))
-
-
-def as_spans(spans: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.int32(), pa.int32())
-    return pa.RecordBatch.from_arrays([pa.array([s[i] for s in spans], k) for i, k in enumerate(kinds)], ["doc_id", "start", "end"])
-
-
-def settle(group: list[tuple[bytes, int, list[int]]]) -> list[tuple[int, int, int]]:
-    """Spans of the strings around one anchor that a smaller doc_id also has.
-
-    ``group`` has (key, doc_id, [position, bytes before, bytes after]) of suffixes that start with the same gram."""
-    if len(group) < 2 or min(g[1] for g in group) == max(g[1] for g in group):
-        return []
-    smallest: dict[tuple, int] = {}  # of documents with all the same bytes around the anchor
-    for key, doc, (_, before, after) in group:
-        smallest[key, before, after] = min(doc, smallest.get((key, before, after), doc))
-    first: dict[tuple[int, bytes], int] = {}
-    strings = {}
-    if len(smallest) > 1:
-        for (key, before, after), doc in smallest.items():
-            after_bytes, before_bytes = key[5 : 5 + LENGTH], key[5 + LENGTH :]
-            own = strings[key, before, after] = [(o, after_bytes[: LENGTH - o] + before_bytes[:o]) for o in range(max(0, LENGTH - after), before + 1)]
-            for string in own:
-                first[string] = min(doc, first.get(string, doc))
-    spans = []
-    for key, doc, (at, before, after) in group:
-        if doc > smallest[key, before, after]:
-            if before + after >= LENGTH:
-                spans.append((doc, at - before, at + after))
-        elif repeated := [string[0] for string in strings.get((key, before, after), ()) if first[string] < doc]:
-            spans.append((doc, at - repeated[-1], at - repeated[0] + LENGTH))
-    return spans
+        runs = []
+        for shared, rest, ids, places in (row for b in batches for row in zip(*(b[c].to_pylist() for c in names[1:]))):
+            ids, places = expand(ids, np.int64), expand(places, np.int64)
+            if shared is None:
+                yield as_spans(ids, *places.reshape(-1, 2).T)
+            else:
+                runs.append((expand(shared, np.uint8).tobytes(), expand(rest, np.uint8).tobytes(), ids, places))
+        if runs:
+            keys, source, shared = zip(*merge_runs([(s, r) for s, r, _, _ in runs], KEY_BYTES))
+            order = np.empty(len(keys), np.int64)
+            order[np.argsort(source, kind="stable")] = np.arange(len(keys))
+            docs, at = (np.concatenate([r[i] for r in runs])[order] for i in (2, 3))
+            yield settle(np.frombuffer(b"".join(keys), np.uint8).reshape(-1, KEY_BYTES), np.array(shared), docs, at)
+
+    runs = texts.mapInArrow(sort, "part int, shared binary, rest binary, ids binary, places binary").repartitionById(ranges, "part")
+    return runs.mapInArrow(merge, "doc_id bigint, start bigint, end bigint")
+
+
+def as_spans(docs: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (docs, start, end)], schema=SPAN)
+
+
+def settle(keys: np.ndarray, shared: np.ndarray, docs: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    """Spans of the strings that a smaller doc_id has around the same anchor.
+
+    ``keys`` are sorted; ``shared`` is the length of each one's common prefix
+    with the key before it.  All strings of ``LENGTH`` bytes that start the
+    same number of bytes before an anchor are compared at once, by 64-bit hashes."""
+    starts, first = first_holders(keys, docs)
+    of = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys))))
+    before, after = keys[:, -2].astype(np.int64), keys[:, -1].astype(np.int64)
+
+    anchor = np.cumsum(shared[starts] < 5 + GRAM) - 1
+    alone = np.bincount(anchor)[anchor] == 1
+    some = np.flatnonzero(~alone)
+    one, holder, key = starts[some], first[some], keys[starts[some]].astype(np.uint64)
+    hashes = [mix(anchor[some].astype(np.uint64) + MULTIPLIER)]
+    for k in range(5 + GRAM, 5 + LENGTH):
+        hashes.append(mix(hashes[-1] * MULTIPLIER + key[:, k]))
+    left = np.zeros(len(some), np.uint64)
+    low, high = np.full(len(starts), LENGTH), np.full(len(starts), -1)
+    for back in range(BEFORE + 1):
+        if back:
+            left = mix(left * MULTIPLIER + key[:, 4 + LENGTH + back] + np.uint64(1))
+        there = np.flatnonzero((before[one] >= back) & (after[one] >= LENGTH - back))
+        if len(there):
+            string = (hashes[BEFORE - back] ^ left)[there]
+            order = np.argsort(string)
+            string, there = string[order], there[order]
+            new = np.flatnonzero(np.append(True, string[1:] != string[:-1]))
+            least = np.repeat(np.minimum.reduceat(holder[there], new), np.diff(np.append(new, len(there))))
+            later = some[there[holder[there] > least]]
+            low[later], high[later] = np.minimum(low[later], back), back
+
+    copy = docs > first[of]
+    gone = np.where(copy, before + after >= LENGTH, high[of] >= 0)
+    start, end = np.where(copy, at - before, at - high[of]), np.where(copy, at + after, at - low[of] + LENGTH)
+    return as_spans(docs[gone], start[gone], end[gone])
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -222,19 +275,24 @@ def cut_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", text.alias("text"))
     about = materialize(spark, docs.select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), F.sha2("text", 256).alias("sha256")), "text_digests")
     ranges = max(1, (about.agg(F.sum("n_bytes")).first()[0] or 0) // RANGE_BYTES)
-    copies = about.where(f"doc_id is not null and n_bytes >= {LENGTH}").groupBy("sha256").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    copied = materialize(spark, about.join(copies, "sha256").where("doc_id > first").select("doc_id", "sha256").distinct(), "copied_texts")
+    long = about.where(f"doc_id is not null and n_bytes >= {LENGTH}")
+    first = long.groupBy("sha256").agg(F.min("doc_id").alias("first"))
+    long = materialize(spark, long.join(first, "sha256").select("doc_id", "sha256", (F.col("doc_id") > F.col("first")).alias("copy")), "copied_texts")
+    copied = long.where("copy").select("doc_id", "sha256").distinct()
+    done = long.groupBy("doc_id").agg(F.bool_and("copy").alias("done")).where("done").select("doc_id")
 
-    shared = repeated_anchors(docs.where("doc_id is not null"), ranges).join(copied.select("doc_id"), "doc_id", "left_anti")
-    texts = materialize(spark, docs.join(shared, "doc_id"), "texts_with_repeats")
-    spans = suffix_spans(spark, texts, ranges).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    shared = repeated_anchors(docs.where("doc_id is not null"), ranges).join(done, "doc_id", "left_anti")
+    spans = suffix_spans(docs.join(shared, "doc_id"), ranges)
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     @F.arrow_udf("struct<n_removed: bigint, n_spans: bigint, kept_sha256: string, sha256: string>")
     def cut(values: pa.Array, lists: pa.Array) -> pa.Array:
         rows = []
         for value, found in zip(values, lists):
             data, kept, end, count = value.as_py().encode(), [], 0, 0
-            for span in sorted((s["start"], s["end"]) for s in found.as_py()):
+            places = np.stack([found.values.field(c).to_numpy() for c in ("start", "end")], axis=1)
+            own = places[places[:, 0] >> 32 == zlib.crc32(data) >> 1] & 0xFFFFFFFF
+            for span in own[np.argsort(own[:, 0])].tolist():
                 if span[0] > end or not count:
                     kept.append(data[end : span[0]])
                     count += 1
@@ -243,7 +301,8 @@ def cut_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
             rows.append({"n_removed": len(data) - len(kept), "n_spans": count, "kept_sha256": hashlib.sha256(kept).hexdigest(), "sha256": hashlib.sha256(data).hexdigest()})
         return pa.array(rows, pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("sha256", pa.string())]))
 
-    results = texts.select("doc_id", "text").join(spans, "doc_id").select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
+    # the same columns and key as in the join above: the texts are shuffled once for both
+    results = docs.join(spans, "doc_id").select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
     whole = copied.select("doc_id", F.col("sha256"), F.lit(None).cast("bigint").alias("n_removed"), F.lit(1).cast("bigint").alias("n_spans"), F.sha2(F.lit(""), 256).alias("kept_sha256"))
     found = about.join(results.unionByName(whole).dropDuplicates(["doc_id", "sha256"]), ["doc_id", "sha256"], "left")
     removed = F.when(F.col("n_spans").isNull(), 0).otherwise(F.coalesce("n_removed", "n_bytes")).cast("bigint")

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+
 
 def shared_prefix(a: bytes, b: bytes, start: int = 0) -> int:
     """Length of the common prefix of two keys of equal length that agree up to ``start``."""
@@ -18,30 +20,27 @@ def shared_prefix(a: bytes, b: bytes, start: int = 0) -> int:
     return len(a) - (rest.bit_length() + 7) // 8
 
 
-def front_code(keys: list[bytes]) -> tuple[bytes, bytes]:
-    """Shared prefix lengths (one byte a key) and the remaining bytes of sorted keys."""
-    before, shared, rest = bytes(len(keys[0])) if keys else b"", bytearray(), []
-    for i, key in enumerate(keys):
-        n = shared_prefix(before, key) if i else 0
-        shared.append(n)
-        rest.append(key[n:])
-        before = key
-    return bytes(shared), b"".join(rest)
+def front_code(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shared prefix lengths and the remaining bytes of sorted keys, one a row of ``keys`` (bytes)."""
+    differs = keys[1:] != keys[:-1]
+    shared = np.where(differs.any(axis=1), differs.argmax(axis=1), keys.shape[1])
+    shared = np.append(np.zeros(min(1, len(keys)), np.uint8), shared.astype(np.uint8))
+    return shared, keys[np.arange(keys.shape[1]) >= shared[:, None]]
 
 
-def read_run(shared: bytes, rest: bytes, size: int) -> Iterator[tuple[int, bytes]]:
-    """(shared prefix length, key) of every key of a run."""
-    key, at = bytes(size), 0
-    for n in shared:
-        end = at + size - n
-        key = key[:n] + rest[at:end]
-        at = end
-        yield n, key
+def read_run(shared: bytes, rest: bytes, size: int) -> list[bytes]:
+    """The keys of a run."""
+    shared, rest = np.frombuffer(shared, np.uint8), np.frombuffer(rest, np.uint8)
+    own = np.arange(size) >= shared[:, None]
+    at = np.zeros(own.shape, np.int32)
+    at[own] = np.arange(len(rest))
+    keys = rest[np.maximum.accumulate(at, axis=0)].tobytes() if len(shared) else b""
+    return [keys[i : i + size] for i in range(0, len(keys), size)]
 
 
 def merge_runs(runs: list[tuple[bytes, bytes]], size: int) -> Iterator[tuple[bytes, int, int]]:
     """(key, run, shared prefix with the key before it) over all runs, in order of the keys."""
-    heads = [read_run(*run, size) for run in runs]
+    heads = [zip(run[0], read_run(*run, size)) for run in runs]
     keys: list[bytes | None] = [None] * len(runs)
     known = [-1] * len(runs)  # bytes shared with the last key that left; -1: the run is over
 
@@ -76,5 +75,7 @@ def merge_runs(runs: list[tuple[bytes, bytes]], size: int) -> Iterator[tuple[byt
         advance(best)
         node = (best + len(runs)) // 2
         while node:
-            best, losers[node] = play(best, losers[node])
+            other = losers[node]
+            if known[other] >= known[best]:
+                best, losers[node] = play(best, other)
             node //= 2

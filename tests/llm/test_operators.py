@@ -60,14 +60,16 @@ def test_passages_match_every_window(spark, documents):
         expected[i] = (len(data), int(gone.sum()), int(np.diff(np.append(0, gone)).clip(0).sum() if gone.any() else 0), hashlib.sha256(kept).hexdigest())
     found = passages.cut_passages(spark, documents(rows)).collect()
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found}
-    assert {i: (g[0], g[1], g[3]) for i, g in got.items()} == {i: (e[0], e[1], e[3]) for i, e in expected.items()}
+    assert got == expected
+    twice = passages.cut_passages(spark, documents([*rows, (20, rows[0][1]), (20, "new " + rows[0][1][:100])])).where("doc_id = 20")
+    assert sorted((r.n_bytes, r.n_removed) for r in twice.collect()) == [(104, 100), (expected[1][0], expected[1][0])]
     assert passages.cut_passages(spark, documents([])).count() == 0
 
 
 def test_merged_runs_are_sorted():
     pick = random.Random(0)
     runs = [sorted(bytes(pick.choices(b"ab", k=12)) for _ in range(n)) for n in (0, 1, 50, 7, 200)]
-    merged = list(suffix_runs.merge_runs([suffix_runs.front_code(r) for r in runs], 12))
+    merged = list(suffix_runs.merge_runs([tuple(x.tobytes() for x in suffix_runs.front_code(np.frombuffer(b"".join(r), np.uint8).reshape(-1, 12))) for r in runs], 12))
     assert [key for key, _, _ in merged] == sorted(sum(runs, []))
     for (a, _, _), (b, _, n) in zip(merged, merged[1:]):
         assert a[:n] == b[:n] and (a == b or a[n] != b[n])
