@@ -39,8 +39,8 @@ BEFORE = LENGTH - GRAM
 KEY_BYTES = 5 + LENGTH + BEFORE + 2
 #: Bytes of text whose anchors or suffixes form one run, and that one range of hashes stands for.
 RUN_BYTES, RANGE_BYTES = 8 << 20, 12 << 20
-#: Settled spans in one row.
-SPANS = 50_000
+#: Settled spans in one row, and suffixes that are settled at once.
+STEP = 30_000
 LOW = np.uint64((1 << 40) - 1)
 SPAN = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
@@ -157,7 +157,7 @@ def around_anchors(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     tag = np.arange(len(rows), dtype=np.uint64) << np.uint64(40)
     wanted = [np.frombuffer(b"".join(g), np.uint64) for g in grams]
     mine = np.isin(tag[row] | gram & LOW, np.repeat(tag, [*map(len, wanted)]) | np.concatenate(wanted))
-    row, at, gram = row[mine], at[mine], gram[mine]
+    row, at, gram = row[mine], at[mine], mix(gram[mine])  # anchors have small hashes; mixed again they fill all ranges evenly
 
     size = np.array([*map(len, texts)])
     start = np.cumsum(size + LENGTH) - size - LENGTH
@@ -193,8 +193,8 @@ def suffix_spans(texts: DataFrame, ranges: int) -> DataFrame:
             before, after = keys[:, -2].astype(np.int64), keys[:, -1].astype(np.int64)
             known = (docs > first) & (before + after >= LENGTH)
             spans = np.stack([at - before, at + after], axis=1)[known]
-            for i in range(0, len(spans), SPANS):  # settled here; the merge only passes them on
-                yield pack(int(docs[known][i] % ranges), None, None, docs[known][i : i + SPANS], spans[i : i + SPANS])
+            for i in range(0, len(spans), STEP):  # settled here; the merge only passes them on
+                yield pack(int(docs[known][i] % ranges), None, None, docs[known][i : i + STEP], spans[i : i + STEP])
 
             keys, docs, at = (x[docs == first] for x in (keys, docs, at))
             top = np.concatenate([np.zeros((len(keys), 3), np.uint8), keys[:, :5]], axis=1).view(">u8").ravel().astype(np.uint64)
@@ -212,11 +212,17 @@ def suffix_spans(texts: DataFrame, ranges: int) -> DataFrame:
             else:
                 runs.append((expand(shared, np.uint8).tobytes(), expand(rest, np.uint8).tobytes(), ids, places))
         if runs:
-            keys, source, shared = zip(*merge_runs([(s, r) for s, r, _, _ in runs], KEY_BYTES))
+            merged, source, shared = zip(*merge_runs([(s, r) for s, r, _, _ in runs], KEY_BYTES))
+            keys, shared = np.frombuffer(b"".join(merged), np.uint8).reshape(-1, KEY_BYTES), np.array(shared)
+            del merged
             order = np.empty(len(keys), np.int64)
             order[np.argsort(source, kind="stable")] = np.arange(len(keys))
             docs, at = (np.concatenate([r[i] for r in runs])[order] for i in (2, 3))
-            yield settle(np.frombuffer(b"".join(keys), np.uint8).reshape(-1, KEY_BYTES), np.array(shared), docs, at)
+            # whole anchors at a time, about STEP suffixes
+            edges = np.append(np.flatnonzero(shared < 5 + GRAM), len(keys))
+            edges = np.unique(edges[np.searchsorted(edges, np.append(np.arange(0, len(keys), STEP), len(keys)))])
+            for a, b in zip(edges, edges[1:]):
+                yield settle(keys[a:b], shared[a:b], docs[a:b], at[a:b])
 
     runs = texts.mapInArrow(sort, "part int, shared binary, rest binary, ids binary, places binary").repartitionById(ranges, "part")
     return runs.mapInArrow(merge, "doc_id bigint, start bigint, end bigint")
@@ -239,15 +245,15 @@ def settle(keys: np.ndarray, shared: np.ndarray, docs: np.ndarray, at: np.ndarra
     anchor = np.cumsum(shared[starts] < 5 + GRAM) - 1
     alone = np.bincount(anchor)[anchor] == 1
     some = np.flatnonzero(~alone)
-    one, holder, key = starts[some], first[some], keys[starts[some]].astype(np.uint64)
+    one, holder, key = starts[some], first[some], keys[starts[some]]
     hashes = [mix(anchor[some].astype(np.uint64) + MULTIPLIER)]
     for k in range(5 + GRAM, 5 + LENGTH):
-        hashes.append(mix(hashes[-1] * MULTIPLIER + key[:, k]))
+        hashes.append(mix(hashes[-1] * MULTIPLIER + key[:, k].astype(np.uint64)))
     left = np.zeros(len(some), np.uint64)
     low, high = np.full(len(starts), LENGTH), np.full(len(starts), -1)
     for back in range(BEFORE + 1):
         if back:
-            left = mix(left * MULTIPLIER + key[:, 4 + LENGTH + back] + np.uint64(1))
+            left = mix(left * MULTIPLIER + key[:, 4 + LENGTH + back].astype(np.uint64) + np.uint64(1))
         there = np.flatnonzero((before[one] >= back) & (after[one] >= LENGTH - back))
         if len(there):
             string = (hashes[BEFORE - back] ^ left)[there]
