@@ -82,7 +82,7 @@ def text_runs(batches: Iterable[pa.RecordBatch], columns: list[str]) -> Iterator
 
 
 def repeated_anchors(docs: DataFrame, ranges: int) -> DataFrame:
-    """doc_id and grams (the low 40 bits of each hash, 8 bytes each) of anchors found in two documents or more."""
+    """doc_id and grams (the low 40 bits of each hash, packed by ``squeeze``) of anchors found in two documents or more."""
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_runs(batches, ["doc_id"]):
@@ -119,16 +119,29 @@ def repeated_anchors(docs: DataFrame, ranges: int) -> DataFrame:
         several = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
         kept = np.repeat(several, np.diff(np.append(starts, len(grams))))
         grams, docs = grams[kept], docs[kept]
-        order = np.argsort(docs, kind="stable")
+        bucket = (mix(docs.astype(np.uint64)) % np.uint64(ranges)).astype(np.int64)
+        order = np.lexsort((docs, bucket))
         grams, docs = grams[order], docs[order]
-        ids, at = np.unique(docs, return_index=True)
+        ends = np.searchsorted(bucket[order], np.arange(ranges + 1))
+        for i in np.flatnonzero(np.diff(ends)):
+            mine = slice(ends[i], ends[i + 1])
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([squeeze(docs[mine])]), pa.array([squeeze(grams[mine])])], ["bucket", "ids", "grams"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [(expand(i, np.int64), expand(g, np.uint64)) for b in batches for i, g in zip(b["ids"].to_pylist(), b["grams"].to_pylist())]
+        if not rows:
+            return
+        docs, grams = map(np.concatenate, zip(*rows))
+        order = np.argsort(docs, kind="stable")
+        ids, at = np.unique(docs[order], return_index=True)
+        grams, at = grams[order], np.append(at, len(docs))
         for i in range(0, len(ids), 10_000):
-            ends = np.append(at, len(grams))[i : i + 10_001]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[i : i + 10_000]), pa.array([grams[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], ["doc_id", "grams"])
+            ends = at[i : i + 10_001]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[i : i + 10_000]), pa.array([squeeze(grams[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())], ["doc_id", "grams"])
 
     packed = docs.mapInArrow(report, "part int, ids binary, grams binary, owners binary")
-    found = packed.repartitionById(ranges, "part").drop("part").mapInArrow(compare, "doc_id bigint, grams binary")
-    return found.groupBy("doc_id").agg(F.collect_list("grams").alias("grams"))
+    found = packed.repartitionById(ranges, "part").drop("part").mapInArrow(compare, "bucket int, ids binary, grams binary")
+    return found.repartitionById(ranges, "bucket").drop("bucket").mapInArrow(gather, "doc_id bigint, grams binary")
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -155,7 +168,7 @@ def around_anchors(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     row = np.repeat(np.arange(len(rows)), [len(at) for at, _ in found])
     at, gram = (np.concatenate(x) for x in zip(*found))
     tag = np.arange(len(rows), dtype=np.uint64) << np.uint64(40)
-    wanted = [np.frombuffer(b"".join(g), np.uint64) for g in grams]
+    wanted = [expand(g, np.uint64) for g in grams]
     mine = np.isin(tag[row] | gram & LOW, np.repeat(tag, [*map(len, wanted)]) | np.concatenate(wanted))
     row, at, gram = row[mine], at[mine], mix(gram[mine])  # anchors have small hashes; mixed again they fill all ranges evenly
 
