@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from salesboard.sources.sinks import materialize
 
-#: Any 13 words with up to 2 replaced hold a window that one of the masks matches.
-MASKS = ("11011011", "1110010111")
+#: Any 13 words with up to 2 replaced, and any 8 with up to 1, hold a window that one of the masks matches.
+MASKS = ("1111101", "11001111", "10110111")
 WINDOW, MIN_EQUAL = 13, 11
+#: Words of the shortest benchmark item that is looked for.
+SHORTEST = 8
 BLOCK_ROWS = 500_000
 
 
@@ -65,9 +67,9 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
     ``WINDOW``) of every document and benchmark item that share a passage.
 
     Of an item shorter than ``WINDOW`` words all words but one must be found;
-    items shorter than the shortest mask, NULL texts and empty texts match
+    items shorter than ``SHORTEST`` words, NULL texts and empty texts match
     nothing.  Rows that repeat a doc_id or item_id give one result together."""
-    items = seeds(benchmark.select("item_id", words(F.col("text")).alias("words")))
+    items = seeds(benchmark.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") >= SHORTEST))
     before, around = context()
     items = items.select("hash", "item_id", before.alias("item_before"), around.alias("item_around"), F.least(F.size("words"), F.lit(WINDOW)).alias("item_size"))
     items = materialize(spark, items, "leak_seeds")

@@ -134,6 +134,16 @@ def test_leaks_tolerate_replaced_words(spark, documents):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 1)}
 
 
+def test_leaks_are_found_wherever_words_are_replaced(spark, documents):
+    items = {n: [f"w{n}x{k}" for k in range(n)] for n in (8, 9, 12, 13, 40)}
+    gone = [(n, {k}) for n in (8, 9, 12) for k in range(n)] + [(13, {a, b}) for a in range(13) for b in range(a)] + [(40, set(range(k, 40, 5))) for k in range(5)]
+    rows = [(i, " ".join(["before", *("other" if k in out else w for k, w in enumerate(items[n])), "after"])) for i, (n, out) in enumerate(gone)]
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id bigint, text string")
+    too_many = [(1000, " ".join("other" if k in (2, 6, 10) else w for k, w in enumerate(items[13]))), (1001, " ".join("other" if k in (3, 6) else w for k, w in enumerate(items[9])))]
+    found = decontaminate.find_leaks(spark, documents(rows + too_many), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_equal) for r in found) == [(i, n, min(n, 13) - min(len(out), 2)) for i, (n, out) in enumerate(gone)]
+
+
 def test_shards_keep_their_limit(spark, documents):
     rows = [(i, "x" * (i % 50)) for i in range(2000)] + [(None, "same" * 10)] * 500 + [(5000, "y" * 9000), (5001, None)]
     found = sharding.assign_shards(spark, documents(rows), 4000).collect()
