@@ -5,8 +5,10 @@ function; its sketch is the ``SKETCH`` smallest hashes.  The steps:
 
 1. Equal sets collapse to one, named by the smallest doc_id.
 2. Inverted lists: sets that retain the same three values in a row meet in a
-   list.  Two sets at the wanted similarity miss each other in all of
-   ``LISTS`` lists with a probability below one in a million.
+   list.  Two sets with a similarity of 80% or more miss each other in all of
+   ``LISTS`` lists with a probability below one in a million.  Sets of four
+   and five shingles can have four in common and no three of them in a row,
+   so sets of up to ``FEW`` shingles also meet by two values in a row.
 3. Each list has a pivot, its smallest id.  Every other member is compared
    with the pivot, so a large group of copies costs one comparison a member.
 4. Members that did not link with their pivot may still link with each other.
@@ -35,7 +37,8 @@ from salesboard.llm.components import components
 from salesboard.llm.words import mix, shingle_hashes
 from salesboard.sources.sinks import materialize
 
-SKETCH, LISTS, RUN = 128, 32, 3
+SKETCH, LISTS, RUN = 128, 40, 3
+FEW = 5
 #: Members of a list that are compared with each other at a time.
 BLOCK = 128
 #: Shingles in one step of a block's matrix product.
@@ -132,6 +135,13 @@ def links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
     return deal_blocks(members, ["pivot"], "id", BLOCK).mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
+def inverted_lists(sets: DataFrame, run: int) -> DataFrame:
+    """key and id: the lists of each set, one for every ``run`` values in a row among the first of its sketch."""
+    last = F.least(F.size("sketch") - run, F.lit(LISTS - 1))
+    runs = sets.where(F.size("sketch") >= run).select("id", "sketch", F.explode(F.sequence(F.lit(0), last)).alias("at"))
+    return runs.select(F.xxhash64(*[F.get("sketch", F.col("at") + k) for k in range(run)]).alias("key"), "id")
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs``
     (doc_id, text), linking sets with 100 * intersection >= percent * union.
@@ -144,9 +154,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int) ->
     named = signed.where("doc_id is not null and n_shingles > 0")
     sets = materialize(spark, named.groupBy(*SET).agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")), "shingle_sets")
 
-    last = F.least(F.size("sketch") - RUN, F.lit(LISTS - 1))
-    runs = sets.where(F.size("sketch") >= RUN).select("id", "sketch", F.explode(F.sequence(F.lit(0), last)).alias("at"))
-    lists = runs.select(F.xxhash64(*[F.get("sketch", F.col("at") + k) for k in range(RUN)]).alias("key"), "id")
+    lists = inverted_lists(sets, RUN).unionByName(inverted_lists(sets.where(F.col("n_shingles") <= FEW), RUN - 1))
     pivots = lists.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last").drop("last")
     members = materialize(spark, lists.join(pivots, "key").where("id > pivot").select("pivot", "id").distinct(), "list_members")
 

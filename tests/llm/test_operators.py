@@ -47,6 +47,13 @@ def test_near_duplicates_match_all_pairs(spark, documents):
     assert minhash.near_duplicate_groups(spark, documents([]), 85).count() == 0
 
 
+def test_short_texts_meet_their_longer_versions(spark, documents):
+    texts = [prose(100 + i, 8) for i in range(30)]
+    rows = [(3 * i + k, t) for i, text in enumerate(texts) for k, t in enumerate((text, f"first {text}", f"{text} last"))]
+    found = minhash.near_duplicate_groups(spark, documents(rows), 80).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 3 for i, _ in rows}
+
+
 def test_passages_match_every_window(spark, documents):
     rows = [r for r in odd_texts() if r[0] not in (None, 9, 10)]
     first, expected = {}, {}
