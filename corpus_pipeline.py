@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesboard.llm.bpe import Tokenizer
+from salesboard.llm.bpe import Tokenizer, tokenize
 from salesboard.llm.corpus import read_corpus
 from salesboard.llm.decontaminate import find_leaks
 from salesboard.llm.line_runs import drop_repeated_lines
@@ -52,9 +52,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document that is left."""
-    tokenizer = Tokenizer(spark, vocabulary_file())
-    return docs.select("doc_id", "lang", "source", tokenizer.encode(F.col("text")).alias("token_ids")).withColumn("n_tokens", F.size("token_ids"))
+    """Token ids of every document that is left, and the bytes that they give back."""
+    tokens = tokenize(docs, Tokenizer(spark, vocabulary_file()), "lang", "source")
+    return tokens.withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [

@@ -118,7 +118,7 @@ def decimals(ranks: bytes) -> list[str]:
     return [str(i) for i in range(encoding(ranks).n_vocab)]
 
 
-def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """doc_id, token_ids and decoded (the bytes that the ids give back) of every row of ``docs``."""
-    encoded = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("token_ids"))
+def tokenize(docs: DataFrame, tokenizer: Tokenizer, *others: str) -> DataFrame:
+    """doc_id, the columns ``others``, token_ids and decoded (the bytes that the ids give back) of every row of ``docs``."""
+    encoded = docs.select("doc_id", *others, tokenizer.encode(F.col("text")).alias("token_ids"))
     return encoded.withColumn("decoded", tokenizer.decode(F.col("token_ids")))

@@ -15,3 +15,5 @@ def test_stages_keep_columns_and_odd_rows(spark, data_root):
         before = after
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert tokens.count() == before and tokens.where("n_tokens > 0").count() > 0
+    decoded = tokens.select("doc_id", tokens.decoded.cast("string").alias("text"))
+    assert decoded.exceptAll(docs.selectExpr("doc_id", "coalesce(text, '')")).count() == 0
