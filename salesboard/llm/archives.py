@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 MIN_REVISIT = 1000
 FILE_BYTES, SHARD_BYTES = 256 << 20, 1 << 30
-HISTOGRAM = 4096
+HISTOGRAM, SPLIT = 4096, 64
 CAPTURED = "1970-01-01T00:00:00Z"  # pages carry no capture time, and the time of writing would change the bytes
 MANIFEST = "file string, shard int, records bigint, bytes bigint, sha256 string"
 RECORDS = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
@@ -43,24 +43,36 @@ def revisits(pages: DataFrame) -> DataFrame:
     return digests.join(last, "digest").where("page_id < refers_to or page_id is null").select("page_id", "digest", "refers_to").distinct()
 
 
-def shard_bounds(pages: DataFrame, shard_bytes: int) -> list[int]:
-    """Smallest page_id of every shard but the first.
+def shard_bounds(pages: DataFrame, shard_bytes: int) -> tuple[int, list[int]]:
+    """Number of shards for pages without an id, and the smallest page_id of
+    every other shard but the first.
 
     Cut from a histogram of payload bytes over equal ranges of page_id, which
-    has at most ``HISTOGRAM`` rows and is the same in every run."""
+    is the same in every run.  Ranges with more than ``shard_bytes`` are
+    divided by ``SPLIT`` until none is left, so ids may be spread unevenly."""
     low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    if low is None:
-        return []
-    width = (high - low) // HISTOGRAM + 1
-    cell = F.expr(f"(page_id - {low}L) div {width}L").alias("cell")
-    rows = pages.where("page_id is not null").groupBy(cell).agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 500).alias("size")).collect()
+    low, high = low or 0, high or 0
+    rows = pages.select("page_id", (F.coalesce(F.octet_length("html"), F.lit(0)) + 500).alias("size"), F.lit(low).cast("bigint").alias("start"))
+    width, sizes = (high - low) // HISTOGRAM + 1, {}
+    while True:
+        rows = rows.withColumn("start", F.expr(f"start + (page_id - start) div {width}L * {width}L"))
+        found = dict(map(tuple, rows.groupBy("start").agg(F.sum("size")).collect()))
+        full = [(start,) for start, size in found.items() if start is not None and size > shard_bytes and width > 1]
+        sizes |= found
+        if not full:
+            break
+        for start, in full:
+            del sizes[start]
+        rows = rows.join(F.broadcast(pages.sparkSession.createDataFrame(full, "start bigint")), "start", "left_semi")
+        width = (width - 1) // SPLIT + 1
+    without_id = -(-sizes.pop(None, 0) // shard_bytes)
     bounds, filled = [], 0
-    for cell, size in sorted(rows):
+    for start, size in sorted(sizes.items()):
         if filled and filled + size > shard_bytes:
-            bounds.append(low + cell * width)
+            bounds.append(start)
             filled = 0
         filled += size
-    return bounds
+    return without_id, bounds
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
@@ -82,16 +94,18 @@ def write_archives(spark: SparkSession, pages: DataFrame, location: str, file_by
     path or URI that all executors share and pyarrow can open.
 
     NULL html is an empty payload; rows that repeat a page_id get a record
-    each; pages without an id come first."""
+    each; pages without an id come first, in shards of their own by a hash of the payload."""
     pages = pages.select("page_id", "url", "html")
-    bounds = shard_bounds(pages, shard_bytes)
+    without_id, bounds = shard_bounds(pages, shard_bytes)
     found = pages.withColumn("digest", F.lit(None).cast("string")).withColumn("refers_to", F.lit(None).cast("bigint"))
     earlier = revisits(pages).select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "digest", "refers_to")
     cuts = F.array(*map(F.lit, bounds)) if bounds else F.array().cast("array<bigint>")
-    shard = F.coalesce(F.size(F.filter(cuts, lambda x: x <= F.col("page_id"))), F.lit(0))
-    rows = earlier.unionByName(found).withColumn("shard", F.when(F.col("page_id").isNull(), 0).otherwise(shard).cast("int"))
+    shard = F.size(F.filter(cuts, lambda x: x <= F.col("page_id"))) + without_id
+    payload = F.coalesce("digest", F.sha1(F.encode(F.coalesce("html", F.lit("")), "UTF-8")))
+    loose = F.pmod(F.xxhash64(payload), F.lit(max(1, without_id)))
+    rows = earlier.unionByName(found).withColumn("shard", F.when(F.col("page_id").isNull(), loose).otherwise(shard).cast("int"))
     # a revisit's row comes just before its page, so the writer needs no join of payloads
-    rows = rows.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions("shard", "page_id", F.col("digest").isNull(), "url", F.xxhash64("html"))
+    rows = rows.repartitionById(without_id + len(bounds) + 1, "shard").sortWithinPartitions("shard", "page_id", F.col("digest").isNull(), "url", F.xxhash64("html"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}

@@ -178,6 +178,14 @@ def test_embeddings_match_all_pairs(spark):
     assert all(found[r[0]].n_links == 0 and found[r[0]].kept for r in odd)
 
 
+def test_archive_shards_keep_their_size_with_uneven_ids(spark, tmp_path):
+    rows = [(i, "u", f"{i} " * 100) for i in [*range(200), 10**15]] + [(None, "u", f"none {i} " * 50) for i in range(200)]
+    archives.write_archives(spark, spark.createDataFrame(rows, "page_id bigint, url string, html string"), str(tmp_path / "pages"), shard_bytes=20_000)
+    shards = spark.read.parquet(str(tmp_path / "pages" / "manifest")).groupBy("shard").sum("records").collect()
+    assert sum(n for _, n in shards) == len(rows) and max(n for _, n in shards) < 60
+    assert archives.read_archives(spark, str(tmp_path / "pages")).count() == len(rows)
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "é<p>" * 400
     rows = [(1, "http://a/1", long), (2, "http://a/2", "short"), (3, None, long), (4, "http://a/4", None), (5, "http://a/5", "short"), (None, "u", "no id"), (9, "http://a/9", long)]
