@@ -17,7 +17,9 @@ from salesboard.llm.decontaminate import find_leaks
 from salesboard.llm.embeddings import link_embeddings
 from salesboard.llm.line_runs import drop_repeated_lines
 from salesboard.llm.minhash import near_duplicate_groups
+from salesboard.llm.packing import pack_documents
 from salesboard.llm.passages import cut_passages
+from salesboard.llm.periodic import periodic_runs
 from salesboard.llm.sharding import assign_shards
 from salesboard.llm.toxicity import fit
 from salesboard.llm.wordpiece import count_pieces
@@ -27,6 +29,7 @@ SHARD_BYTES = 64 << 20
 TOXIC_SCORE = 0.7
 SIMILAR_PERCENT = 85
 LEAST_COSINE = 0.93
+SEQUENCE_TOKENS = 1024
 ARCHIVE_FILE_BYTES, ARCHIVE_SHARD_BYTES = 8 << 20, 16 << 20
 
 
@@ -98,3 +101,22 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 50 bytes or more that an earlier one has."""
     return cut_passages(spark, read_corpus(spark, folder, "documents"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Per document (doc_id, text): the number of periodic runs, the longest of
+    them, and digests of all runs and of the text with each run cut to one period."""
+    found = docs.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumns({"longest": longest, "lines": F.array_join(lines, "")})
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"), F.expr("longest.length * 1000 div -longest.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces in sequences of 1,024 tokens, with a checksum of each piece's ids."""
+    pieces = pack_documents(read_corpus(spark, folder, "documents"), Tokenizer(spark, vocabulary_file(tokenizer_dir)), SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
