@@ -1,21 +1,21 @@
-"""Current versions of keyed rows delivered several times.
+"""Current versions of payments that are delivered several times.
 
 The payments feed delivers corrections as new rows with the same
 ``payment_id`` and a later ``loaded_at``; exact repeats share both.  The
-current version of a key is its row with the greatest load time.
-
-``KeyedLog`` keeps such a table as an append-only log of batches.  A batch is
-written under its own batch id, replacing any earlier write of the same id,
-so replaying a batch after a failure writes the same files again and changes
-nothing.  Reading reduces the log to the latest version per key, which is
-also unaffected by repeats, so the result never depends on how the feed was
-cut into batches.
+current version of a payment is its row with the greatest load time, so the
+result never depends on how the feed was cut into batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from salesboard.operators.keyed_table import KeyedTable
+from salesboard.sources.schemas import PAYMENTS
+
+CURRENT_PAYMENTS = T.StructType([*PAYMENTS.fields, T.StructField("load_times", T.ArrayType(T.TimestampNTZType()))])
 
 
 def latest_versions(rows: DataFrame, key: str = "payment_id", order: str = "loaded_at",
@@ -31,30 +31,23 @@ def latest_versions(rows: DataFrame, key: str = "payment_id", order: str = "load
     return out.select(*picked, *([versions] if versions else []))
 
 
-class KeyedLog:
-    """An append-only, replay-safe log of batches under ``path``.
+def merge_versions(rows: DataFrame) -> DataFrame:
+    """The latest version of each payment and all load times seen for it."""
+    picked = F.max_by(F.struct(*PAYMENTS.names), "loaded_at").alias("latest")
+    times = F.array_distinct(F.flatten(F.collect_set("load_times"))).alias("load_times")
+    return rows.groupBy("payment_id").agg(picked, times).select("latest.*", "load_times")
 
-    ``batch_column`` partitions the log; rows of one batch live in one
-    partition, written with dynamic partition overwrite."""
 
-    def __init__(self, spark: SparkSession, path: str, batch_column: str = "batch_id"):
-        self.spark = spark
-        self.path = path
-        self.batch_column = batch_column
+class CurrentPayments:
+    """A stored table of one row per payment id, merged from deliveries of the feed."""
 
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(self.batch_column, F.lit(int(batch_id)).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.batch_column).parquet(self.path))
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, CURRENT_PAYMENTS, merge_versions)
 
-    def rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def load(self, delivered: DataFrame, batch_id: int | None = None) -> None:
+        """Take in delivered rows; rows that were loaded before change nothing."""
+        self.table.apply(delivered.select(*PAYMENTS.names, F.array("loaded_at").alias("load_times")), batch_id)
 
-    def latest_by_key(self, keys: list[str], order: str | None = None) -> DataFrame:
-        """The last written row per key: greatest ``order``, then greatest
-        batch id."""
-        df = self.rows()
-        cols = [c for c in df.columns if c != self.batch_column]
-        rank = F.struct(*([F.col(order)] if order else []), F.col(self.batch_column))
-        picked = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("_row"))
-        return picked.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    def read(self) -> DataFrame:
+        """The latest version of each payment, and ``versions``, the number of load times seen."""
+        return self.table.read().withColumn("versions", F.size("load_times").cast("bigint")).drop("load_times")

@@ -402,10 +402,13 @@ def report_subtotals(spark: SparkSession, source_dir: str, as_of: dt.date | None
 
 
 
-def payments_latest_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One current row per payment id, with the number of versions seen."""
-    from salesboard.operators.versions import latest_versions
-    return latest_versions(load_inputs(spark, source_dir).payments)
+def payments_latest_versions(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the feed into a stored table of one current row per payment id, with the number of versions seen."""
+    from salesboard.operators.versions import CurrentPayments
+    from salesboard.sources.sinks import run_folder
+    current = CurrentPayments(spark, output or run_folder(spark, "payments_latest_versions"))
+    current.load(load_inputs(spark, source_dir).payments)
+    return current.read()
 
 
 def _stream_job(spark: SparkSession, source_dir: str, name: str, run, read, with_staff: bool = True,

@@ -12,7 +12,10 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,11 +68,37 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
             reader = reader.option("header", options.get("header", "true"))
         raw = reader.format(fmt).load(os.path.join(location, f"{name}.{fmt}"))
     else:
-        # columns of every file, not of one: a file that lacks a column gives NULLs for its own rows only
-        raw = spark.read.option("mergeSchema", "true").options(**options).format(fmt).load(os.path.join(location, f"{name}.{fmt}"))
+        path = os.path.join(location, f"{name}.{fmt}")
+        parts = [conform(part, schema, labels) for part in read_folder(spark, path, fmt, options)]
+        return reduce(DataFrame.unionByName, parts)
     return conform(raw, schema, labels)
 
 
+def read_folder(spark: SparkSession, path: str, fmt: str, options: dict[str, str]) -> list[DataFrame]:
+    """The files under ``path`` with the columns of every file, not of one: a
+    file that lacks a column gives NULLs for its own rows only.
+
+    Usually that is one DataFrame.  Where files store a column under types that
+    do not go together, files next to each other in time are read together as
+    far as their types allow, since types change when the writer does."""
+    reader = spark.read.option("mergeSchema", "true").options(**options).format(fmt)
+
+    def together(files: list[str]) -> list[DataFrame]:
+        try:
+            return [reader.load(files)]
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+        if files == [path]:
+            metadata = spark.read.options(**options).format(fmt).load(path).select("_metadata.file_path", "_metadata.file_modification_time")
+            files = [unquote(row.file_path) for row in metadata.distinct().orderBy("file_modification_time", "file_path").collect()]
+            reader.option("basePath", path)
+        half = len(files) // 2
+        return together(files[:half]) + together(files[half:])
+
+    return together([path])
+
+
 def conform_staff(staff: DataFrame) -> DataFrame:
     """The roster typed: nine columns, every row kept, text untouched."""
     return conform(staff, STAFF)

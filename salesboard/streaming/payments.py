@@ -5,13 +5,13 @@ every micro-batch.  Progress lives in a checkpoint folder, so a stopped job
 restarts where it left off, and every sink is idempotent per micro-batch, so
 a batch replayed after a failure is written once:
 
-* keyed results go to a ``KeyedLog`` partition named by the batch id (a
-  replay overwrites the same partition);
+* keyed results are merged into a ``KeyedTable`` under the batch id (a
+  replayed batch changes nothing);
 * row alerts go to Spark's file sink, whose commit log makes appends
   exactly-once.
 
-Late rows are never dropped: every batch adds its own totals to the log, and
-a read sums them, so there is no state to keep between batches.
+Late rows are never dropped: every batch adds its totals to the stored ones of
+their own month or day, whatever that is.
 """
 
 from __future__ import annotations
@@ -21,14 +21,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesboard.functions.money import whole_amount
 from salesboard.functions.text import fold
 from salesboard.operators.attribution import staff_sellers
-from salesboard.operators.versions import KeyedLog
+from salesboard.operators.keyed_table import KeyedTable
+from salesboard.operators.versions import CurrentPayments
 from salesboard.sources.schemas import PAYMENTS
 
 
+ALERTS = "payment_id bigint, seller_phone string, paid_at timestamp_ntz, amount decimal(20,2), loaded_at timestamp_ntz, reason string"
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Checkpoint and output folders of one streaming job."""
@@ -79,19 +84,29 @@ def agent_month_totals(payments: DataFrame, staff: DataFrame) -> DataFrame:
     return sold.groupBy("month", "code", "manager", "director").agg(F.sum("lines").alias("lines"), F.sum("amount").alias("amount"))
 
 
+def summed(spark: SparkSession, path: str, schema: str) -> KeyedTable:
+    """A stored table whose last two columns, lines and amount, are summed by the others."""
+    columns = T.StructType.fromDDL(schema)
+    keys = columns.names[:-2]
+    return KeyedTable(spark, path, columns, lambda rows: rows.groupBy(*keys).agg(F.sum("lines").alias("lines"), F.sum("amount").alias("amount")))
+
+
+def month_table(spark: SparkSession, paths: StreamPaths) -> KeyedTable:
+    return summed(spark, paths.output, "month date, code string, manager string, director string, lines bigint, amount decimal(28,0)")
+
+
 def run_agent_month_totals(spark: SparkSession, stream: DataFrame, staff: DataFrame, paths: StreamPaths,
                            available_now: bool = True):
-    """Add each batch's totals to a log; a replayed batch replaces its own."""
-    log = KeyedLog(spark, paths.output)
+    """Add each batch's totals to a table keyed by month, agent, manager and director."""
+    table = month_table(spark, paths)
     writer = (stream.writeStream.option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, batch_id: log.append(agent_month_totals(df, staff), batch_id)))
+              .foreachBatch(lambda df, batch_id: table.apply(agent_month_totals(df, staff), batch_id)))
     return _run(writer, available_now)
 
 
 def read_agent_month_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The current totals: the sum over all batches."""
-    return KeyedLog(spark, paths.output).rows().groupBy("month", "code", "manager", "director").agg(
-        F.sum("lines").alias("lines"), F.sum("amount").cast("decimal(28,0)").alias("amount"))
+    """The current totals."""
+    return month_table(spark, paths).read()
 
 
 def daily_seller_totals(payments: DataFrame, staff: DataFrame) -> DataFrame:
@@ -105,35 +120,38 @@ def daily_seller_totals(payments: DataFrame, staff: DataFrame) -> DataFrame:
         F.sum("lines").alias("lines"), F.sum("amount").alias("amount"))
 
 
+def day_table(spark: SparkSession, paths: StreamPaths) -> KeyedTable:
+    return summed(spark, paths.output, "paid_date date, channel_key string, code string, lines bigint, amount decimal(30,2)")
+
+
 def run_daily_channel_totals(spark: SparkSession, stream: DataFrame, staff: DataFrame, paths: StreamPaths,
                              available_now: bool = True):
-    """Add each batch's daily totals to a log; a replayed batch replaces its own."""
-    log = KeyedLog(spark, paths.output)
+    """Add each batch's totals to a table keyed by day, channel and seller."""
+    table = day_table(spark, paths)
     writer = (stream.writeStream.option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, batch_id: log.append(daily_seller_totals(df, staff), batch_id)))
+              .foreachBatch(lambda df, batch_id: table.apply(daily_seller_totals(df, staff), batch_id)))
     return _run(writer, available_now)
 
 
 def read_daily_channel_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The daily board per staff channel over all batches."""
-    return KeyedLog(spark, paths.output).rows().groupBy("paid_date", "channel_key").agg(
+    """The current daily board per staff channel."""
+    return day_table(spark, paths).read().groupBy("paid_date", "channel_key").agg(
         F.sum("lines").alias("lines"), F.count_distinct("code").alias("sellers"),
         F.sum("amount").cast("decimal(30,2)").alias("amount"),
     )
 
 
 def run_payments_upsert(spark: SparkSession, stream: DataFrame, paths: StreamPaths, available_now: bool = True):
-    """Merge every micro-batch of the feed into the keyed version log."""
-    log = KeyedLog(spark, paths.output)
+    """Merge every micro-batch of the feed into the stored current payments."""
+    current = CurrentPayments(spark, paths.output)
     writer = (stream.writeStream.option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, batch_id: log.append(df, batch_id)))
+              .foreachBatch(lambda df, batch_id: current.load(df, batch_id)))
     return _run(writer, available_now)
 
 
 def read_payments_upsert(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """One row per payment id: the version with the greatest load time."""
-    out = KeyedLog(spark, paths.output).latest_by_key(["payment_id"], order="loaded_at")
-    return out.select(*[f.name for f in PAYMENTS.fields])
+    return CurrentPayments(spark, paths.output).read().drop("versions")
 
 
 def unattributed_alerts_stream(stream: DataFrame, staff: DataFrame) -> DataFrame:
@@ -157,4 +175,4 @@ def run_unattributed_alerts(spark: SparkSession, stream: DataFrame, staff: DataF
 
 
 def read_unattributed_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.output)
+    return spark.read.schema(ALERTS).parquet(paths.output)

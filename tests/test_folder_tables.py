@@ -2,10 +2,13 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesboard.plans import jobs
+from salesboard.sources.schemas import PAYMENTS
 from salesboard.sources.tables import read_table
 from salesboard.streaming.payments import payments_stream
 
@@ -42,3 +45,20 @@ def test_a_rerun_replaces_a_day_that_lost_its_payments(spark, data_root, tmp_pat
     after = {r.report: r.row_count for r in jobs.daily_report_run(spark, str(tmp_path), as_of=day, output=output).collect()}
     detail = next(name for name in before if "detail" in name)
     assert before[detail] > 0 and after[detail] == 0
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_files_that_store_a_column_under_other_types(spark, tmp_path, fmt):
+    """Made-up amounts as decimals, as text (one of them unreadable) and as whole numbers."""
+    path = str(tmp_path / "the feed" / f"payments.{fmt}")
+    typed = spark.range(40).selectExpr("id payment_id", "cast(id + 0.5 as decimal(20,2)) amount", "'11' seller_phone")
+    text = spark.range(40, 80).selectExpr("id payment_id", "if(id = 50, '12abc', string(id)) amount")
+    whole = spark.range(80, 90).selectExpr("int(id) payment_id", "id amount")
+    for part in (typed.repartition(3), text.repartition(4), whole.coalesce(1), typed.coalesce(1)):
+        part.write.mode("append").format(fmt).save(path)
+    found = read_table(spark, str(tmp_path / "the feed"), "payments", fmt)
+    assert found.schema == PAYMENTS
+    rows = sorted((r.payment_id, r.amount, r.seller_phone) for r in found.where("payment_id <> 50").collect())
+    once = [(i, Decimal(i) + Decimal("0.5"), "11") for i in range(40)]
+    assert rows == sorted([*once, *once, *((i, Decimal(i), None) for i in range(51, 90)), *((i, Decimal(i), None) for i in range(40, 50))], key=lambda r: r[:2])
+    assert [r.amount for r in found.where("payment_id = 50").collect()] == [None]

@@ -6,8 +6,10 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from salesboard.operators.versions import KeyedLog, latest_versions
+from salesboard.operators.keyed_table import KeyedTable
+from salesboard.operators.versions import CurrentPayments, latest_versions
 from salesboard.plans import jobs
 from salesboard.sources.tables import load_inputs
 from tests.oracle import multiset
@@ -43,19 +45,33 @@ def test_report_sort_orders_rows(spark, sf):
     assert keys == sorted(keys)
 
 
-def test_version_log_batches_and_replays(spark, sf):
+def test_current_payments_after_batches_and_replays(spark, sf):
     payments = load_inputs(spark, sf).payments
-    once = latest_versions(payments).drop("versions")
-    log = KeyedLog(spark, os.path.join(tempfile.mkdtemp(prefix="log-"), "t"))
+    once = latest_versions(payments)
+    path = os.path.join(tempfile.mkdtemp(prefix="table-"), "t")
     bounds = payments.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    cut = bounds[0] + (bounds[1] - bounds[0]) / 2
-    log.append(payments.where(F.col("loaded_at") <= F.lit(cut)), 0)
-    log.append(payments.where(F.col("loaded_at") > F.lit(cut)), 1)
-    log.append(payments.where(F.col("loaded_at") > F.lit(cut)), 1)
-    merged = log.latest_by_key(["payment_id"], order="loaded_at")
-    assert multiset(merged.collect()) == multiset(once.collect())
-    versions = latest_versions(payments)
-    assert versions.where(F.col("versions") > 1).count() > 0
+    cuts = [bounds[0] + (bounds[1] - bounds[0]) * share for share in (0.5, 0.9, 0.95)]
+    part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col("loaded_at")))
+    for batch_id in (0, 1, 1, 0, 2, 3, 3):
+        CurrentPayments(spark, path).load(payments.where(part == batch_id), batch_id)
+    assert multiset(CurrentPayments(spark, path).read().collect()) == multiset(once.collect())
+    assert once.where(F.col("versions") > 1).count() > 0
+    CurrentPayments(spark, path).load(payments)
+    assert multiset(CurrentPayments(spark, path).read().collect()) == multiset(once.collect())
+
+
+def test_a_snapshot_holds_one_row_per_key(spark, tmp_path):
+    merge = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("k bigint, n bigint"), merge, share=0.5)
+    assert table.read().collect() == []
+    batch = lambda low, high: spark.range(low, high).select(F.col("id").alias("k"), F.lit(1).alias("n"))
+    table.apply(batch(0, 100), 0)
+    table.apply(batch(0, 30), 1)
+    assert table.snapshots.current().row_count == 100 and table.snapshots.current().through == 0
+    table.apply(batch(90, 120), 2)
+    assert table.snapshots.current().row_count == 120 == table.snapshots.read().count()
+    table.apply(batch(0, 30), 1)
+    assert table.read().agg(F.sum("n")).first()[0] == 160
 
 
 def test_latest_paid_date_probes_match_full_scan(spark, sf):

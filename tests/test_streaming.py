@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from salesboard.sources.schemas import PAYMENTS
 from salesboard.sources.tables import read_table
 from salesboard.streaming import payments as sp
 from tests.oracle import multiset
@@ -74,3 +75,19 @@ def test_restart_and_replay(spark, data_root, feed_parts, kind):
     got = read(spark, paths)
     assert list(got.columns) == list(want.columns)
     assert first == multiset(want.collect())
+
+
+@pytest.mark.parametrize("kind", sorted(JOBS))
+def test_a_feed_without_rows(spark, data_root, tmp_path, kind):
+    run, read, with_staff = JOBS[kind]
+    staff = read_table(spark, os.path.join(data_root, "sf0.001"), "staff")
+    (tmp_path / "feed").mkdir()
+    paths = sp.StreamPaths(str(tmp_path / "stream"))
+    for empty_file in (False, True):
+        if empty_file:
+            spark.createDataFrame([], PAYMENTS).write.parquet(str(tmp_path / "feed" / "payments.parquet"))
+        stream = sp.payments_stream(spark, str(tmp_path / "feed"))
+        run(spark, stream, *([staff] if with_staff else []), paths)
+        found = read(spark, paths)
+        assert found.collect() == []
+        assert found.columns == batch_answer(spark, kind, spark.createDataFrame([], PAYMENTS), staff).columns
