@@ -102,3 +102,11 @@ def upper_trim(col: Column | str) -> Column:
     if isinstance(col, str):
         col = F.col(col)
     return F.upper(F.trim(col))
+
+
+def normalize_phone(col: Column) -> Column:
+    """Digits only, a leading country code 84 read as 0, and a leading 0
+    added when missing."""
+    digits = F.regexp_replace(col, r"[^0-9]", "")
+    local = F.when(digits.startswith("84"), F.concat(F.lit("0"), F.substring(digits, 3, 1 << 30))).otherwise(digits)
+    return F.when(local.startswith("0"), local).otherwise(F.concat(F.lit("0"), local))

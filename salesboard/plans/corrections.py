@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesboard.config import tax_preset
+from salesboard.operators.attribution import in_channel
+from salesboard.operators.pricing import rated_payments
 from salesboard.sources.tables import Inputs
 
-MONEY = "decimal(38,2)"
+MONEY, BONUS = "decimal(38,2)", "decimal(38,6)"
 
 
 def reversals_by_agent(inputs: Inputs) -> DataFrame:
@@ -65,3 +68,36 @@ def report_overstatement_bridge(inputs: Inputs) -> DataFrame:
         total(F.col("current") * (F.col("matches") - 1)).alias("repeated_matches"),
         total("current").alias("real_amount"),
     )
+
+
+def commission_true_up(inputs: Inputs, channel: str = "Core Agency", preset: str = "agent") -> DataFrame:
+    """Per agent and month, the commission known when the month closed, the
+    commission due now, and the adjustment that settles the difference.
+
+    A month closes at its end: then the current version of a payment was the
+    last one loaded before.  All versions of a payment are brought together
+    once.  Versions that count in both states are summed per phone before they
+    meet the roster; only the few that count in one keep their payment_id."""
+    delivered = inputs.payments.where("loaded_at is not null").select("payment_id", "loaded_at", "paid_at", "seller_phone", "provider", "product", "amount")
+    versions = delivered.repartition("payment_id").groupBy("payment_id", "loaded_at").agg(
+        F.first(F.struct("paid_at", "seller_phone", "provider", "product", "amount")).alias("row"))
+    month = F.trunc(F.col("row.paid_at").cast("date"), "month")
+    closing = F.add_months(month, 1).cast("timestamp_ntz")
+    following = F.lead("loaded_at").over(Window.partitionBy("payment_id").orderBy("loaded_at"))
+    versions = versions.select(
+        "payment_id", "row.*", month.alias("month"), following.isNull().alias("due"),
+        ((F.col("loaded_at") < closing) & F.coalesce(following >= closing, F.lit(True))).alias("closed"))
+    counted = versions.where("month is not null and seller_phone is not null and (due or closed)")
+
+    tax = tax_preset(preset)
+    priced = rated_payments(counted, inputs.rates, (tax,))
+    bonus = F.col("bonus_rate_sum") * F.col(f"net_{tax.name}")
+    changed = F.when(F.col("due") != F.col("closed"), F.col("payment_id"))
+    per_phone = priced.groupBy("seller_phone", "month", changed.alias("changed_id")).agg(
+        F.sum(F.when(F.col("closed"), bonus)).alias("closed_bonus"), F.sum(F.when(F.col("due"), bonus)).alias("due_bonus"))
+    sellers = in_channel(inputs.staff, channel).select(F.col("phone").alias("seller_phone"), F.trim("code").alias("code"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(BONUS).alias(c)
+    sums = per_phone.join(sellers, "seller_phone").groupBy("month", "code").agg(
+        total("closed_bonus"), total("due_bonus"), F.count_distinct("changed_id").alias("changed_payments"))
+    return sums.select("month", "code", "closed_bonus", "due_bonus",
+                       (F.col("due_bonus") - F.col("closed_bonus")).cast(BONUS).alias("adjustment"), "changed_payments")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesboard.config import TAX_PRESETS, ReportConfig
 from salesboard.functions.money import tax_divisor
-from salesboard.functions.text import fold, trimmed_fold
+from salesboard.functions.text import fold, normalize_phone, trimmed_fold
 from salesboard.operators.attribution import is_manager_title
 
 
@@ -133,14 +133,6 @@ def unattributed_payments(payments: DataFrame, staff: DataFrame) -> DataFrame:
     )
 
 
-def normalize_phone(col) -> F.Column:
-    """Digits only, a leading country code 84 read as 0, and a leading 0
-    added when missing."""
-    digits = F.regexp_replace(col, r"[^0-9]", "")
-    local = F.when(digits.startswith("84"), F.concat(F.lit("0"), F.substring(digits, 3, 1 << 30))).otherwise(digits)
-    return F.when(local.startswith("0"), local).otherwise(F.concat(F.lit("0"), local))
-
-
 def seller_phone_near_misses(payments: DataFrame, staff: DataFrame) -> DataFrame:
     """Seller phones that match no roster phone as written but exactly one
     person once normalised."""

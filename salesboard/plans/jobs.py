@@ -528,3 +528,43 @@ def reversals_by_agent(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_overstatement_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month, why reported sales exceed real sales."""
     return corrections.report_overstatement_bridge(load_inputs(spark, source_dir))
+
+
+def commission_true_up(spark: SparkSession, source_dir: str, channel: str = "Core Agency", preset: str = "agent") -> DataFrame:
+    """Commission known when each month closed against the commission due now."""
+    return corrections.commission_true_up(load_inputs(spark, source_dir), channel, preset)
+
+
+def trusted_sales_load(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Load the feed into the trusted sales table and the quarantine; returns both together."""
+    from salesboard.plans.trusted import TrustedSales
+    from salesboard.sources.sinks import run_folder
+    store = TrustedSales(spark, output or run_folder(spark, "trusted_sales"))
+    store.load(load_inputs(spark, source_dir))
+    return store.all()
+
+
+def mistyped_amounts(spark: SparkSession, source_dir: str, factor: int = 100) -> DataFrame:
+    """Payments whose amount is far from what their product normally costs."""
+    from salesboard.plans.mistyped import mistyped_amounts as mistyped
+    return mistyped(spark, load_inputs(spark, source_dir).payments, factor)
+
+
+def agent_lapse_risk(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Each selling agent's risk of making no sale next month.
+
+    By default that is the month of the latest payment, estimated from the months before it."""
+    from salesboard.plans.lapse import agent_lapse_risk as risk
+    inputs = load_inputs(spark, source_dir)
+    if as_of is None:
+        latest = latest_paid_date(inputs.payments) or dt.date.today()
+        as_of = latest.replace(day=1) - dt.timedelta(days=1)
+    return risk(spark, inputs, as_of)
+
+
+def roster_export(spark: SparkSession, source_dir: str, output: str, as_of: dt.date | None = None) -> DataFrame:
+    """Keep today's roster in the dated history under ``output``; returns the rows kept for each day."""
+    from salesboard.operators.roster_history import RosterHistory
+    history_table = RosterHistory(spark, output)
+    history_table.add(load_inputs(spark, source_dir).staff, as_of or dt.date.today())
+    return history_table.read().groupBy("taken_on").count()

@@ -26,6 +26,7 @@ JOBS = {
     "attributed_payments": jobs.attributed_payments,
     "capped_score": blocks.capped_parts_job,
     "channel_month_summary": jobs.channel_month_summary,
+    "commission_true_up": jobs.commission_true_up,
     "conform": blocks.conform_job,
     "conform_payments": jobs.conform_payments_table,
     "conform_rates": jobs.conform_rates_table,
@@ -58,6 +59,7 @@ JOBS = {
     "manager_roster": blocks.manager_roster_job,
     "manager_sales_attainment": jobs.manager_sales_attainment,
     "managers_without_reports": jobs.managers_without_reports,
+    "mistyped_amounts": jobs.mistyped_amounts,
     "month_end_pace": jobs.month_end_pace,
     "monthly_agent_totals": jobs.monthly_agent_totals,
     "name_spelling_variants": jobs.name_spelling_variants,
@@ -99,6 +101,7 @@ JOBS = {
     "today_amount": blocks.today_amount_job,
     "today_flash": jobs.today_flash,
     "top_agents_by_director": jobs.top_agents_by_director,
+    "trusted_sales_load": jobs.trusted_sales_load,
     "unattributed_payments": jobs.unattributed_payments,
     "under_directors": blocks.under_directors_job,
     "unmatched_manager_names": jobs.unmatched_manager_names,
