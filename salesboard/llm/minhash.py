@@ -11,9 +11,12 @@ function; its sketch is the ``SKETCH`` smallest hashes.  The steps:
    so sets of up to ``FEW`` shingles also meet by two values in a row.
 3. Each list has a pivot, its smallest id.  Every other member is compared
    with the pivot, so a large group of copies costs one comparison a member.
-4. Members that did not link with their pivot may still link with each other.
-   They are compared in blocks, on their full sets, and a block returns one
-   link a member at most.
+4. Most members that did not link with their pivot belong to its group by
+   links in other lists.  Those that do not may still link with a member: with
+   one that links with the pivot only if they are fairly similar to the pivot
+   themselves (the distance of two sets is a metric), and with another one that
+   did not link.  These few are compared, in blocks and on their full sets,
+   with the members of other groups.
 
 A comparison with a pivot first estimates the similarity from the union of
 two sketches, against a bound more than four standard deviations below the
@@ -32,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesboard.llm.blocks import deal_blocks, smallest_reached, units
+from salesboard.llm.blocks import smallest_reached, units
 from salesboard.llm.components import components
 from salesboard.llm.words import mix, shingle_hashes
 from salesboard.sources.sinks import materialize
@@ -44,6 +47,7 @@ BLOCK = 128
 #: Shingles in one step of a block's matrix product.
 COLUMNS = 1 << 14
 SET = ["n_shingles", "set_a", "set_b"]
+UNIT = ["pivot", "kind", "seekers", "others"]
 
 
 def signature(text: Column) -> Column:
@@ -68,7 +72,7 @@ def signature(text: Column) -> Column:
 
 def least_estimate(percent: int) -> float:
     """Estimates below this belong to pairs under the threshold (4.5 standard deviations)."""
-    share = percent / 100
+    share = max(percent, 0) / 100
     return share - 4.5 * (share * (1 - share) / SKETCH) ** 0.5
 
 
@@ -99,16 +103,50 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(side[1], "b").join(side[0], "a").where(alike("text_a", "text_b")).select("a", "b").distinct()
 
 
-def links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between members of one pivot; ``members`` has pivot, id and text.
+def apart_from_pivots(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Who still has to be compared after the links with pivots.
+
+    ``members`` has pivot, id, linked and near (similar enough to the pivot for a
+    link with one that is linked); ``groups`` the node and component of all linked ids.
+    Returns pivot, kind, id, component and seeks: within a pivot and kind, each row that
+    seeks is to be compared with every other row that does not."""
+    component = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component"))
+    known = members.join(component("id"), "id", "left").join(component("pivot"), "pivot", "left")
+    known = known.select("pivot", "id", "linked", "near", F.coalesce("id_component", "id").alias("component"), F.coalesce("pivot_component", "pivot").alias("of_pivot"))
+    row = lambda rows, kind, seeks: rows.select("pivot", F.lit(kind).alias("kind"), "id", "component", F.lit(seeks).alias("seeks"))
+    strangers = known.where("not linked and near and component <> of_pivot")
+    # of those that did not link, all but the largest group seek
+    rest = known.where("not linked")
+    largest = rest.groupBy("pivot", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("pivot").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    rest = rest.join(largest, "pivot")
+    return (row(strangers, 0, True).unionByName(row(known.where("linked"), 0, False))
+            .unionByName(row(rest.where("component <> largest"), 1, True)).unionByName(row(rest, 1, False)))
+
+
+def deal_across(rows: DataFrame) -> DataFrame:
+    """The rows of ``apart_from_pivots`` dealt into units (pivot, kind, seekers, others) of
+    at most about ``BLOCK`` rows that seek and as many that do not; each row is in every unit that needs it."""
+    blocks = lambda seeks: F.ceil(F.count(F.when(F.col("seeks") == seeks, 1)) / BLOCK).cast("int")
+    sizes = rows.groupBy("pivot", "kind").agg(blocks(True).alias("seeking"), blocks(False).alias("sought")).where("seeking > 0 and sought > 0")
+    dealt = rows.join(sizes, ["pivot", "kind"])
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("seeks"), F.col("seeking")).otherwise(F.col("sought"))).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.when(F.col("seeks"), F.col("sought")).otherwise(F.col("seeking")) - 1))
+    dealt = dealt.withColumn("own", own).withColumn("other", every)
+    return dealt.select("pivot", "kind", F.when(F.col("seeks"), F.col("own")).otherwise(F.col("other")).alias("seekers"),
+                        F.when(F.col("seeks"), F.col("other")).otherwise(F.col("own")).alias("others"), "id", "component", "seeks")
+
+
+def links_across(dealt: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between rows that seek and rows that do not in each unit.
 
     The full sets of a unit are intersected at once, as a product of 0/1
     matrices over the shingles that several of them have.  What leaves a
-    unit is one link a member at most, to the smallest id of its component."""
+    unit is one link a row at most, to the smallest id that its links reach."""
 
     def link(unit: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        ids, own, texts = zip(*unit)
-        ids, own, sets = np.array(ids), np.array(own), [shingle_hashes(text) for text in texts]
+        ids, component, seeks, texts = zip(*unit)
+        ids, component, seeks, sets = np.array(ids), np.array(component), np.array(seeks), [shingle_hashes(text) for text in texts]
         size = np.array([len(s) for s in sets])
         values = np.concatenate(sets)
         order = np.argsort(values, kind="stable")
@@ -122,17 +160,17 @@ def links_in_blocks(members: DataFrame, percent: int) -> DataFrame:
             table = np.zeros((len(ids), COLUMNS), np.float32)
             table[row[low:high], column[low:high] - start] = 1
             common += table @ table.T
-        close = np.triu(100 * common >= percent * (size[:, None] + size[None, :] - common), 1)
-        if own.min() != own.max():
-            close &= own[:, None] != own[None, :]
+        close = 100 * common >= percent * (size[:, None] + size[None, :] - common)
+        close &= seeks[:, None] & ~seeks[None, :] & (component[:, None] != component[None, :])
         root = smallest_reached(ids, *np.nonzero(close))
         return root[root < ids], ids[root < ids]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for unit in units(batches, ["pivot", "low", "high"], ["id", "own", "text"]):
+        for unit in units(batches, UNIT, ["id", "component", "seeks", "text"]):
             yield pa.RecordBatch.from_arrays([*map(pa.array, link(unit))], ["a", "b"])
 
-    return deal_blocks(members, ["pivot"], "id", BLOCK).mapInArrow(compare, "a bigint, b bigint").distinct()
+    gathered = dealt.join(texts.withColumnRenamed("doc_id", "id"), "id").repartition(*UNIT).sortWithinPartitions(*UNIT)
+    return gathered.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def inverted_lists(sets: DataFrame, run: int) -> DataFrame:
@@ -163,15 +201,20 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int) ->
     texts = materialize(spark, docs.join(involved, "doc_id", "left_semi"), "compared_texts")
     about = sets.select("id", "n_shingles", "sketch")
     pivot = about.toDF("pivot", "pivot_shingles", "pivot_sketch")
-    near = members.join(about, "id").join(pivot, "pivot").where(similar_sizes("n_shingles", "pivot_shingles", percent))
-    near = near.where(estimate("sketch", "pivot_sketch") >= least_estimate(percent))
-    links = materialize(spark, confirmed(near.select(F.col("pivot").alias("a"), F.col("id").alias("b")), texts, percent), "pivot_links")
-
-    apart = members.join(links.select(F.col("a").alias("pivot"), F.col("b").alias("id")), ["pivot", "id"], "left_anti").select("pivot").distinct()
-    others = members.join(apart, "pivot", "left_semi").join(texts.withColumnRenamed("doc_id", "id"), "id")
-    links = links.unionByName(links_in_blocks(others, percent))
-
-    groups = components(spark, links).withColumnRenamed("node", "id")
+    fairly = 2 * percent - 100  # the least similarity with a pivot of what links with something linked to it
+    alike = lambda least: similar_sizes("n_shingles", "pivot_shingles", least) & (F.col("estimate") >= least_estimate(least))
+    pairs = members.join(about, "id").join(pivot, "pivot").withColumn("estimate", estimate("sketch", "pivot_sketch"))
+    pairs = materialize(spark, pairs.select("pivot", "id", alike(percent).alias("likely"), alike(fairly).alias("near")), "pivot_pairs")
+    links = materialize(spark, confirmed(pairs.where("likely").select(F.col("pivot").alias("a"), F.col("id").alias("b")), texts, percent), "pivot_links")
+    groups = components(spark, links)
+
+    linked = links.select(F.col("a").alias("pivot"), F.col("b").alias("id"), F.lit(True).alias("linked"))
+    pairs = pairs.join(linked, ["pivot", "id"], "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
+    apart = materialize(spark, deal_across(apart_from_pivots(pairs, groups)), "compared_again")
+    if not apart.isEmpty():
+        more = materialize(spark, links_across(apart, texts, percent), "more_links")
+        groups = components(spark, groups.select(F.col("component").alias("a"), F.col("node").alias("b")).where("a <> b").unionByName(more))
+    groups = groups.withColumnRenamed("node", "id")
     of_set = sets.drop("sketch").join(groups, "id", "left").select(*SET, F.coalesce("component", "id").alias("component"))
     found = signed.drop("sketch").join(of_set, SET, "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
