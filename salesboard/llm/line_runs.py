@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from salesboard.sources.sinks import materialize
 
 FAN_IN = 4
+#: Texts of this size are one batch; from there on, each doubling adds one, so that documents are read a few times only.
+BATCH_BYTES = 64 << 20
 MIN_CHARS, MIN_DOCS = 20, 3
 KEY = ["key_a", "key_b"]
 
@@ -90,10 +92,14 @@ class LineRuns:
         return materialize(self.spark, rows.sortWithinPartitions(*KEY), "line_runs")
 
 
-def batches(docs: DataFrame, count: int) -> list[DataFrame]:
-    """``docs`` in ``count`` ranges of doc_id of about equal size, largest ids first; NULL ids come last."""
-    cuts = docs.agg(F.percentile_approx("doc_id", [i / count for i in range(1, count)], 1000)).first()[0] or []
-    edges = [None, *sorted(set(cuts)), None]
+def batches(docs: DataFrame, count: int | None = None) -> list[DataFrame]:
+    """``docs`` in ``count`` ranges of doc_id of about equal size, largest ids
+    first; NULL ids come last.  By default the count follows the size of the texts."""
+    if count is None:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        count = 1 + (size // BATCH_BYTES).bit_length()
+    cuts = docs.agg(F.percentile_approx("doc_id", [i / count for i in range(1, count)], 1000)).first()[0] if count > 1 else None
+    edges = [None, *sorted(set(cuts or [])), None]
     doc_id = F.col("doc_id")
     found = []
     for low, high in reversed(list(zip(edges, edges[1:]))):
@@ -105,34 +111,37 @@ def batches(docs: DataFrame, count: int) -> list[DataFrame]:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS,
-                        n_batches: int = 2) -> DataFrame:
+                        n_batches: int | None = None) -> DataFrame:
     """``docs`` with each text replaced by its kept lines, and columns
     n_lines (before) and n_dropped.
 
     A key of at least ``min_chars`` characters in at least ``min_docs``
     documents keeps its lines only in the largest doc_id that holds it.
-    Other columns stay as they are; they must not be called n_lines or
-    n_dropped.  Rows that repeat a doc_id count as one document.  A NULL
+    Other columns stay as they are, whatever their names; one called n_lines
+    or n_dropped is replaced.  Rows that repeat a doc_id count as one document.  A NULL
     doc_id counts as no document of its own and is smaller than any other.
     Empty and NULL texts become one empty line."""
     runs = LineRuns(spark, min_docs, min_chars)
-    for batch in batches(docs.select("doc_id", "text"), n_batches):
+    texts = docs.select("doc_id", "text")
+    for batch in batches(texts, n_batches):
         runs.add(batch)
-    found = line_hashes(docs, False, min_chars).join(runs.repeated(), KEY)
+    found = line_hashes(texts, False, min_chars).join(runs.repeated(), KEY)
     lost = found.where(F.col("doc_id").isNull() | (F.col("doc_id") < F.col("last_doc")))
-    lost = lost.groupBy(F.col("doc_id").alias("lost_id"), F.col("row_hash").alias("lost_hash")).agg(F.array_sort(F.collect_list("pos")).alias("lost"))
-    same = F.col("doc_id").eqNullSafe(F.col("lost_id")) & (F.xxhash64("text") == F.col("lost_hash"))
-    return keep_lines(docs.join(lost, same, "left").drop("lost_id", "lost_hash"))
-
-
-def keep_lines(docs: DataFrame) -> DataFrame:
-    """Apply the sorted line numbers in ``lost``: the slices of lines between them stay."""
-    every = lines(F.col("text"))
-    ends = F.concat(F.coalesce("lost", F.array().cast("array<int>")), F.array(F.size(every)))
-    starts = F.concat(F.array(F.lit(-1)), F.coalesce("lost", F.array().cast("array<int>")))
-    pieces = F.zip_with(starts, ends, lambda a, b: F.slice(F.col("all_lines"), a + 2, b - a - 1))
-    return (docs.withColumn("all_lines", every).withColumn("kept_pieces", pieces)
-            .withColumn("text", F.array_join(F.flatten("kept_pieces"), "\n"))
-            .withColumn("n_lines", F.size("all_lines").cast("bigint"))
-            .withColumn("n_dropped", F.coalesce(F.size("lost"), F.lit(0)).cast("bigint"))
-            .drop("all_lines", "kept_pieces", "lost"))
+    lost = lost.groupBy("doc_id", "row_hash").agg(F.array_sort(F.collect_list("pos")).alias("lost"))
+    # whole rows are one column here, so that no name of theirs meets one of ours
+    rows = docs.select(F.struct("*").alias("row"))
+    row = lambda name: F.col("row").getField(name)
+    joined = rows.join(lost, row("doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(row("text")) == F.col("row_hash")), "left")
+    kept = joined.select("row", "lost", lines(row("text")).alias("lines"))
+    counts = {"n_lines": F.size("lines").cast("bigint"), "n_dropped": F.coalesce(F.size("lost"), F.lit(0)).cast("bigint")}
+    others = [(kept_text() if name == "text" else row(name)).alias(name) for name in docs.columns if name not in counts]
+    return kept.select(*others, *[count.alias(name) for name, count in counts.items()])
+
+
+def kept_text() -> Column:
+    """``lines`` without those whose sorted numbers are in ``lost``: the slices between them stay."""
+    lost = F.coalesce("lost", F.array().cast("array<int>"))
+    ends = F.concat(lost, F.array(F.size("lines")))
+    starts = F.concat(F.array(F.lit(-1)), lost)
+    pieces = F.zip_with(starts, ends, lambda a, b: F.slice(F.col("lines"), a + 2, b - a - 1))
+    return F.array_join(F.flatten(pieces), "\n")
