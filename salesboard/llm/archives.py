@@ -22,6 +22,7 @@ import io
 import zlib
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -99,11 +100,15 @@ def write_archives(spark: SparkSession, pages: DataFrame, location: str, file_by
     without_id, bounds = shard_bounds(pages, shard_bytes)
     found = pages.withColumn("digest", F.lit(None).cast("string")).withColumn("refers_to", F.lit(None).cast("bigint"))
     earlier = revisits(pages).select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "digest", "refers_to")
-    cuts = F.array(*map(F.lit, bounds)) if bounds else F.array().cast("array<bigint>")
-    shard = F.size(F.filter(cuts, lambda x: x <= F.col("page_id"))) + without_id
+    starts = spark.sparkContext.broadcast(np.array(bounds, np.int64))  # eight bytes a shard, and none of them in the plan
+
+    @F.arrow_udf("int")
+    def shard(page_ids: pa.Array) -> pa.Array:
+        return pa.array((np.searchsorted(starts.value, page_ids.fill_null(0).to_numpy(), side="right") + without_id).astype(np.int32))
+
     payload = F.coalesce("digest", F.sha1(F.encode(F.coalesce("html", F.lit("")), "UTF-8")))
     loose = F.pmod(F.xxhash64(payload), F.lit(max(1, without_id)))
-    rows = earlier.unionByName(found).withColumn("shard", F.when(F.col("page_id").isNull(), loose).otherwise(shard).cast("int"))
+    rows = earlier.unionByName(found).withColumn("shard", F.when(F.col("page_id").isNull(), loose).otherwise(shard("page_id")).cast("int"))
     # a revisit's row comes just before its page, so the writer needs no join of payloads
     rows = rows.repartitionById(without_id + len(bounds) + 1, "shard").sortWithinPartitions("shard", "page_id", F.col("digest").isNull(), "url", F.xxhash64("html"))
 
@@ -169,8 +174,11 @@ def parse(stream: io.BufferedIOBase) -> Iterator[tuple]:
             head[name] = value
         payload = stream.read(int(head["Content-Length"]))
         number = lambda name: int(head[name][len("<urn:page:"):-1] or -1) if head.get(name, "<urn:page:>") != "<urn:page:>" else None
-        yield (number("WARC-Record-ID"), head.get("WARC-Target-URI"), head["WARC-Type"], number("WARC-Refers-To"), int(head["X-Payload-Length"]),
-               base64.b32decode(head["WARC-Payload-Digest"].removeprefix("sha1:")).hex(), payload if head["WARC-Type"] == "response" else None)
+        size, digest = int(head["X-Payload-Length"]), base64.b32decode(head["WARC-Payload-Digest"].removeprefix("sha1:"))
+        stored = head["WARC-Type"] == "response"
+        if stored and (len(payload), hashlib.sha1(payload).digest()) != (size, digest):
+            raise ValueError(f"the payload of {head['WARC-Record-ID']} is damaged")
+        yield (number("WARC-Record-ID"), head.get("WARC-Target-URI"), head["WARC-Type"], number("WARC-Refers-To"), size, digest.hex(), payload if stored else None)
 
 
 def read_archives(spark: SparkSession, location: str, batch_bytes: int = 16 << 20) -> DataFrame:
