@@ -43,7 +43,7 @@ from salesboard.sources.sinks import materialize
 SKETCH, LISTS, RUN = 128, 40, 3
 FEW = 5
 #: Members of a list that are compared with each other at a time.
-BLOCK = 128
+BLOCK = 256
 #: Shingles in one step of a block's matrix product.
 COLUMNS = 1 << 14
 SET = ["n_shingles", "set_a", "set_b"]
@@ -126,27 +126,34 @@ def apart_from_pivots(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 def deal_across(rows: DataFrame) -> DataFrame:
     """The rows of ``apart_from_pivots`` dealt into units (pivot, kind, seekers, others) of
-    at most about ``BLOCK`` rows that seek and as many that do not; each row is in every unit that needs it."""
+    at most about ``BLOCK`` rows that seek and as many that do not; each row is in every unit that needs it.
+
+    Where most of those that did not link seek, all of them are compared with
+    each other instead, which takes half the rows."""
     blocks = lambda seeks: F.ceil(F.count(F.when(F.col("seeks") == seeks, 1)) / BLOCK).cast("int")
     sizes = rows.groupBy("pivot", "kind").agg(blocks(True).alias("seeking"), blocks(False).alias("sought")).where("seeking > 0 and sought > 0")
-    dealt = rows.join(sizes, ["pivot", "kind"])
+    most = (F.col("kind") == 1) & (2 * F.col("seeking") >= F.col("sought"))
+    dealt = rows.join(sizes.withColumn("most", most), ["pivot", "kind"]).where("not (most and seeks)")
     own = F.pmod(F.xxhash64("id"), F.when(F.col("seeks"), F.col("seeking")).otherwise(F.col("sought"))).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.when(F.col("seeks"), F.col("sought")).otherwise(F.col("seeking")) - 1))
+    every = F.explode(F.sequence(F.lit(0), F.when(F.col("seeks") | F.col("most"), F.col("sought")).otherwise(F.col("seeking")) - 1))
     dealt = dealt.withColumn("own", own).withColumn("other", every)
-    return dealt.select("pivot", "kind", F.when(F.col("seeks"), F.col("own")).otherwise(F.col("other")).alias("seekers"),
-                        F.when(F.col("seeks"), F.col("other")).otherwise(F.col("own")).alias("others"), "id", "component", "seeks")
+    unit = {
+        "seekers": F.when(F.col("most"), F.least("own", "other")).when(F.col("seeks"), F.col("own")).otherwise(F.col("other")),
+        "others": F.when(F.col("most"), F.greatest("own", "other")).when(F.col("seeks"), F.col("other")).otherwise(F.col("own")),
+    }
+    return dealt.select("pivot", "kind", *[block.alias(name) for name, block in unit.items()], "id", "component")
 
 
 def links_across(dealt: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between rows that seek and rows that do not in each unit.
+    """Links (a, b) between the rows of a unit that belong to different components.
 
     The full sets of a unit are intersected at once, as a product of 0/1
     matrices over the shingles that several of them have.  What leaves a
     unit is one link a row at most, to the smallest id that its links reach."""
 
     def link(unit: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        ids, component, seeks, texts = zip(*unit)
-        ids, component, seeks, sets = np.array(ids), np.array(component), np.array(seeks), [shingle_hashes(text) for text in texts]
+        ids, component, texts = zip(*unit)
+        ids, component, sets = np.array(ids), np.array(component), [shingle_hashes(text) for text in texts]
         size = np.array([len(s) for s in sets])
         values = np.concatenate(sets)
         order = np.argsort(values, kind="stable")
@@ -161,12 +168,12 @@ def links_across(dealt: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             table[row[low:high], column[low:high] - start] = 1
             common += table @ table.T
         close = 100 * common >= percent * (size[:, None] + size[None, :] - common)
-        close &= seeks[:, None] & ~seeks[None, :] & (component[:, None] != component[None, :])
+        close &= component[:, None] != component[None, :]
         root = smallest_reached(ids, *np.nonzero(close))
         return root[root < ids], ids[root < ids]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for unit in units(batches, UNIT, ["id", "component", "seeks", "text"]):
+        for unit in units(batches, UNIT, ["id", "component", "text"]):
             yield pa.RecordBatch.from_arrays([*map(pa.array, link(unit))], ["a", "b"])
 
     gathered = dealt.join(texts.withColumnRenamed("doc_id", "id"), "id").repartition(*UNIT).sortWithinPartitions(*UNIT)
