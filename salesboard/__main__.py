@@ -2,6 +2,7 @@
 
     python -m salesboard daily_report_run /data/sales --as-of 2025-06-15 --output /shared/reports
     python -m salesboard manager_report /data/sales --output /shared/out/manager --format csv
+    python -m salesboard director_report /data/sales --director "Trần An" --hired 2025-02-01 2025-02-28
     python -m salesboard --list
 
 Jobs are the functions of ``salesboard.plans.jobs`` and
@@ -40,6 +41,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job to run")
     parser.add_argument("source_dir", nargs="?", help="folder holding staff, payments and rates")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="reporting day (YYYY-MM-DD)")
+    parser.add_argument("--channel", help="staff channel to report on")
+    parser.add_argument("--director", dest="directors", action="append", help="report on this director only; may be given several times")
+    parser.add_argument("--hired", dest="hire_window", nargs=2, type=dt.date.fromisoformat, metavar=("FIRST", "LAST"),
+                        help="first and last start day that counts as a new hire")
     parser.add_argument("--work", help="folder in which a stream job keeps its progress, to resume from")
     parser.add_argument("--output", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
@@ -62,12 +67,16 @@ def main(argv: list[str] | None = None) -> int:
     spark = active or (SparkSession.builder.getOrCreate() if submitted else build_session("local[*]"))
     work_dir(spark)
     fn = known[args.job]
+    accepted = inspect.signature(fn).parameters
     kwargs = {}
-    if args.as_of and "as_of" in inspect.signature(fn).parameters:
-        kwargs["as_of"] = args.as_of
-    if args.work and "work" in inspect.signature(fn).parameters:
-        kwargs["work"] = args.work
-    writes_itself = "output" in inspect.signature(fn).parameters
+    for name in ("as_of", "work", "channel", "directors", "hire_window"):
+        value = getattr(args, name)
+        if value is None:
+            continue
+        if name not in accepted and ("params" not in accepted or name == "work"):
+            parser.error(f"{args.job} takes no {name.replace('_', ' ')}")
+        kwargs[name] = tuple(value) if isinstance(value, list) else value
+    writes_itself = "output" in accepted
     if args.output and writes_itself:
         kwargs["output"] = args.output
     result = fn(spark, args.source_dir, **kwargs)

@@ -37,13 +37,6 @@ def as_date(col: Column | str) -> Column:
     return col.try_cast("date")
 
 
-def month_of(col: Column | str) -> Column:
-    """First day of the month of a date or timestamp."""
-    if isinstance(col, str):
-        col = F.col(col)
-    return F.trunc(col.cast("date"), "month")
-
-
 def report_date(as_of: dt.date | None = None) -> Column:
     """The reporting day: ``as_of`` when given, else today's date."""
     return date_literal(as_of) if as_of is not None else F.current_date()

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from salesboard.config import CIVIL_LIABILITY, PRODUCT_LIABILITY, TaxPreset, tax_preset
-from salesboard.functions.text import fold, fold_text
+from salesboard.functions.text import fold_text
 
 WHOLE = "decimal(18,0)"
 
@@ -55,11 +55,6 @@ def net_revenue(amount: Column, product_key: Column, preset: str | TaxPreset) ->
     return F.round(amount / divisor, 0).try_cast(WHOLE)
 
 
-def product_net_revenue(amount: Column, product: Column, preset: str | TaxPreset) -> Column:
-    """``net_revenue`` for a raw product name."""
-    return net_revenue(amount, fold(product), preset)
-
-
 def format_amount(col: Column | str, separator: str = ",") -> Column:
     """Whole number with thousands separators, for exported reports."""
     if isinstance(col, str):

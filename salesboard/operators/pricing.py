@@ -211,19 +211,6 @@ class MonthSales:
         return f"{measure}_{name}"
 
 
-def _priced_sums(this, presets: tuple[TaxPreset, ...], today) -> list:
-    k = F.col("rate_rows")
-    aggs = [
-        F.sum(F.when(this, F.col("whole") * k)).alias("amount"),
-        F.sum(F.when(this & today, F.col("whole") * k)).alias("today_amount"),
-        F.sum(F.when(this, k)).alias("lines"),
-    ]
-    for preset in presets:
-        for measure in ("net", "bonus", "conv"):
-            aggs.append(F.sum(F.when(this, F.col(f"{measure}_{preset.name}"))).alias(f"{measure}_{preset.name}"))
-    return aggs
-
-
 def month_sales(payments: DataFrame, rates: DataFrame, as_of: dt.date,
                 presets: tuple[TaxPreset, ...] | None = None, mode: str = "calendar") -> MonthSales:
     """Reduce last month and ``as_of``'s month of the feed per seller phone

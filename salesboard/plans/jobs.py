@@ -10,6 +10,7 @@ reports the same day.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace as _replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,6 @@ def _setup(spark: SparkSession, source_dir: str, as_of, params) -> tuple[Inputs,
 def materialized_month_sales(spark: SparkSession, inputs: Inputs, cfg: ReportConfig):
     """The month's per-phone sums, written once as a table in the shared work
     folder so every report level reads them instead of rescanning the feed."""
-    from dataclasses import replace as _replace
     from salesboard.sources.sinks import materialize
     sales = reports.report_month_sales(inputs, cfg)
     return _replace(sales, sums=materialize(spark, sales.sums, "month_sales"))
@@ -271,7 +271,6 @@ def hire_cohort_activity(spark: SparkSession, source_dir: str, **params) -> Data
 def _monthly_setup(spark, source_dir, params):
     """Inputs, configuration, the reduced feed written once to the shared work
     folder, and the months it covers."""
-    from dataclasses import replace as _replace
     from salesboard.sources.sinks import materialize
     inputs = load_inputs(spark, source_dir)
     cfg = ReportConfig(as_of=dt.date.today(), **params)
@@ -494,11 +493,21 @@ def reporting_chain_resolution(spark: SparkSession, source_dir: str) -> DataFram
     return resolve_chains(load_inputs(spark, source_dir).staff)
 
 
-def sales_forecast_next_month(spark: SparkSession, source_dir: str, **params) -> DataFrame:
-    """Trend forecast of each director's converted sales for the next month."""
+def sales_forecast_next_month(spark: SparkSession, source_dir: str, window: int = 12, **params) -> DataFrame:
+    """Trend forecast of each director's converted sales for the next month, from the last ``window`` months."""
+    from salesboard.config import add_months
+    from salesboard.functions.dates import month_starts, ts_literal
     from salesboard.plans.forecast import sales_forecast_next_month as forecast
-    inputs, cfg, months, sales = _monthly_setup(spark, source_dir, params)
-    return forecast(inputs, cfg, months, sales=sales)
+    from salesboard.sources.sinks import materialize
+    inputs = load_inputs(spark, source_dir)
+    cfg = report_config(inputs, **params)
+    since = max(add_months(cfg.month_start, 1 - window), history.SINCE)
+    sales = history.history_sales(inputs, since)
+    sales = _replace(sales, sums=materialize(spark, sales.sums, "recent_sales"))
+    months = history.months_of(sales)
+    if months and not inputs.payments.where((F.col("paid_at") >= ts_literal(history.SINCE)) & (F.col("paid_at") < ts_literal(since))).isEmpty():
+        months = month_starts(since, months[-1])  # the feed is older, so a first month without sales counts as well
+    return forecast(inputs, cfg, months, window, sales=sales)
 
 
 def agent_tenure_productivity(spark: SparkSession, source_dir: str, channel: str = "Core Agency",

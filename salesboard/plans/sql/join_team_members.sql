@@ -35,14 +35,6 @@ totals AS (
      AND replace(strip_accents(lower(r.product)), 'đ', 'd') = l.product_key
     GROUP BY ALL
 ),
-sales AS (
-    SELECT replace(strip_accents(lower(director)), 'đ', 'd') AS director_key, min(director) AS director,
-           sum(amount) AS amount, sum(converted_sales) AS converted_sales,
-           sum(net_revenue) AS net_revenue, sum(est_bonus) AS est_bonus
-    FROM totals
-    WHERE director IS NOT NULL AND director <> '0'
-    GROUP BY 1
-),
 managers AS (
     SELECT DISTINCT code, name, title, CAST(started_at AS DATE) AS start_date, director
     FROM staff WHERE upper(title) LIKE '%BDM%'

@@ -91,3 +91,18 @@ def test_command_line_runs_a_job(spark, sf, capsys):
         main(["director_report", sf, "--output", out])
     assert main(["--list"]) == 0
     assert "daily_report_run" in capsys.readouterr().out
+
+
+def test_command_line_report_parameters(spark, sf, tmp_path):
+    from salesboard.__main__ import main
+    director = jobs.director_report(spark, sf).orderBy("director").first().director
+    out = str(tmp_path / "director")
+    assert main(["director_report", sf, "--director", director, "--hired", "2024-01-01", "2025-06-30", "--output", out]) == 0
+    window = (dt.date(2024, 1, 1), dt.date(2025, 6, 30))
+    want = jobs.director_report(spark, sf, directors=(director,), hire_window=window)
+    assert multiset(spark.read.parquet(out).collect()) == multiset(want.collect()) and want.count() == 1
+    assert main(["agent_month_totals", os.path.join(os.path.dirname(sf), "sf0.01"), "--channel", "Elite", "--output", str(tmp_path / "elite")]) == 0
+    channels = {r.channel for r in spark.read.parquet(str(tmp_path / "elite")).select("channel").distinct().collect()}
+    assert channels and {c.strip().lower() for c in channels} == {"elite"}
+    with pytest.raises(SystemExit):
+        main(["conform_rates_table", sf, "--channel", "Elite"])
