@@ -559,6 +559,28 @@ def mistyped_amounts(spark: SparkSession, source_dir: str, factor: int = 100) ->
     return mistyped(spark, load_inputs(spark, source_dir).payments, factor)
 
 
+def missing_feed_deliveries(spark: SparkSession, source_dir: str, share: float = 0.5) -> DataFrame:
+    """Days on which a sales channel delivered far fewer payments than usual."""
+    from salesboard.plans.feed_checks import missing_feed_deliveries as missing
+    return missing(load_inputs(spark, source_dir).payments, share)
+
+
+def missing_rate_proposals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products sold without a commission rate, with the rated product that each one names."""
+    from salesboard.plans.rate_proposals import missing_rate_proposals as proposals
+    inputs = load_inputs(spark, source_dir)
+    return proposals(inputs.payments, inputs.rates)
+
+
+def trusted_roster_load(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Load the roster into the trusted roster and the quarantine; returns both together."""
+    from salesboard.plans.trusted_roster import TrustedRoster
+    from salesboard.sources.sinks import run_folder
+    store = TrustedRoster(spark, output or run_folder(spark, "trusted_roster"))
+    store.load(load_inputs(spark, source_dir).staff)
+    return store.all()
+
+
 def agent_lapse_risk(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Each selling agent's risk of making no sale next month.
 

@@ -59,6 +59,8 @@ JOBS = {
     "manager_roster": blocks.manager_roster_job,
     "manager_sales_attainment": jobs.manager_sales_attainment,
     "managers_without_reports": jobs.managers_without_reports,
+    "missing_feed_deliveries": jobs.missing_feed_deliveries,
+    "missing_rate_proposals": jobs.missing_rate_proposals,
     "mistyped_amounts": jobs.mistyped_amounts,
     "month_end_pace": jobs.month_end_pace,
     "monthly_agent_totals": jobs.monthly_agent_totals,
@@ -101,6 +103,7 @@ JOBS = {
     "today_amount": blocks.today_amount_job,
     "today_flash": jobs.today_flash,
     "top_agents_by_director": jobs.top_agents_by_director,
+    "trusted_roster_load": jobs.trusted_roster_load,
     "trusted_sales_load": jobs.trusted_sales_load,
     "unattributed_payments": jobs.unattributed_payments,
     "under_directors": blocks.under_directors_job,
