@@ -7,13 +7,14 @@ grams of ``GRAM`` bytes with the smallest hash are anchors, and equal strings
 have equal anchors.
 
 1. Every document reports its anchors; those seen in one document only are
-   dropped.  Hashes travel packed, by ranges of the hash.
+   dropped.  Hashes travel packed, by ranges of the hash; many ranges are
+   reached through levels of wider ones.
 2. Documents with repeated anchors make sorted runs of the suffixes that
    start there, front-coded, with the bytes before the anchor as a tail.  Of
    equal suffixes in a run only those of the smallest doc_id are sent; the
    others are settled at once, so a passage in a third of all documents
    sends one suffix a run.
-3. Ranges of suffixes are merged by loser trees.  Where neighbours share an
+3. Ranges of suffixes are merged by loser trees, level by level.  Where neighbours share an
    anchor, the strings around it are settled by the smallest doc_id that has each.
 4. The settled spans are cut out of the texts.
 """
@@ -22,11 +23,12 @@ from __future__ import annotations
 
 import hashlib
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,8 @@ BEFORE = LENGTH - GRAM
 KEY_BYTES = 5 + LENGTH + BEFORE + 2
 #: Bytes of text whose anchors or suffixes form one run, and that one range of hashes stands for.
 RUN_BYTES, RANGE_BYTES = 8 << 20, 12 << 20
+#: Rows that a run or task sends at each level of an exchange.
+FAN = 256
 #: Settled spans in one row, and suffixes that are settled at once.
 STEP = 30_000
 LOW = np.uint64((1 << 40) - 1)
@@ -81,57 +85,116 @@ def text_runs(batches: Iterable[pa.RecordBatch], columns: list[str]) -> Iterator
     yield rows
 
 
+def widths(ranges: int) -> list[int]:
+    """How many ranges a row stands for at each level of an exchange, down to one.
+
+    A task sends at most about ``FAN`` rows a level, so that rows grow in
+    proportion to the text and not with the product of runs and ranges."""
+    depth = 1
+    while FAN**depth < ranges:
+        depth += 1
+    fan = next(fan for fan in range(1, FAN + 1) if fan**depth >= ranges)
+    return [fan**level for level in reversed(range(depth))]
+
+
+def deal(place: np.ndarray, width: int, ranges: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The task to send to and the positions in ``place`` (a range each) for every group of ``width`` ranges.
+
+    The tasks of a group's ranges share its rows: each sending task uses one of them."""
+    group = place // width
+    order = np.argsort(group, kind="stable")
+    turn = TaskContext.get().partitionId()
+    for mine in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []:
+        first = int(group[mine[0]]) * width
+        yield first + turn % min(width, ranges - first), mine
+
+
+def one_holder(grams: np.ndarray, docs: np.ndarray, several: np.ndarray) -> tuple[tuple, tuple]:
+    """Each gram with its smallest doc_id and whether it has several (``several``
+    says so of what was left out before), and the pairs of gram and doc_id beyond that."""
+    order = np.lexsort((docs, grams))
+    grams, docs, several = grams[order], docs[order], several[order]
+    new = np.append(True, grams[1:] != grams[:-1])[: len(grams)]
+    starts = np.flatnonzero(new)
+    if not len(starts):
+        return (grams, docs, several), (grams, docs)
+    first = np.repeat(docs[starts], np.diff(np.append(starts, len(grams))))
+    more = docs > first
+    more[1:] &= (docs[1:] != docs[:-1]) | new[1:]
+    return (grams[starts], docs[starts], np.logical_or.reduceat(several | more, starts)), (grams[more], docs[more])
+
+
 def repeated_anchors(docs: DataFrame, ranges: int) -> DataFrame:
-    """doc_id and grams (the low 40 bits of each hash, packed by ``squeeze``) of anchors found in two documents or more."""
+    """doc_id and grams (the low 40 bits of each hash, packed by ``squeeze``) of anchors found in two documents or more.
+
+    Of the documents that share an anchor in one run, or in one task of a
+    later level, only the first goes on to be compared; the others are known
+    to repeat it.  So no task holds all documents of an anchor."""
+    levels = widths(ranges)
+    kind = "part int, grams binary, ids binary, several binary"
+
+    def row(part: int, grams: np.ndarray, docs: np.ndarray, several: np.ndarray | None = None) -> pa.RecordBatch:
+        values = squeeze(grams), squeeze(docs), None if several is None else squeeze(several)
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *(pa.array([v], pa.binary()) for v in values)], ["part", "grams", "ids", "several"])
+
+    def send(width: int, grams: np.ndarray, docs: np.ndarray, several: np.ndarray) -> Iterator[pa.RecordBatch]:
+        (grams, docs, several), (known, holders) = one_holder(grams, docs, several)
+        if len(known):
+            yield row(int(holders[0] % ranges), known & LOW, holders)
+        for part, mine in deal(((grams >> np.uint64(40)) % np.uint64(ranges)).astype(np.int64), width, ranges):
+            yield row(part, grams[mine] if width > 1 else grams[mine] & LOW, docs[mine], several[mine])
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_runs(batches, ["doc_id"]):
-            if not rows:
-                continue
-            ids = np.array([doc for _, doc in rows], np.int64)
+        for rows in filter(None, text_runs(batches, ["doc_id"])):
             found = [anchors(data)[1] for data, _ in rows]
-            doc, gram = np.repeat(np.arange(len(ids)), [*map(len, found)]), np.concatenate(found)
-            part = ((gram >> np.uint64(40)) % np.uint64(ranges)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            ends = np.searchsorted(part[order], np.arange(ranges + 1))
-            for p in range(ranges):
-                mine = order[ends[p] : ends[p + 1]]
-                if len(mine):
-                    present, own = np.unique(doc[mine], return_inverse=True)
-                    packed = (gram[mine] & LOW).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
-                    yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32()), pa.array([ids[present].tobytes()]), pa.array([packed.tobytes()]),
-                                                      pa.array([own.astype(np.uint32 if len(present) > 65535 else np.uint16).tobytes()])], ["part", "ids", "grams", "owners"])
+            grams = np.concatenate(found)
+            yield from send(levels[0], grams, np.repeat(np.array([doc for _, doc in rows], np.int64), [*map(len, found)]), np.zeros(len(grams), bool))
+
+    def received(batches: Iterator[pa.RecordBatch], waiting: list[tuple]) -> Iterator[tuple]:
+        """The pairs known to be repeated; the others are added to ``waiting``."""
+        for grams, ids, several in (r for b in batches for r in zip(*(b[c].to_pylist() for c in ("grams", "ids", "several")))):
+            pairs = expand(grams, np.uint64), expand(ids, np.int64)
+            if several is None:
+                yield pairs
+            else:
+                waiting.append((*pairs, expand(several, bool)))
+
+    def forward(width: int) -> Callable:
+        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting = []
+            for pairs in received(batches, waiting):
+                yield row(TaskContext.get().partitionId(), *pairs)
+            if waiting:
+                yield from send(width, *map(np.concatenate, zip(*waiting)))
+
+        return combine
+
+    def by_document(width: int, grams: np.ndarray, docs: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for part, mine in deal((mix(docs.astype(np.uint64)) % np.uint64(ranges)).astype(np.int64), width, ranges):
+            mine = mine[np.argsort(docs[mine], kind="stable")]
+            yield row(part, grams[mine], docs[mine])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, docs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for ids, packed, own in (row for b in batches for row in zip(b["ids"].to_pylist(), b["grams"].to_pylist(), b["owners"].to_pylist())):
-            ids, packed = np.frombuffer(ids, np.int64), np.frombuffer(packed, np.uint8).reshape(-1, 5)
-            wide = np.zeros((len(packed), 8), np.uint8)
-            wide[:, :5] = packed
-            grams.append(wide.view("<u8").ravel())
-            docs.append(ids[np.frombuffer(own, np.uint32 if len(own) == 4 * len(packed) else np.uint16)])
-        grams, docs = np.concatenate(grams), np.concatenate(docs)
-        order = np.argsort(grams, kind="stable")
-        grams, docs = grams[order], docs[order]
-        starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.empty(0, np.int64)
-        if not len(starts):
-            return
-        several = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts)
-        kept = np.repeat(several, np.diff(np.append(starts, len(grams))))
-        grams, docs = grams[kept], docs[kept]
-        bucket = (mix(docs.astype(np.uint64)) % np.uint64(ranges)).astype(np.int64)
-        order = np.lexsort((docs, bucket))
-        grams, docs = grams[order], docs[order]
-        ends = np.searchsorted(bucket[order], np.arange(ranges + 1))
-        for i in np.flatnonzero(np.diff(ends)):
-            mine = slice(ends[i], ends[i + 1])
-            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([squeeze(docs[mine])]), pa.array([squeeze(grams[mine])])], ["bucket", "ids", "grams"])
+        waiting = []
+        for pairs in received(batches, waiting):
+            yield from by_document(levels[0], *pairs)
+        if waiting:
+            (grams, docs, several), more = one_holder(*map(np.concatenate, zip(*waiting)))
+            yield from by_document(levels[0], *map(np.concatenate, zip((grams[several], docs[several]), more)))
+
+    def regroup(width: int) -> Callable:
+        def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = list(received(batches, []))
+            if rows:
+                yield from by_document(width, *map(np.concatenate, zip(*rows)))
+
+        return pass_on
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(expand(i, np.int64), expand(g, np.uint64)) for b in batches for i, g in zip(b["ids"].to_pylist(), b["grams"].to_pylist())]
+        rows = list(received(batches, []))
         if not rows:
             return
-        docs, grams = map(np.concatenate, zip(*rows))
+        grams, docs = map(np.concatenate, zip(*rows))
         order = np.argsort(docs, kind="stable")
         ids, at = np.unique(docs[order], return_index=True)
         grams, at = grams[order], np.append(at, len(docs))
@@ -139,9 +202,11 @@ def repeated_anchors(docs: DataFrame, ranges: int) -> DataFrame:
             ends = at[i : i + 10_001]
             yield pa.RecordBatch.from_arrays([pa.array(ids[i : i + 10_000]), pa.array([squeeze(grams[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())], ["doc_id", "grams"])
 
-    packed = docs.mapInArrow(report, "part int, ids binary, grams binary, owners binary")
-    found = packed.repartitionById(ranges, "part").drop("part").mapInArrow(compare, "bucket int, ids binary, grams binary")
-    return found.repartitionById(ranges, "bucket").drop("bucket").mapInArrow(gather, "doc_id bigint, grams binary")
+    # in a fixed order, so that a task that runs again makes the same runs
+    rows = docs.sortWithinPartitions("doc_id").mapInArrow(report, kind)
+    for step in [*map(forward, levels[1:]), compare, *map(regroup, levels[1:])]:
+        rows = rows.repartitionById(ranges, "part").mapInArrow(step, kind)
+    return rows.repartitionById(ranges, "part").mapInArrow(gather, "doc_id bigint, grams binary")
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -191,54 +256,78 @@ def first_holders(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def suffix_spans(texts: DataFrame, ranges: int) -> DataFrame:
     """doc_id, start and end (places) of bytes to remove from ``texts`` (doc_id, text, grams); spans may overlap."""
-    names = ["part", "shared", "rest", "ids", "places"]
+    names, levels = ["part", "shared", "rest", "ids", "places"], widths(ranges)
 
     def pack(part: int, *columns: np.ndarray | None) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *(pa.array([x if x is None else squeeze(x)], pa.binary()) for x in columns)], names)
 
+    def send(width: int, keys: np.ndarray, docs: np.ndarray, at: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Sorted suffixes by their ranges, without those that an earlier document has as well."""
+        starts, first = first_holders(keys, docs)
+        first = np.repeat(first, np.diff(np.append(starts, len(keys))))
+        before, after = keys[:, -2].astype(np.int64), keys[:, -1].astype(np.int64)
+        known = (docs > first) & (before + after >= LENGTH)
+        spans = np.stack([at - before, at + after], axis=1)[known]
+        for i in range(0, len(spans), STEP):  # settled here; the merge only passes them on
+            yield pack(int(docs[known][i] % ranges), None, None, docs[known][i : i + STEP], spans[i : i + STEP])
+
+        keys, docs, at = (x[docs == first] for x in (keys, docs, at))
+        top = np.concatenate([np.zeros((len(keys), 3), np.uint8), keys[:, :5]], axis=1).view(">u8").ravel().astype(np.uint64)
+        for part, mine in deal((top * np.uint64(ranges) >> np.uint64(40)).astype(np.int64), width, ranges):
+            yield pack(part, *front_code(keys[mine]), docs[mine], at[mine])
+
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in filter(None, text_runs(batches, ["doc_id", "grams"])):
-            keys, docs, at = around_anchors(rows)
-            if not len(keys):
-                continue
-            starts, first = first_holders(keys, docs)
-            first = np.repeat(first, np.diff(np.append(starts, len(keys))))
-            before, after = keys[:, -2].astype(np.int64), keys[:, -1].astype(np.int64)
-            known = (docs > first) & (before + after >= LENGTH)
-            spans = np.stack([at - before, at + after], axis=1)[known]
-            for i in range(0, len(spans), STEP):  # settled here; the merge only passes them on
-                yield pack(int(docs[known][i] % ranges), None, None, docs[known][i : i + STEP], spans[i : i + STEP])
-
-            keys, docs, at = (x[docs == first] for x in (keys, docs, at))
-            top = np.concatenate([np.zeros((len(keys), 3), np.uint8), keys[:, :5]], axis=1).view(">u8").ravel().astype(np.uint64)
-            ends = np.searchsorted(top * np.uint64(ranges) >> np.uint64(40), np.arange(ranges + 1))
-            for part in np.flatnonzero(np.diff(ends)):
-                mine = slice(ends[part], ends[part + 1])
-                yield pack(part, *front_code(keys[mine]), docs[mine], at[mine])
+            found = around_anchors(rows)
+            if len(found[0]):
+                yield from send(levels[0], *found)
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = []
+    def received(batches: Iterator[pa.RecordBatch], runs: list[tuple]) -> Iterator[tuple]:
+        """doc_ids and places of the settled spans; runs of suffixes are added to ``runs``."""
         for shared, rest, ids, places in (row for b in batches for row in zip(*(b[c].to_pylist() for c in names[1:]))):
             ids, places = expand(ids, np.int64), expand(places, np.int64)
             if shared is None:
-                yield as_spans(ids, *places.reshape(-1, 2).T)
+                yield ids, places.reshape(-1, 2)
             else:
                 runs.append((expand(shared, np.uint8).tobytes(), expand(rest, np.uint8).tobytes(), ids, places))
+
+    def merged(runs: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Keys, what each shares with the one before, doc_ids and places of all runs in one order."""
+        keys, source, shared = zip(*merge_runs([(s, r) for s, r, _, _ in runs], KEY_BYTES))
+        keys, shared = np.frombuffer(b"".join(keys), np.uint8).reshape(-1, KEY_BYTES), np.array(shared)
+        order = np.empty(len(keys), np.int64)
+        order[np.argsort(source, kind="stable")] = np.arange(len(keys))
+        docs, at = (np.concatenate([r[i] for r in runs])[order] for i in (2, 3))
+        return keys, shared, docs, at
+
+    def longer_runs(width: int) -> Callable:
+        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            runs = []
+            for ids, places in received(batches, runs):
+                yield pack(TaskContext.get().partitionId(), None, None, ids, places)
+            if runs:
+                keys, _, docs, at = merged(runs)
+                yield from send(width, keys, docs, at)
+
+        return combine
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = []
+        for ids, places in received(batches, runs):
+            yield as_spans(ids, *places.T)
         if runs:
-            merged, source, shared = zip(*merge_runs([(s, r) for s, r, _, _ in runs], KEY_BYTES))
-            keys, shared = np.frombuffer(b"".join(merged), np.uint8).reshape(-1, KEY_BYTES), np.array(shared)
-            del merged
-            order = np.empty(len(keys), np.int64)
-            order[np.argsort(source, kind="stable")] = np.arange(len(keys))
-            docs, at = (np.concatenate([r[i] for r in runs])[order] for i in (2, 3))
+            keys, shared, docs, at = merged(runs)
             # whole anchors at a time, about STEP suffixes
             edges = np.append(np.flatnonzero(shared < 5 + GRAM), len(keys))
             edges = np.unique(edges[np.searchsorted(edges, np.append(np.arange(0, len(keys), STEP), len(keys)))])
             for a, b in zip(edges, edges[1:]):
                 yield settle(keys[a:b], shared[a:b], docs[a:b], at[a:b])
 
-    runs = texts.mapInArrow(sort, "part int, shared binary, rest binary, ids binary, places binary").repartitionById(ranges, "part")
-    return runs.mapInArrow(merge, "doc_id bigint, start bigint, end bigint")
+    kind = "part int, shared binary, rest binary, ids binary, places binary"
+    rows = texts.sortWithinPartitions("doc_id").mapInArrow(sort, kind)
+    for step in map(longer_runs, levels[1:]):
+        rows = rows.repartitionById(ranges, "part").mapInArrow(step, kind)
+    return rows.repartitionById(ranges, "part").mapInArrow(merge, "doc_id bigint, start bigint, end bigint")
 
 
 def as_spans(docs: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 import tiktoken
 
 from salesboard.llm import archives, bpe, decontaminate, embeddings, line_runs, minhash, passages, sharding, suffix_runs, toxicity, wordpiece
@@ -54,7 +55,10 @@ def test_short_texts_meet_their_longer_versions(spark, documents):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 3 for i, _ in rows}
 
 
-def test_passages_match_every_window(spark, documents):
+@pytest.mark.parametrize("range_bytes,fan", [(passages.RANGE_BYTES, passages.FAN), (1000, 3)], ids=["one_level", "three_levels"])
+def test_passages_match_every_window(spark, documents, monkeypatch, range_bytes, fan):
+    monkeypatch.setattr(passages, "RANGE_BYTES", range_bytes)
+    monkeypatch.setattr(passages, "FAN", fan)
     rows = [r for r in odd_texts() if r[0] not in (None, 9, 10)]
     first, expected = {}, {}
     for i, text in sorted(rows):
@@ -73,6 +77,22 @@ def test_passages_match_every_window(spark, documents):
     assert passages.cut_passages(spark, documents([])).count() == 0
 
 
+def test_exchange_levels_grow_with_the_logarithm():
+    for ranges in (1, 2, 255, 256, 257, 2_500, 83_000, 8_000_000):
+        levels = passages.widths(ranges)
+        fans = [-(-above // width) for above, width in zip([ranges, *levels], levels)]
+        assert levels[-1] == 1 and max(fans) <= passages.FAN
+        assert len(levels) == 1 or passages.FAN ** (len(levels) - 1) < ranges
+
+
+def test_one_holder():
+    arrays = lambda *rows: (np.array([r[0] for r in rows], np.uint64), np.array([r[1] for r in rows], np.int64), np.array([r[2] for r in rows], bool))
+    (grams, docs, several), more = passages.one_holder(*arrays((5, 2, False), (5, 1, False), (5, 2, False), (6, 2, False), (7, 3, True), (6, 2, False)))
+    assert list(zip(grams, docs, several)) == [(5, 1, True), (6, 2, False), (7, 3, True)]
+    assert list(zip(*more)) == [(5, 2)]
+    assert not len(passages.one_holder(*arrays())[0][0])
+
+
 def test_merged_runs_are_sorted():
     pick = random.Random(0)
     runs = [sorted(bytes(pick.choices(b"ab", k=12)) for _ in range(n)) for n in (0, 1, 50, 7, 200)]
