@@ -13,6 +13,9 @@ one task, so ``skew_split_join`` splits the heavy keys off first:
 * all other rows take the ordinary shuffle join, whose keys are now all
   light.
 
+``spread_left_join`` keeps every row of the large side and deals the heavy
+keys' rows out over many tasks instead, in one pass over that side.
+
 The row count that sets the threshold is a scalar subquery, so building the
 plan runs no action.
 """
@@ -64,3 +67,25 @@ def skew_split_join(big: DataFrame, small: DataFrame, big_key: str, small_key: s
     cold_part = cold.join(small, cold[big_key] == small[small_key], "inner")
     heavy_part = heavy.join(hot_small, heavy[big_key] == hot_small[small_key], "inner")
     return cold_part.unionByName(heavy_part)
+
+
+def spread_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                     hot_share: float = 0.001, pieces: int = 100) -> DataFrame:
+    """Left equi-join ``big.big_key == small.small_key`` whose tasks hold at
+    most a small part of a heavy key's rows.  Output columns: ``big``'s, then
+    ``small``'s.
+
+    The rows of a key that carries at least ``hot_share`` of ``big``'s rows,
+    and the rows without a key, are dealt into ``pieces`` by a hash of the
+    whole row; ``small``'s rows of those keys (at most ``1 / hot_share`` keys)
+    are repeated for each piece."""
+    hot = F.broadcast(hot_keys(big, big_key, hot_share))
+    heavy = F.col("_hot_key").isNotNull()
+    piece = F.pmod(F.xxhash64(*big.columns), F.lit(pieces)).cast("int")
+    every = F.sequence(F.lit(0), F.lit(pieces - 1))
+    dealt = big.join(hot, big[big_key] == hot["_hot_key"], "left").select(
+        *big.columns, F.when(heavy | F.col(big_key).isNull(), piece).otherwise(0).alias("_piece"))
+    copies = small.join(hot, small[small_key] == hot["_hot_key"], "left").select(
+        *small.columns, F.explode(F.when(heavy, every).otherwise(F.array(F.lit(0)))).alias("_copy"))
+    same = (dealt[big_key] == copies[small_key]) & (dealt["_piece"] == copies["_copy"])
+    return dealt.join(copies, same, "left").drop("_piece", "_copy")

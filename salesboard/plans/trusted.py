@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesboard.functions.text import normalize_phone
+from salesboard.operators.joins import spread_left_join
 from salesboard.operators.keyed_table import Editions
 from salesboard.operators.versions import CurrentPayments
 from salesboard.sources.tables import Inputs
@@ -48,9 +49,10 @@ def quarantine_reason(sellers: Column) -> Column:
 def settle(payments: DataFrame, staff: DataFrame) -> DataFrame:
     """Each row of ``payments`` with the code of its only seller, or the reason why it is not trusted.
 
-    Phones are settled once each, so payments meet one row per phone at most."""
+    Phones are settled once each, so payments meet one row per phone at most,
+    and a phone with many payments is dealt over many tasks."""
     sellers = phone_sellers(payments.select(F.col("seller_phone").alias("phone")), staff)
-    known = payments.join(sellers, payments["seller_phone"] == sellers["phone"], "left")
+    known = spread_left_join(payments, sellers, "seller_phone", "phone")
     reason = quarantine_reason(F.col("sellers"))
     return known.select(
         "payment_id", F.when(F.col("sellers") == 1, F.col("code")).alias("code"), F.col("paid_at").cast("date").alias("paid_date"),

@@ -1,8 +1,11 @@
 """The skew-splitting join returns exactly the rows of a plain join."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from salesboard.operators.joins import hot_keys, skew_split_join
+from salesboard.operators.joins import hot_keys, skew_split_join, spread_left_join
+from salesboard.plans.trusted import settle
+from tests.fixtures import golden_inputs, payments_df
 from tests.oracle import multiset
 
 
@@ -42,8 +45,7 @@ def test_hot_rows_are_not_shuffled(sides):
 
 def test_attribution_splits_hot_phones_without_adaptive_skew_handling(spark, data_root):
     import os
-    from salesboard.operators.attribution import attribute_sales
-    from salesboard.sources.tables import load_inputs
+        from salesboard.sources.tables import load_inputs
     inputs = load_inputs(spark, os.path.join(data_root, "sf0.01"))
     split = attribute_sales(inputs.payments, inputs.staff, split_hot=True)
     plain = attribute_sales(inputs.payments, inputs.staff, split_hot=False)
@@ -54,3 +56,31 @@ def test_attribution_splits_hot_phones_without_adaptive_skew_handling(spark, dat
         assert "BroadcastHashJoin" in plan and "Union" in plan
     finally:
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins are planned as for tables that are too large to broadcast."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("share", [0.0001, 0.05, 1.0])
+def test_same_rows_as_plain_left_join(sides, large_tables, share):
+    big, small = sides
+    got = spread_left_join(big, small, "key", "k", hot_share=share, pieces=7)
+    want = big.join(small, big["key"] == small["k"], "left")
+    assert got.columns == want.columns
+    assert multiset(got.collect()) == multiset(want.collect())
+
+
+@pytest.mark.parametrize("phone", ["11", None])
+def test_one_phone_is_settled_by_many_tasks(spark, large_tables, phone):
+    payments = payments_df(spark, [(n, "2025-04-15", phone, "X", "P1", "1") for n in range(2000)])
+    per_task = settle(payments, golden_inputs(spark).staff).groupBy(F.spark_partition_id()).count()
+    assert max(r["count"] for r in per_task.collect()) < 1000
