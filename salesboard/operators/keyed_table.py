@@ -71,9 +71,11 @@ class KeyedTable:
         spark.createDataFrame([], batch_schema).write.mode("ignore").partitionBy("batch_id").parquet(self.batches)
         self.batch_schema = batch_schema
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
     def _merged(self, rows: DataFrame) -> DataFrame:
-        merged = self.merge(rows)
-        return merged.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        return self._typed(self.merge(rows))
 
     def _after(self, current: Row) -> DataFrame:
         """Rows of the batches that ``current`` does not hold yet."""
@@ -82,19 +84,22 @@ class KeyedTable:
     def _all(self, current: Row) -> DataFrame:
         return self.snapshots.read(current).unionByName(self._after(current).drop("batch_id"))
 
-    def apply(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def apply(self, rows: DataFrame, batch_id: int | None = None, merged: bool = False) -> None:
         """Merge a batch into the table.  A batch whose id was applied before
-        changes nothing; without an id it counts as a new one."""
+        changes nothing; without an id it counts as a new one.  ``merged``
+        says that ``rows`` has one row per key already, which saves grouping
+        them, and holding their groups, once more."""
         current = self.snapshots.current()
         if batch_id is None:
             batch_id = max(current.through, self._after(current).agg(F.max("batch_id")).first()[0] or 0) + 1
         if batch_id <= current.through:
             return
+        rows = self._typed(rows) if merged else self._merged(rows)
         after = self._after(current)
         if current.edition is None and after.isEmpty():  # the first rows are a snapshot by themselves
-            self.snapshots.publish(self._merged(rows), batch_id)
+            self.snapshots.publish(rows, batch_id)
             return
-        batch = self._merged(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        batch = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.batches)
         if self._after(current).count() > self.share * current.row_count:
             self.snapshots.publish(self._merged(self._all(current)), batch_id)

@@ -100,7 +100,7 @@ def run_agent_month_totals(spark: SparkSession, stream: DataFrame, staff: DataFr
     """Add each batch's totals to a table keyed by month, agent, manager and director."""
     table = month_table(spark, paths)
     writer = (stream.writeStream.option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, batch_id: table.apply(agent_month_totals(df, staff), batch_id)))
+              .foreachBatch(lambda df, batch_id: table.apply(agent_month_totals(df, staff), batch_id, merged=True)))
     return _run(writer, available_now)
 
 
@@ -115,7 +115,7 @@ def daily_seller_totals(payments: DataFrame, staff: DataFrame) -> DataFrame:
     day = F.col("paid_at").cast("date").alias("paid_date")
     per_phone = payments.where("paid_at is not null").groupBy(F.col("seller_phone").alias("phone"), day).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount"))
-    sold = per_phone.join(staff_sellers(staff), "phone")
+    sold = per_phone.join(staff_sellers(staff).hint("shuffle_hash"), "phone")
     return sold.groupBy("paid_date", fold("channel").alias("channel_key"), "code").agg(
         F.sum("lines").alias("lines"), F.sum("amount").alias("amount"))
 
@@ -129,14 +129,17 @@ def run_daily_channel_totals(spark: SparkSession, stream: DataFrame, staff: Data
     """Add each batch's totals to a table keyed by day, channel and seller."""
     table = day_table(spark, paths)
     writer = (stream.writeStream.option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, batch_id: table.apply(daily_seller_totals(df, staff), batch_id)))
+              .foreachBatch(lambda df, batch_id: table.apply(daily_seller_totals(df, staff), batch_id, merged=True)))
     return _run(writer, available_now)
 
 
 def read_daily_channel_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The current daily board per staff channel."""
+    """The current daily board per staff channel.
+
+    The table has one row per day, channel and seller, so its rows with a code
+    are the distinct sellers."""
     return day_table(spark, paths).read().groupBy("paid_date", "channel_key").agg(
-        F.sum("lines").alias("lines"), F.count_distinct("code").alias("sellers"),
+        F.sum("lines").alias("lines"), F.count("code").alias("sellers"),
         F.sum("amount").cast("decimal(30,2)").alias("amount"),
     )
 

@@ -6,9 +6,11 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from salesboard.operators.keyed_table import KeyedTable
 from salesboard.sources.schemas import PAYMENTS
 from salesboard.sources.tables import read_table
 from salesboard.streaming import payments as sp
+from tests.fixtures import golden_inputs
 from tests.oracle import multiset
 
 
@@ -91,3 +93,16 @@ def test_a_feed_without_rows(spark, data_root, tmp_path, kind):
         found = read(spark, paths)
         assert found.collect() == []
         assert found.columns == batch_answer(spark, kind, spark.createDataFrame([], PAYMENTS), staff).columns
+
+
+@pytest.mark.parametrize("kind", ["board", "totals"])
+def test_a_batch_is_grouped_once(spark, tmp_path, monkeypatch, kind):
+    run, read, _ = JOBS[kind]
+    inputs, grouped_again, merged = golden_inputs(spark), [], KeyedTable._merged
+    monkeypatch.setattr(KeyedTable, "_merged", lambda table, rows: grouped_again.append(rows) or merged(table, rows))
+    inputs.payments.write.parquet(str(tmp_path / "feed" / "payments.parquet"))
+    paths = sp.StreamPaths(str(tmp_path / "stream"))
+    run(spark, sp.payments_stream(spark, str(tmp_path / "feed")), inputs.staff, paths)
+    assert not grouped_again
+    assert multiset(read(spark, paths).collect()) == multiset(
+        batch_answer(spark, kind, inputs.payments, inputs.staff).collect())
