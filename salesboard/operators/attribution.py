@@ -5,10 +5,12 @@ seller phone as exact text.  Nothing is deduplicated: repeated payments and
 shared phones multiply rows, as the reports have always counted them.
 
 One seller phone (a large agency account) carries a tenth of all payments.
-Row-level attribution relies on adaptive execution to split that phone's
-oversized join partition across tasks; where the session has that switched
-off, it splits the heavy phones off itself and joins their payments in place
-against a broadcast of their roster rows (see ``skew_split_join``).  Jobs that
+Row-level attribution hashes the roster and streams the payments past it, so
+a task holds its part of the roster and never that phone's payments.  It
+relies on adaptive execution to split that phone's oversized join partition
+across tasks; where the session has that switched off, it splits the heavy
+phones off itself and joins their payments in place against a broadcast of
+their roster rows (see ``skew_split_join``).  Jobs that
 only need sums reduce payments per phone first and never meet the skew.
 """
 
@@ -56,7 +58,7 @@ def attribute_sales(payments: DataFrame, staff: DataFrame, extra: tuple[str, ...
     if split_hot:
         joined = skew_split_join(p, s, "seller_phone", "phone")
     else:
-        joined = p.join(s, p["seller_phone"] == s["phone"], "inner")
+        joined = p.join(s.hint("shuffle_hash"), p["seller_phone"] == s["phone"], "inner")
     return joined.select(
         "payment_id", *SELLER_COLUMNS, *extra, "paid_at",
         F.col("paid_at").cast("date").alias("paid_date"),

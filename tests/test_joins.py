@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from salesboard.operators.attribution import attribute_sales
 from salesboard.operators.joins import hot_keys, skew_split_join, spread_left_join
 from salesboard.plans.trusted import settle
 from tests.fixtures import golden_inputs, payments_df
@@ -45,7 +46,8 @@ def test_hot_rows_are_not_shuffled(sides):
 
 def test_attribution_splits_hot_phones_without_adaptive_skew_handling(spark, data_root):
     import os
-        from salesboard.sources.tables import load_inputs
+    from salesboard.operators.attribution import attribute_sales
+    from salesboard.sources.tables import load_inputs
     inputs = load_inputs(spark, os.path.join(data_root, "sf0.01"))
     split = attribute_sales(inputs.payments, inputs.staff, split_hot=True)
     plain = attribute_sales(inputs.payments, inputs.staff, split_hot=False)
@@ -84,3 +86,15 @@ def test_one_phone_is_settled_by_many_tasks(spark, large_tables, phone):
     payments = payments_df(spark, [(n, "2025-04-15", phone, "X", "P1", "1") for n in range(2000)])
     per_task = settle(payments, golden_inputs(spark).staff).groupBy(F.spark_partition_id()).count()
     assert max(r["count"] for r in per_task.collect()) < 1000
+
+
+def sorts_payments(df):
+    """Whether a join sorts its rows, which holds all payments of a phone in one task."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan
+    return "SortMergeJoin" in plan
+
+
+def test_attribution_does_not_sort_payments(spark, large_tables):
+    inputs = golden_inputs(spark)
+    assert not sorts_payments(attribute_sales(inputs.payments, inputs.staff))
