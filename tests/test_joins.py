@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from salesboard.operators.attribution import attribute_sales
 from salesboard.operators.joins import hot_keys, skew_split_join, spread_left_join
+from salesboard.plans import history
 from salesboard.plans.trusted import settle
 from tests.fixtures import golden_inputs, payments_df
 from tests.oracle import multiset
@@ -98,3 +99,7 @@ def sorts_payments(df):
 def test_attribution_does_not_sort_payments(spark, large_tables):
     inputs = golden_inputs(spark)
     assert not sorts_payments(attribute_sales(inputs.payments, inputs.staff))
+
+
+def test_attributed_history_does_not_sort_payments(spark, large_tables):
+    assert not sorts_payments(history.attributed_payments(golden_inputs(spark)))
