@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from salesboard.operators.attribution import attribute_sales
 from salesboard.operators.joins import hot_keys, skew_split_join, spread_left_join
 from salesboard.plans import history
+from salesboard.plans.blocks import in_channel_job
 from salesboard.plans.trusted import settle
 from tests.fixtures import golden_inputs, payments_df
 from tests.oracle import multiset
@@ -103,3 +104,10 @@ def test_attribution_does_not_sort_payments(spark, large_tables):
 
 def test_attributed_history_does_not_sort_payments(spark, large_tables):
     assert not sorts_payments(history.attributed_payments(golden_inputs(spark)))
+
+
+def test_channel_sales_do_not_sort_payments(spark, large_tables, tmp_path):
+    inputs = golden_inputs(spark)
+    for name in ("payments", "staff", "rates"):
+        getattr(inputs, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert not sorts_payments(in_channel_job(spark, str(tmp_path)))
